@@ -146,44 +146,55 @@ IN_STATE_RULE_SQL = (
     "THEN regexp_replace({c}, '^\\s+|\\s+$', '', 'g') END AS INTEGER)"
 )
 
+STATE_35_SQL = IN_STATE_RULE_SQL.format(c="e.CO_ESTADO_GESTOR") + " = 35"
+
 IN_STATE_FACILITIES_SQL = f"""
 SELECT e.CO_UNIDADE, e.NO_FANTASIA, e.NO_BAIRRO, m.NO_MUNICIPIO, m.CO_MUNICIPIO, m.CO_SIGLA_ESTADO, e.CO_CEP
 FROM facility_registry e
 JOIN municipality_registry m ON e.CO_MUNICIPIO_GESTOR = m.CO_MUNICIPIO
 WHERE e.PERIODO = (SELECT max(PERIODO) FROM facility_registry)
-  AND {IN_STATE_RULE_SQL.format(c='e.CO_ESTADO_GESTOR')} = 35
+  AND {STATE_35_SQL}
 """
 
-CURATED_WORKFORCE_SQL = f"""
-WITH p AS (SELECT max(PERIODO) AS p FROM work_assignments),
-fac AS (
+# Common table expressions other queries build on: ``wf`` is the curated
+# workforce of the latest assignment month, ``sv`` the curated services of
+# the latest service month.
+WORKFORCE_CTE = f"""
+wf_period AS (SELECT max(PERIODO) AS p FROM work_assignments),
+wf_fac AS (
   SELECT e.CO_UNIDADE, e.NO_FANTASIA, e.NO_BAIRRO, m.NO_MUNICIPIO, m.CO_MUNICIPIO, m.CO_SIGLA_ESTADO, e.CO_CEP
   FROM facility_registry e JOIN municipality_registry m ON e.CO_MUNICIPIO_GESTOR = m.CO_MUNICIPIO
-  WHERE e.PERIODO = (SELECT p FROM p) AND {IN_STATE_RULE_SQL.format(c='e.CO_ESTADO_GESTOR')} = 35
-)
-SELECT a.CO_UNIDADE, a.CO_PROFISSIONAL_SUS, d.NO_PROFISSIONAL, a.CO_CBO, a.TP_SUS_NAO_SUS,
-       o.DS_ATIVIDADE_PROFISSIONAL, f.NO_FANTASIA, f.NO_BAIRRO, f.NO_MUNICIPIO, f.CO_MUNICIPIO,
-       f.CO_SIGLA_ESTADO, f.CO_CEP, current_date AS DATA_INGESTAO
-FROM work_assignments a
-JOIN fac f ON a.CO_UNIDADE = f.CO_UNIDADE
-JOIN occupation_codes o ON a.CO_CBO = o.CO_CBO
-JOIN professional_registry d ON a.CO_PROFISSIONAL_SUS = d.CO_PROFISSIONAL_SUS AND d.PERIODO = a.PERIODO
-WHERE a.PERIODO = (SELECT p FROM p)
-"""
-
-CURATED_SERVICES_SQL = f"""
-WITH p AS (SELECT max(PERIODO) AS p FROM facility_services),
-fac AS (
+  WHERE e.PERIODO = (SELECT p FROM wf_period) AND {STATE_35_SQL}
+),
+wf AS (
+  SELECT a.CO_UNIDADE, a.CO_PROFISSIONAL_SUS, d.NO_PROFISSIONAL, a.CO_CBO, a.TP_SUS_NAO_SUS,
+         o.DS_ATIVIDADE_PROFISSIONAL, f.NO_FANTASIA, f.NO_BAIRRO, f.NO_MUNICIPIO, f.CO_MUNICIPIO,
+         f.CO_SIGLA_ESTADO, f.CO_CEP, current_date AS DATA_INGESTAO
+  FROM work_assignments a
+  JOIN wf_fac f ON a.CO_UNIDADE = f.CO_UNIDADE
+  JOIN occupation_codes o ON a.CO_CBO = o.CO_CBO
+  JOIN professional_registry d ON a.CO_PROFISSIONAL_SUS = d.CO_PROFISSIONAL_SUS AND d.PERIODO = a.PERIODO
+  WHERE a.PERIODO = (SELECT p FROM wf_period)
+)"""
+
+SERVICES_CTE = f"""
+sv_period AS (SELECT max(PERIODO) AS p FROM facility_services),
+sv_fac AS (
   SELECT e.CO_UNIDADE
   FROM facility_registry e JOIN municipality_registry m ON e.CO_MUNICIPIO_GESTOR = m.CO_MUNICIPIO
-  WHERE e.PERIODO = (SELECT p FROM p) AND {IN_STATE_RULE_SQL.format(c='e.CO_ESTADO_GESTOR')} = 35
-)
-SELECT s.CO_UNIDADE, s.CO_SERVICO, s.CO_CLASSIFICACAO, c.DS_CLASSIFICACAO_SERVICO, current_date AS DATA_INGESTAO
-FROM facility_services s
-JOIN fac f ON s.CO_UNIDADE = f.CO_UNIDADE
-JOIN service_classes c ON s.CO_SERVICO = c.CO_SERVICO_ESPECIALIZADO AND s.CO_CLASSIFICACAO = c.CO_CLASSIFICACAO_SERVICO
-WHERE s.PERIODO = (SELECT p FROM p)
-"""
+  WHERE e.PERIODO = (SELECT p FROM sv_period) AND {STATE_35_SQL}
+),
+sv AS (
+  SELECT s.CO_UNIDADE, s.CO_SERVICO, s.CO_CLASSIFICACAO, c.DS_CLASSIFICACAO_SERVICO, current_date AS DATA_INGESTAO
+  FROM facility_services s
+  JOIN sv_fac f ON s.CO_UNIDADE = f.CO_UNIDADE
+  JOIN service_classes c ON s.CO_SERVICO = c.CO_SERVICO_ESPECIALIZADO AND s.CO_CLASSIFICACAO = c.CO_CLASSIFICACAO_SERVICO
+  WHERE s.PERIODO = (SELECT p FROM sv_period)
+)"""
+
+CURATED_WORKFORCE_SQL = f"WITH {WORKFORCE_CTE}\nSELECT * FROM wf"
+
+CURATED_SERVICES_SQL = f"WITH {SERVICES_CTE}\nSELECT * FROM sv"
 
 NATIONAL_WORKFORCE_BY_STATE_SQL = f"""
 WITH p AS (SELECT max(PERIODO) AS p FROM work_assignments),
