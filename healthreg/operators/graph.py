@@ -13,9 +13,13 @@ checkpoint folder, so a lost executor recomputes at most one round.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# Largest number of facilities whose scores are broadcast to every task
+# (about 40 bytes each); larger graphs use a shuffled join instead.
+MAX_BROADCAST_NODES = 1_000_000
+
 
 def staff_edges(assignments: DataFrame) -> DataFrame:
     """Distinct (CO_UNIDADE, CO_PROFISSIONAL_SUS) edges, both non-NULL."""
@@ -61,39 +65,61 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9, check_e
     SCORE(a) = (1 - d)/N + d * sum_b SCORE(b) w(b, a) / W(b)
     equals (1 - d)/N + d * (sum over x in S(a) of T(x) - |S(a)| SCORE(a)/W(a))
     with T(x) = sum over b in F(x) of SCORE(b)/W(b). Professionals at one
-    facility contribute nothing and are left out. Iterates until the largest
-    relative change is below ``tol``.
+    facility contribute nothing and are left out.
+
+    The weights are symmetric, so the walk is reversible and the update's
+    linear part has a real spectrum inside [-d, d]. Chebyshev semi-iteration
+    over that interval reaches the same fixed point at a rate near 0.56 per
+    round instead of d; rounds stop when the largest relative change is
+    below ``tol``.
     """
+    spark = edges.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     deg = edges.groupBy("CO_PROFISSIONAL_SUS").agg(F.count(F.lit(1)).alias("DEG")).where(F.col("DEG") >= 2)
-    e = edges.join(deg, "CO_PROFISSIONAL_SUS").checkpoint()
-    nodes = e.groupBy("CO_UNIDADE").agg(F.sum(F.col("DEG") - 1).alias("W"), F.count(F.lit(1)).alias("K")).checkpoint()
+    # Edges live partitioned by professional: a professional's facilities are
+    # few, so partitions stay even however large one facility is.
+    e = edges.join(deg, "CO_PROFISSIONAL_SUS").select("CO_UNIDADE", "CO_PROFISSIONAL_SUS").repartition(parts, "CO_PROFISSIONAL_SUS").checkpoint()
+    nodes = e.groupBy("CO_UNIDADE").agg(F.count(F.lit(1)).alias("K"))
+    w = e.join(deg, "CO_PROFISSIONAL_SUS").groupBy("CO_UNIDADE").agg(F.sum(F.col("DEG") - 1).alias("W"))
+    nodes = nodes.join(w, "CO_UNIDADE").checkpoint()
     n = nodes.count()
     if n == 0:
         return nodes.select("CO_UNIDADE", F.lit(0.0).alias("SCORE")).limit(0)
     total_w = nodes.agg(F.sum("W")).first()[0]
     base = (1.0 - damping) / n
-    scores = nodes.select("CO_UNIDADE", "W", "K", (F.lit(base) + F.lit(damping) * F.col("W") / F.lit(float(total_w))).alias("S"))
-    scores = scores.checkpoint()
-    i = 0
-    while True:
-        t = e.join(scores.select("CO_UNIDADE", (F.col("S") / F.col("W")).alias("R")), "CO_UNIDADE").groupBy("CO_PROFISSIONAL_SUS").agg(
-            F.sum("R").alias("T")
-        )
-        a = e.join(t, "CO_PROFISSIONAL_SUS").groupBy("CO_UNIDADE").agg(F.sum("T").alias("A"))
-        new = scores.join(a, "CO_UNIDADE").select(
-            "CO_UNIDADE", "W", "K", "S",
-            (F.lit(base) + F.lit(damping) * (F.col("A") - F.col("K") * F.col("S") / F.col("W"))).alias("S2"),
+    start = F.lit(base) + F.lit(damping) * F.col("W") / F.lit(float(total_w))
+    state = nodes.select("CO_UNIDADE", "W", "K", start.alias("PREV"), start.alias("S")).checkpoint()
+    # One value per facility of the month: broadcast it when the count is
+    # within the limit, otherwise fall back to a shuffled join.
+    small = n <= MAX_BROADCAST_NODES
+    by_prof = Window.partitionBy("CO_PROFISSIONAL_SUS")
+
+    def update(st: DataFrame) -> DataFrame:
+        r = st.select("CO_UNIDADE", (F.col("S") / F.col("W")).alias("R"))
+        r = F.broadcast(r) if small else r
+        t = e.join(r, "CO_UNIDADE").withColumn("T", F.sum("R").over(by_prof))
+        a = t.groupBy("CO_UNIDADE").agg(F.sum("T").alias("A"))
+        return st.join(a, "CO_UNIDADE").withColumn(
+            "FX", F.lit(base) + F.lit(damping) * (F.col("A") - F.col("K") * F.col("S") / F.col("W"))
         )
-        i += 1
-        if i % check_every == 0:
-            new = new.checkpoint()
-            delta = new.agg(F.max(F.abs(F.col("S2") - F.col("S")) / F.col("S2"))).first()[0]
-            scores = new.select("CO_UNIDADE", "W", "K", F.col("S2").alias("S"))
+
+    rho2 = damping * damping
+    omega = 1.0
+    k = 0
+    while True:
+        k += 1
+        omega = 1.0 if k == 1 else (2.0 / (2.0 - rho2) if k == 2 else 1.0 / (1.0 - rho2 * omega / 4.0))
+        # The state (one row per facility) is written every round: each round
+        # reads it twice, so an unwritten chain of rounds would grow
+        # exponentially in plan size.
+        state = update(state).select(
+            "CO_UNIDADE", "W", "K", F.col("S").alias("PREV"), (F.lit(omega) * (F.col("FX") - F.col("PREV")) + F.col("PREV")).alias("S")
+        ).checkpoint()
+        if k % check_every == 0:
+            delta = state.agg(F.max(F.abs(F.col("S") - F.col("PREV")) / F.col("S"))).first()[0]
             if delta < tol:
                 break
-        else:
-            scores = new.select("CO_UNIDADE", "W", "K", F.col("S2").alias("S"))
-    return scores.select("CO_UNIDADE", F.col("S").alias("SCORE"))
+    return state.select("CO_UNIDADE", F.col("S").alias("SCORE"))
 
 
 def similar_pairs(edges: DataFrame, min_staff: int = 5, threshold: float = 0.5, bands: int = 40, rows: int = 3, seed: int = 17) -> DataFrame:
