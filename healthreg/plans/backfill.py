@@ -169,3 +169,6 @@ SERVICES_BACKFILL_SQL = _all_months_sql(
 JOIN fac f ON f.PERIODO = s.PERIODO AND f.CO_UNIDADE = s.CO_UNIDADE
 JOIN service_classes c ON c.CO_SERVICO_ESPECIALIZADO = s.CO_SERVICO AND c.CO_CLASSIFICACAO_SERVICO = s.CO_CLASSIFICACAO""",
 )
+
+# The stream-curated workforce holds the same rows without the ingestion date.
+ASSIGNMENT_STREAM_CURATE_SQL = "SELECT * EXCLUDE (DATA_INGESTAO) FROM (" + PERIOD_BACKFILL_SQL + ")"
