@@ -28,15 +28,16 @@ def staff_edges(assignments: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def components(edges: DataFrame) -> DataFrame:
+def components(edges: DataFrame, node: str = "CO_UNIDADE", via: str = "CO_PROFISSIONAL_SUS") -> DataFrame:
     """Connected components of the facility graph: every facility labelled
     with the smallest facility code reachable from it.
 
     Min-label propagation through the professionals, with a pointer-jumping
     step (a facility adopts its label's label) that shortens long chains,
-    repeated until no label changes.
+    repeated until no label changes. ``node`` and ``via`` name the two sides
+    of any other bipartite edge list (nodes linked through shared values).
     """
-    e = edges.checkpoint()
+    e = edges.select(F.col(node).alias("CO_UNIDADE"), F.col(via).alias("CO_PROFISSIONAL_SUS")).checkpoint()
     labels = e.select("CO_UNIDADE").distinct().withColumn("L", F.col("CO_UNIDADE")).checkpoint()
     while True:
         via_staff = e.join(labels, "CO_UNIDADE").groupBy("CO_PROFISSIONAL_SUS").agg(F.min("L").alias("PL"))
@@ -53,7 +54,7 @@ def components(edges: DataFrame) -> DataFrame:
         if changed == 0:
             break
     sizes = labels.groupBy("L").agg(F.count(F.lit(1)).alias("COMPONENT_SIZE"))
-    return labels.join(sizes, "L").select("CO_UNIDADE", F.col("L").alias("COMPONENT"), "COMPONENT_SIZE")
+    return labels.join(sizes, "L").select(F.col("CO_UNIDADE").alias(node), F.col("L").alias("COMPONENT"), "COMPONENT_SIZE")
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9, check_every: int = 5) -> DataFrame:
