@@ -37,11 +37,21 @@ def components(edges: DataFrame, node: str = "CO_UNIDADE", via: str = "CO_PROFIS
     repeated until no label changes. ``node`` and ``via`` name the two sides
     of any other bipartite edge list (nodes linked through shared values).
     """
-    e = edges.select(F.col(node).alias("CO_UNIDADE"), F.col(via).alias("CO_PROFISSIONAL_SUS")).checkpoint()
+    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    # Edges partitioned by the linking side: its groups are small, so tasks
+    # stay even however many links one node has.
+    e = edges.select(F.col(node).alias("CO_UNIDADE"), F.col(via).alias("CO_PROFISSIONAL_SUS")).repartition(
+        parts, "CO_PROFISSIONAL_SUS"
+    ).checkpoint()
     labels = e.select("CO_UNIDADE").distinct().withColumn("L", F.col("CO_UNIDADE")).checkpoint()
+    small = labels.count() <= MAX_BROADCAST_NODES
+    by_via = Window.partitionBy("CO_PROFISSIONAL_SUS")
     while True:
-        via_staff = e.join(labels, "CO_UNIDADE").groupBy("CO_PROFISSIONAL_SUS").agg(F.min("L").alias("PL"))
-        spread = e.join(via_staff, "CO_PROFISSIONAL_SUS").groupBy("CO_UNIDADE").agg(F.min("PL").alias("L2"))
+        lab = F.broadcast(labels) if small else labels
+        # smallest label among the nodes sharing each linking value
+        spread = e.join(lab, "CO_UNIDADE").withColumn("PL", F.min("L").over(by_via)).groupBy("CO_UNIDADE").agg(
+            F.min("PL").alias("L2")
+        )
         step = labels.join(spread, "CO_UNIDADE", "left").select(
             "CO_UNIDADE", F.least("L", F.coalesce("L2", "L")).alias("L")
         )

@@ -67,6 +67,10 @@ def snapshot_schema_check(spark: SparkSession, root: str) -> DataFrame:
     return arch.member_shapes(read_table(spark, root, "snapshot_archives"), curate.REQUIRED_COLUMNS)
 
 
+class UnsoundArchives(ValueError):
+    """A month's archives are corrupt, unsafe or incomplete; nothing was written."""
+
+
 class RefreshRejected(RuntimeError):
     """A serving table was not replaced because its rows violate its schema."""
 
@@ -139,7 +143,7 @@ def monthly_refresh(
         raise FileNotFoundError(f"no archive for period {period} in the landing listing")
     unsound = [(r.path, r.STATUS) for r in checks if r.STATUS != "ok"]
     if unsound:
-        raise ValueError(f"archives of {period} cannot be used: {unsound}")
+        raise UnsoundArchives(f"archives of {period} cannot be used: {unsound}")
     paths = sorted(r.path for r in checks)
 
     land_and_record(spark, month, _manifest_in(spark, root, out), out)
@@ -189,13 +193,20 @@ def run_monthly_refresh(spark: SparkSession, root: str, **kwargs) -> DataFrame:
 
 
 def refresh_latest_month(spark: SparkSession, root: str, as_of: dt.date | str | None = None, out: str | None = None) -> DataFrame:
-    """Catch-up refresh of the newest month whose archives are all sound."""
-    listing = read_table(spark, root, "snapshot_archives").where(arch.name_period_col().isNotNull())
-    status = arch.integrity(listing).groupBy("PERIODO").agg(F.bool_and(F.col("STATUS") == "ok").alias("sound"))
-    best = status.where("sound").agg(F.max("PERIODO")).first()[0]
-    if best is None:
-        raise FileNotFoundError("no sound monthly archive in the landing listing")
-    return monthly_refresh(spark, root, period=best, as_of=as_of, out=out)
+    """Catch-up refresh of the newest month whose archives are all sound.
+
+    Months are tried newest first by archive name; only the candidate
+    month's archives are opened, and a month with an unsound archive is
+    skipped before anything is written for it.
+    """
+    listing = read_table(spark, root, "snapshot_archives")
+    periods = sorted({r[0] for r in listing.select(arch.name_period_col()).distinct().collect() if r[0]}, reverse=True)
+    for period in periods:
+        try:
+            return monthly_refresh(spark, root, period=period, as_of=as_of, out=out)
+        except UnsoundArchives:
+            continue
+    raise FileNotFoundError("no sound monthly archive in the landing listing")
 
 
 PENDING_PERIODS_SQL = """

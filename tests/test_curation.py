@@ -73,3 +73,19 @@ def test_national_workforce_state_35_equals_curated(spark, sf001, scratch):
     # a rewrite of the same month replaces its folders rather than appending
     again = curation.national_workforce_by_state(spark, sf001, as_of="2024-04-15", out=scratch + "/nat")
     assert again.count() == first
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("job", [curation.curated_workforce, curation.curated_services])
+def test_curation_plan_is_pushed_down_and_jvm_only(spark, sf001, job):
+    df = job(spark, sf001, period="202406", as_of="2024-04-15")
+    plan = _plan(df)
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+    formatted = spark._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    assert "EqualTo(PERIODO,202406)" in formatted
+    # the facility scan reads only the columns the curation uses
+    assert "NO_RAZAO_SOCIAL" not in formatted and "NU_ENDERECO" not in formatted
