@@ -12,9 +12,9 @@ from healthreg.functions.periods import default_period
 from healthreg.operators import curate
 from healthreg.plans._params import resolve_as_of
 from healthreg.session import state_dir
-from healthreg.sinks.contracts import CURATED_ESTABELECIMENTOS, CURATED_SERVICOS, bind, count_violating_rows
+from healthreg.sinks.contracts import CURATED_ESTABELECIMENTOS, CURATED_SERVICOS, count_violating_rows
 from healthreg.sinks.files import path_exists, write_curated
-from healthreg.sinks.tables import create_table, replace_contents, stage
+from healthreg.sinks.tables import create_table, read_csv_rows, replace_contents, stage
 from healthreg.sources import archives as arch
 from healthreg.sources.delimited import read_delimited
 from healthreg.sources.tables import read_table
@@ -169,7 +169,7 @@ def monthly_refresh(
     report = []
     for name, (df, contract, table) in outputs.items():
         folder = write_curated(df, f"{out}/curated", name, period)
-        text = bind(read_delimited(spark, folder, sep=",", keep_empty_strings=True), contract)
+        text = read_csv_rows(spark, folder, contract)
         rows = text.count()
         bad = count_violating_rows(text, contract)
         if bad == 0:

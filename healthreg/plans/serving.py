@@ -13,7 +13,7 @@ from healthreg.plans._params import resolve_as_of, resolve_period
 from healthreg.session import state_dir
 from healthreg.sinks.contracts import CURATED_ESTABELECIMENTOS, CURATED_SERVICOS, POPULACAO, violations
 from healthreg.sinks.files import write_curated
-from healthreg.sinks.tables import create_table, replace_contents
+from healthreg.sinks.tables import create_table, load_csv, replace_contents
 from healthreg.sources.delimited import read_delimited
 from healthreg.sources.tables import read_table
 
@@ -57,8 +57,7 @@ def serving_table_refresh(
     out = out or state_dir(spark, "serving", root)
     folder = write_curated(curation.curated_services(spark, root, period, 35, as_of), f"{out}/curated", "curated_servicos", period)
     create_table(spark, table, CURATED_SERVICOS, f"{out}/tables/{table.lower()}")
-    text = read_delimited(spark, folder, sep=",")
-    return replace_contents(spark, text, table, CURATED_SERVICOS)
+    return load_csv(spark, folder, table, CURATED_SERVICOS)
 
 
 def population_rows(text: DataFrame) -> DataFrame:
@@ -116,10 +115,10 @@ SCHEMA_VIOLATIONS_SQL = (
 
 SERVING_TABLE_REFRESH_SQL = f"""
 WITH {curation.SERVICES_CTE}
-SELECT NULLIF({STRIP_SQL.format(c='CO_UNIDADE')}, '') AS CO_UNIDADE,
+SELECT {STRIP_SQL.format(c='CO_UNIDADE')} AS CO_UNIDADE,
        TRY_CAST({STRIP_SQL.format(c='CO_SERVICO')} AS INTEGER) AS CO_SERVICO,
        TRY_CAST({STRIP_SQL.format(c='CO_CLASSIFICACAO')} AS INTEGER) AS CO_CLASSIFICACAO,
-       NULLIF({STRIP_SQL.format(c='DS_CLASSIFICACAO_SERVICO')}, '') AS DS_CLASSIFICACAO_SERVICO,
+       {STRIP_SQL.format(c='DS_CLASSIFICACAO_SERVICO')} AS DS_CLASSIFICACAO_SERVICO,
        DATA_INGESTAO
 FROM sv
 """

@@ -12,9 +12,21 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from healthreg.session import checkpoint_root
 from healthreg.sinks.contracts import TableContract, bind, check_identifier, conform, count_violating_rows
+from healthreg.sources.delimited import NULL_MARKER
+
+
+class MalformedRows(ValueError):
+    """Raised when a delimited file has rows whose field count differs from
+    the table's; the target is untouched."""
+
+    def __init__(self, path: str, rows: int):
+        super().__init__(f"{rows} row(s) of {path} do not have the table's number of fields; nothing was loaded")
+        self.path = path
+        self.rows = rows
 
 
 class SchemaViolation(ValueError):
@@ -68,3 +80,39 @@ def replace_contents(spark: SparkSession, text_rows: DataFrame, table: str, cont
     typed = stage(conform(staged_text, contract), contract.name.lower())
     typed.write.insertInto(table, overwrite=True)
     return spark.table(table)
+
+
+def read_csv_rows(spark: SparkSession, path: str, contract: TableContract, sep: str = ",", encoding: str = "UTF-8") -> DataFrame:
+    """Rows of a delimited file with a header, bound to ``contract`` by
+    position (header names are ignored), as text, staged.
+
+    An unquoted empty field is NULL and a quoted empty field the empty text.
+    A row with too few or too many fields raises :class:`MalformedRows`; the
+    check runs on the staged copy with every column present, so column
+    pruning cannot hide a bad row.
+    """
+    schema = ", ".join(f"`{n}` string" for n in contract.names) + ", _corrupt_record string"
+    raw = (
+        spark.read.schema(schema)
+        .option("header", True)
+        .option("sep", sep)
+        .option("encoding", encoding)
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("nullValue", NULL_MARKER)
+        .option("mode", "PERMISSIVE")
+        .option("columnNameOfCorruptRecord", "_corrupt_record")
+        .csv(path)
+    )
+    staged = stage(raw, f"{contract.name.lower()}-csv")
+    bad = staged.where(F.col("_corrupt_record").isNotNull()).count()
+    if bad:
+        raise MalformedRows(path, bad)
+    return staged.drop("_corrupt_record")
+
+
+def load_csv(spark: SparkSession, path: str, table: str, contract: TableContract, sep: str = ",", encoding: str = "UTF-8") -> DataFrame:
+    """Bulk-load a delimited file into ``table`` by position, replacing all
+    its rows; malformed or violating rows fail the load before the table is
+    touched."""
+    return replace_contents(spark, read_csv_rows(spark, path, contract, sep, encoding), table, contract)

@@ -140,3 +140,34 @@ def test_write_curated_replaces_one_period(spark, scratch):
     files.write_curated(df.limit(0), scratch, "cur", "202401", single_file=True)
     assert open(p1.replace("file:", "")).read() == "x,y\n"
     assert delimited.read_delimited(spark, scratch + "/cur_202402", sep=",").count() == 2
+
+
+def test_load_csv_binds_by_position_and_refuses_short_rows(spark, scratch):
+    table = "svc_csv_load"
+    tables.create_table(spark, table, contracts.CURATED_SERVICOS, scratch + "/t")
+    good = os.path.join(scratch, "good.csv")
+    with open(good, "w", encoding="utf-8") as fh:
+        # other header names: columns bind by position
+        fh.write("u,s,c,d,dt\nF1,100,007,\"A, B\",2024-04-15\nF2,,7,\"\",2024-04-15\n")
+    got = sorted(spark_rows(tables.load_csv(spark, good, table, contracts.CURATED_SERVICOS)), key=repr)
+    assert got == sorted([("F1", 100, 7, "A, B", dt.date(2024, 4, 15)), ("F2", None, 7, "", dt.date(2024, 4, 15))], key=repr)
+    short = os.path.join(scratch, "short.csv")
+    with open(short, "w", encoding="utf-8") as fh:
+        fh.write("u,s,c,d,dt\nF3,100,007,X,2024-04-15\nF4,100\n")
+    with pytest.raises(tables.MalformedRows):
+        tables.load_csv(spark, short, table, contracts.CURATED_SERVICOS)
+    assert spark.table(table).count() == 2
+
+
+def test_month_shift_and_period_key(spark):
+    from healthreg.functions import periods
+
+    df = spark.createDataFrame([(dt.date(2024, 5, 31),), (dt.date(2024, 1, 15),)], "d date")
+    got = [r[0] for r in df.select(periods.period_key(periods.shift_months("d", 3))).collect()]
+    assert got == ["202402", "202310"]
+    assert periods.default_period(dt.date(2024, 5, 31)) == "202402"
+    assert periods.default_period(dt.date(2024, 1, 15)) == "202310"
+    idx = spark.createDataFrame([("202312",), ("202401",), ("20241",), (None,)], "p string").select(
+        periods.month_index("p").alias("i"), periods.previous_period("p").alias("q")
+    ).collect()
+    assert idx[1].i - idx[0].i == 1 and idx[1].q == "202312" and idx[2].i is None and idx[3].i is None
