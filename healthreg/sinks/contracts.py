@@ -158,10 +158,11 @@ def count_violating_rows(df: DataFrame, contract: TableContract) -> int:
     return df.where(any_bad).count()
 
 
-def conform(df: DataFrame, contract: TableContract) -> DataFrame:
+def conform(df: DataFrame, contract: TableContract, keep: Sequence[str] = ()) -> DataFrame:
     """Cast rows to the contract's types. Integers parse ('007' is 7), text
-    is kept as it is, NULL stays NULL. Call only on rows that passed
-    :func:`violations`."""
+    is kept as it is, NULL stays NULL; a value that does not parse becomes
+    NULL, so call it on rows that passed :func:`violations` before loading.
+    ``keep`` names extra columns carried along unchanged."""
     cols = []
     for f in contract.fields:
         c = F.col(f.name)
@@ -171,4 +172,4 @@ def conform(df: DataFrame, contract: TableContract) -> DataFrame:
             cols.append(c.cast("date").alias(f.name))
         else:
             cols.append(_text(c).alias(f.name))
-    return df.select(*cols)
+    return df.select(*cols, *keep)
