@@ -24,17 +24,24 @@ def _present_months(df: DataFrame) -> DataFrame:
 def current_directory(facilities: DataFrame) -> DataFrame:
     """One row per facility from the latest month listing it: the row with the
     latest update date (unreadable dates lose), ties broken by the smallest
-    attribute tuple; ``ACTIVE`` when listed in the table's latest month."""
+    attribute tuple; ``ACTIVE`` when listed in the table's latest month.
+
+    Both choices are aggregations (a maximum, then a minimum over a struct
+    that orders rows as required), so they combine map-side and a code that
+    repeats across a large share of the rows never gathers in one task.
+    """
     latest_month = facilities.agg(F.max("PERIODO")).first()[0]
     f = facilities.where(F.col("CO_UNIDADE").isNotNull())
+    last = f.groupBy("CO_UNIDADE").agg(F.max("PERIODO").alias("LAST_PERIOD"))
+    rows = f.join(last, (f["CO_UNIDADE"] == last["CO_UNIDADE"]) & (f["PERIODO"] == last["LAST_PERIOD"]), "left_semi")
     updated = F.try_to_timestamp(F.col("DT_ATUALIZACAO"), F.lit("dd/MM/yyyy"))
-    order = [F.desc("PERIODO"), F.desc_nulls_last("_upd"), *[F.asc_nulls_first(c) for c in TRACKED]]
-    w = Window.partitionBy("CO_UNIDADE").orderBy(*order)
-    best = f.withColumn("_upd", updated).withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
+    # later dates sort first; an unreadable date sorts after every date
+    rank = F.coalesce(-F.unix_seconds(updated), F.lit(2**62))
+    best = rows.groupBy("CO_UNIDADE", "PERIODO").agg(F.min(F.struct(rank.alias("r"), *TRACKED)).alias("b"))
     return best.select(
         "CO_UNIDADE",
         F.col("PERIODO").alias("LAST_PERIOD"),
-        *TRACKED,
+        *[F.col("b." + c).alias(c) for c in TRACKED],
         (F.col("PERIODO") == F.lit(latest_month)).alias("ACTIVE"),
     )
 
