@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from healthreg.session import checkpoint_root
+
 # Largest number of facilities whose scores are broadcast to every task
 # (about 40 bytes each); larger graphs use a shuffled join instead.
 MAX_BROADCAST_NODES = 1_000_000
@@ -37,6 +39,7 @@ def components(edges: DataFrame, node: str = "CO_UNIDADE", via: str = "CO_PROFIS
     repeated until no label changes. ``node`` and ``via`` name the two sides
     of any other bipartite edge list (nodes linked through shared values).
     """
+    checkpoint_root(edges.sparkSession)
     parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     # Edges partitioned by the linking side: its groups are small, so tasks
     # stay even however many links one node has.
@@ -85,6 +88,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9, check_e
     below ``tol``.
     """
     spark = edges.sparkSession
+    checkpoint_root(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     deg = edges.groupBy("CO_PROFISSIONAL_SUS").agg(F.count(F.lit(1)).alias("DEG")).where(F.col("DEG") >= 2)
     # Edges live partitioned by professional: a professional's facilities are
@@ -143,6 +147,7 @@ def similar_pairs(edges: DataFrame, min_staff: int = 5, threshold: float = 0.5,
     0.6 is missed with probability below 1e-4. Only candidates are then
     checked exactly, by joining their staff lists.
     """
+    checkpoint_root(edges.sparkSession)
     k = bands * rows
     sizes = edges.groupBy("CO_UNIDADE").agg(F.count(F.lit(1)).alias("N")).where(F.col("N") >= min_staff)
     e = edges.join(sizes.select("CO_UNIDADE"), "CO_UNIDADE", "left_semi").checkpoint()

@@ -63,7 +63,7 @@ def train_flag_model(rows: DataFrame) -> tuple[PipelineModel, DataFrame, float]:
     features = _encode(train, train, prior, leave_one_out=True)
     pipe = Pipeline(stages=[
         VectorAssembler(inputCols=["e_" + c for c in ENCODED], outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="Y", maxIter=50, regParam=1e-4),
+        LogisticRegression(featuresCol="features", labelCol="Y", maxIter=20, regParam=1e-4),
     ])
     return pipe.fit(features), train, prior
 

@@ -84,20 +84,23 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table, month and text column: rows, NULLs, blanks, distinct
     values and longest value (in characters).
 
-    Columns are unpivoted into (column, value) pairs so that a single
-    distinct aggregation serves every column.
+    Columns are unpivoted into (column, value) pairs and counted per value,
+    so one pass serves every column without a distinct-aggregate expansion.
     """
     parts = []
     for name, df in tables.items():
         text = [c for c, t in df.dtypes if t == "string" and c != "PERIODO"]
         month = F.col("PERIODO") if "PERIODO" in df.columns else F.lit(None).cast("string")
         long = df.select(month.alias("PERIODO"), *text).unpivot("PERIODO", text, "COLUMN_NAME", "V")
+        # value counts first (combined map-side, so repeated values collapse
+        # before the shuffle), then one row per column from those counts
+        values = long.groupBy("PERIODO", "COLUMN_NAME", "V").agg(F.count(F.lit(1)).alias("n"))
         parts.append(
-            long.groupBy("PERIODO", "COLUMN_NAME").agg(
-                F.count(F.lit(1)).alias("ROWS"),
-                F.count_if(F.col("V").isNull()).alias("NULLS"),
-                F.count_if(F.col("V").isNotNull() & (strip_ws("V") == "")).alias("BLANKS"),
-                F.count_distinct("V").alias("DISTINCT_VALUES"),
+            values.groupBy("PERIODO", "COLUMN_NAME").agg(
+                F.sum("n").alias("ROWS"),
+                F.coalesce(F.sum(F.when(F.col("V").isNull(), F.col("n"))), F.lit(0)).alias("NULLS"),
+                F.coalesce(F.sum(F.when(F.col("V").isNotNull() & (strip_ws("V") == ""), F.col("n"))), F.lit(0)).alias("BLANKS"),
+                F.count("V").alias("DISTINCT_VALUES"),
                 F.max(F.length("V")).alias("MAX_LENGTH"),
             ).select(F.lit(name).alias("TABLE_NAME"), "PERIODO", "COLUMN_NAME", "ROWS", "NULLS", "BLANKS", "DISTINCT_VALUES", "MAX_LENGTH")
         )
