@@ -119,21 +119,16 @@ def national_workforce_by_state(
     out: str | None = None,
 ) -> DataFrame:
     """Write the curated workforce of ``period`` for every state at once, one
-    folder per state and month (``STATE=s/PERIODO=p``), and return it.
+    folder per month and state (``PERIODO=p/STATE=s``), and return it.
 
-    Rewriting a month replaces only that month's folders: the write uses
-    dynamic partition overwrite, so other months stay as they are.
+    Rewriting a month replaces that month's folder as a whole (a state that
+    no longer has rows loses its old ones) and leaves other months as they are.
     """
     period = resolve_period(spark, root, "work_assignments", period)
     as_of = resolve_as_of(spark, as_of)
     out = out or state_dir(spark, "national_workforce_by_state", root)
-    df = national_workforce(spark, root, period, as_of).withColumn("PERIODO", F.lit(period))
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("STATE", "PERIODO")
-        .parquet(out)
-    )
+    df = national_workforce(spark, root, period, as_of)
+    df.write.mode("overwrite").partitionBy("STATE").parquet(f"{out}/PERIODO={period}")
     written = spark.read.schema(NATIONAL_SCHEMA).parquet(out).where(F.col("PERIODO") == F.lit(period))
     return written.select("STATE", *curate.WORKFORCE_COLUMNS, "DATA_INGESTAO")
 

@@ -89,3 +89,11 @@ def test_curation_plan_is_pushed_down_and_jvm_only(spark, sf001, job):
     assert "EqualTo(PERIODO,202406)" in formatted
     # the facility scan reads only the columns the curation uses
     assert "NO_RAZAO_SOCIAL" not in formatted and "NU_ENDERECO" not in formatted
+
+
+def test_cli_runs_a_job(spark, sf0001, scratch):
+    from healthreg import cli
+
+    assert cli.find_job("curated_services") is curation.curated_services
+    assert cli.main(["in_state_facilities", "--root", sf0001, "--write", scratch + "/f"]) == 0
+    assert spark.read.parquet(scratch + "/f").count() == curation.in_state_facilities(spark, sf0001).count()
