@@ -126,7 +126,7 @@ def national_workforce_by_state(
     """
     period = resolve_period(spark, root, "work_assignments", period)
     as_of = resolve_as_of(spark, as_of)
-    out = out or state_dir(spark, "national_workforce_by_state", root)
+    out = out or state_dir(spark, "national_workforce_by_month", root)
     df = national_workforce(spark, root, period, as_of)
     df.write.mode("overwrite").partitionBy("STATE").parquet(f"{out}/PERIODO={period}")
     written = spark.read.schema(NATIONAL_SCHEMA).parquet(out).where(F.col("PERIODO") == F.lit(period))
