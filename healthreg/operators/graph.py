@@ -70,7 +70,7 @@ def components(edges: DataFrame, node: str = "CO_UNIDADE", via: str = "CO_PROFIS
     return labels.join(sizes, "L").select(F.col("CO_UNIDADE").alias(node), F.col("L").alias("COMPONENT"), "COMPONENT_SIZE")
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9, check_every: int = 5) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-7, check_every: int = 5) -> DataFrame:
     """Weighted PageRank of the facility graph, w(a, b) = professionals
     shared by a and b, without forming the pairs.
 

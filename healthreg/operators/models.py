@@ -18,6 +18,7 @@ from healthreg.functions.names import name_key
 from healthreg.functions.periods import month_index, period_from_index
 from healthreg.operators import curate
 from healthreg.operators.graph import components
+from healthreg.sinks.tables import stage
 
 # Families of columns whose observed flag rates feed the imputation model.
 ENCODED = ("CO_PROFISSIONAL_SUS", "CO_CBO", "CO_UNIDADE", "IND_VINCULO", "TP_UNIDADE")
@@ -37,12 +38,20 @@ def flag_rows(assignments: DataFrame, facilities: DataFrame) -> DataFrame:
     return rows.withColumn("HOLDOUT", F.col("Y").isNotNull() & (F.pmod(micros, F.lit(10)) == 0))
 
 
-def _encode(rows: DataFrame, train: DataFrame, prior: float, leave_one_out: bool) -> DataFrame:
+def flag_counts(train: DataFrame) -> dict[str, DataFrame]:
+    """Per encoded family: 'S' count and row count of each value, from the
+    training rows; written once and shared by training and scoring."""
+    return {
+        c: stage(train.where(F.col(c).isNotNull()).groupBy(c).agg(F.sum("Y").alias("s_" + c), F.count(F.lit(1)).alias("n_" + c)), "flag-" + c.lower())
+        for c in ENCODED
+    }
+
+
+def _encode(rows: DataFrame, counts: dict[str, DataFrame], prior: float, leave_one_out: bool) -> DataFrame:
     """Add one smoothed log-odds column per encoded family."""
     out = rows
     for c in ENCODED:
-        stats = train.where(F.col(c).isNotNull()).groupBy(c).agg(F.sum("Y").alias("s_" + c), F.count(F.lit(1)).alias("n_" + c))
-        out = out.join(stats, c, "left")
+        out = out.join(counts[c], c, "left")
         s = F.coalesce(F.col("s_" + c), F.lit(0.0))
         n = F.coalesce(F.col("n_" + c), F.lit(0.0))
         if leave_one_out:
@@ -55,23 +64,24 @@ def _encode(rows: DataFrame, train: DataFrame, prior: float, leave_one_out: bool
     return out
 
 
-def train_flag_model(rows: DataFrame) -> tuple[PipelineModel, DataFrame, float]:
+def train_flag_model(rows: DataFrame) -> tuple[PipelineModel, dict[str, DataFrame], float]:
     """Fit the imputation model on known, non-hold-out rows. Returns the
-    model, the training rows (for encodings) and the prior share of 'S'."""
+    model, the per-family flag counts and the prior share of 'S'."""
     train = rows.where(F.col("Y").isNotNull() & ~F.col("HOLDOUT")).select(*ENCODED, "Y", "PERIODO")
     prior = train.agg(F.avg("Y")).first()[0]
-    features = _encode(train, train, prior, leave_one_out=True)
+    counts = flag_counts(train)
+    features = _encode(train, counts, prior, leave_one_out=True)
     pipe = Pipeline(stages=[
         VectorAssembler(inputCols=["e_" + c for c in ENCODED], outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="Y", maxIter=20, regParam=1e-4),
     ])
-    return pipe.fit(features), train, prior
+    return pipe.fit(features), counts, prior
 
 
-def impute_flags(rows: DataFrame, model: PipelineModel, train: DataFrame, prior: float) -> DataFrame:
+def impute_flags(rows: DataFrame, model: PipelineModel, counts: dict[str, DataFrame], prior: float) -> DataFrame:
     """Predict 'S' or 'N' for rows with an unknown flag and hold-out rows."""
     targets = rows.where(F.col("Y").isNull() | F.col("HOLDOUT"))
-    scored = model.transform(_encode(targets, train, prior, leave_one_out=False))
+    scored = model.transform(_encode(targets, counts, prior, leave_one_out=False))
     return scored.select(
         "PERIODO", "CO_UNIDADE", "CO_PROFISSIONAL_SUS", "CO_CBO", "DT_CARGA", "HOLDOUT",
         F.when(F.col("prediction") >= 0.5, F.lit("S")).otherwise(F.lit("N")).alias("PREDICTED"),

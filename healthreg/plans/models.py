@@ -22,13 +22,14 @@ def sus_flag_imputation(spark: SparkSession, root: str, out: str | None = None)
     was trained on (``<out>/model_info``)."""
     out = out or state_dir(spark, "sus_flag_model", root)
     rows = stage(models.flag_rows(read_table(spark, root, "work_assignments"), read_table(spark, root, "facility_registry")), "flag_rows")
-    model, train, prior = models.train_flag_model(rows)
+    model, counts, prior = models.train_flag_model(rows)
     model.write().overwrite().save(f"{out}/model")
+    train = rows.where(F.col("Y").isNotNull() & ~F.col("HOLDOUT"))
     info = train.agg(F.min("PERIODO").alias("FIRST_PERIOD"), F.max("PERIODO").alias("LAST_PERIOD"), F.count(F.lit(1)).alias("TRAINING_ROWS"))
     info.select(
         "*", F.lit(prior).alias("PRIOR_S_SHARE"), F.lit(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)).alias("TRAINED_AT")
     ).write.mode("overwrite").parquet(f"{out}/model_info")
-    return models.impute_flags(rows, model, train, prior)
+    return models.impute_flags(rows, model, counts, prior)
 
 
 def facility_service_clusters(spark: SparkSession, root: str, period: str | None = None, k: int = 8) -> DataFrame:
