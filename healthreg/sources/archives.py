@@ -9,7 +9,6 @@ inside ``mapInPandas`` tasks, with archives spread over tasks by path.
 from __future__ import annotations
 
 import datetime as dt
-import io
 import re
 import zipfile
 
@@ -47,6 +46,13 @@ def expected_members_col(period):
     return F.array(*[F.concat(F.lit(t), period, F.lit(".csv")) for t in zm.RAW_TABLES])
 
 
+def with_content(archives: DataFrame) -> DataFrame:
+    """(path, content); content is NULL for a listing without bytes, in
+    which case tasks read each archive from storage by its path."""
+    content = F.col("content") if "content" in archives.columns else F.lit(None).cast("binary")
+    return archives.select("path", content.alias("content"))
+
+
 def _by_archive(archives: DataFrame) -> DataFrame:
     n = int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     return archives.repartition(n, "path")
@@ -60,13 +66,13 @@ def integrity(archives: DataFrame) -> DataFrame:
             rows = []
             for path, content in zip(pdf["path"], pdf["content"]):
                 period = zm.period_of(path)
-                status, n, _ = zm.inspect(content, period)
+                status, n, _ = zm.inspect(content, period, path)
                 rows.append((path, period, status, n))
             out = pd.DataFrame(rows, columns=["path", "PERIODO", "STATUS", "N_MEMBERS"])
             out["N_MEMBERS"] = pd.array(out["N_MEMBERS"], dtype="Int32")
             yield out
 
-    return _by_archive(archives.select("path", "content")).mapInPandas(classify, INTEGRITY_SCHEMA)
+    return _by_archive(with_content(archives)).mapInPandas(classify, INTEGRITY_SCHEMA)
 
 
 def latest_records(manifest: DataFrame) -> DataFrame:
@@ -116,7 +122,7 @@ def land(archives: DataFrame, manifest: DataFrame, dest: str) -> tuple[DataFrame
         latest.join(known, latest["ARCHIVE_PATH"] == known["path"], "left_anti")
     )
     todo = (
-        archives.select("path", "content", name_period_col().alias("PERIODO"), batch_col().alias("BATCH"))
+        with_content(archives).select("path", "content", name_period_col().alias("PERIODO"), batch_col().alias("BATCH"))
         .where(F.col("PERIODO").isNotNull())
         .join(done, "path", "left_anti")
     )
@@ -125,11 +131,11 @@ def land(archives: DataFrame, manifest: DataFrame, dest: str) -> tuple[DataFrame
         for pdf in batches:
             rows = []
             for path, content, period, batch in zip(pdf["path"], pdf["content"], pdf["PERIODO"], pdf["BATCH"]):
-                status, _, _ = zm.inspect(content, period)
+                status, _, _ = zm.inspect(content, period, path)
                 if status not in ("ok", "incomplete"):
                     continue
                 target = f"{dest.rstrip('/')}/{batch}" if batch else dest
-                for member, records in zm.land_members(content, period, target):
+                for member, records in zm.land_members(content, period, target, path):
                     rows.append((period, path, member, records, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)))
             out = pd.DataFrame(rows, columns=["PERIODO", "ARCHIVE_PATH", "MEMBER_NAME", "QT_LINHAS", "DT_CONCLUSAO"])
             out["QT_LINHAS"] = out["QT_LINHAS"].astype("int64")
@@ -153,10 +159,10 @@ def member_shapes(archives: DataFrame, required: dict[str, tuple[str, ...]]) ->
         for pdf in batches:
             rows = []
             for path, content in zip(pdf["path"], pdf["content"]):
-                status, _, names = zm.inspect(content, zm.period_of(path))
+                status, _, names = zm.inspect(content, zm.period_of(path), path)
                 if status in ("not_archive", "corrupt"):
                     continue
-                with zipfile.ZipFile(io.BytesIO(content)) as z:
+                with zm.open_archive(path, content) as source, zipfile.ZipFile(source) as z:
                     for name in names:
                         if not name.lower().endswith(".csv"):
                             continue
@@ -171,4 +177,4 @@ def member_shapes(archives: DataFrame, required: dict[str, tuple[str, ...]]) ->
                 rows, columns=["ARCHIVE_PATH", "MEMBER_NAME", "TABLE_NAME", "MISSING", "EXTRA", "RECORDS", "BAD_RECORDS"]
             ).astype({"RECORDS": "int64", "BAD_RECORDS": "int64"})
 
-    return _by_archive(archives.select("path", "content")).mapInPandas(shapes, SHAPE_SCHEMA)
+    return _by_archive(with_content(archives)).mapInPandas(shapes, SHAPE_SCHEMA)

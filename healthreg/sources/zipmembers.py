@@ -53,16 +53,40 @@ def unsafe_name(name: str) -> bool:
     return any(part == ".." for part in re.split(r"[/\\]", name))
 
 
-def inspect(content: bytes, period: str | None) -> tuple[str, int | None, list[str]]:
+def open_archive(path: str, content: bytes | None):
+    """A seekable file object over an archive: its bytes when the listing
+    carries them, otherwise the file itself, opened from storage by path (so
+    archives larger than a row can hold are read in place)."""
+    if content is not None:
+        return io.BytesIO(content)
+    filesystem, p = open_destination(path)
+    return filesystem.open_input_file(p)
+
+
+def inspect(content, period: str | None, path: str | None = None) -> tuple[str, int | None, list[str]]:
     """(status, member count, member names) of one file.
 
     Status, the first that applies: not_archive, corrupt (unreadable
     directory or a member failing its checksum), unsafe, incomplete, ok.
+    ``content`` is the file's bytes, or None to read it from ``path``.
     """
-    if content is None or bytes(content[:4]) != ZIP_SIGNATURE:
+    try:
+        source = open_archive(path, content) if content is not None or path else None
+    except OSError:
         return "not_archive", None, []
+    if source is None:
+        return "not_archive", None, []
+    with source:
+        head = source.read(4)
+        source.seek(0)
+        if bytes(head) != ZIP_SIGNATURE:
+            return "not_archive", None, []
+        return _inspect_zip(source, period)
+
+
+def _inspect_zip(source, period: str | None) -> tuple[str, int | None, list[str]]:
     try:
-        with zipfile.ZipFile(io.BytesIO(content)) as z:
+        with zipfile.ZipFile(source) as z:
             infos = z.infolist()
             for info in infos:
                 with z.open(info) as member:
@@ -129,7 +153,7 @@ def open_destination(dest: str):
     return pafs.LocalFileSystem(), dest
 
 
-def land_members(content: bytes, period: str, dest: str):
+def land_members(content, period: str, dest: str, path: str | None = None):
     """Stream every member of an archive to ``dest/period/name``.
 
     Each member is written under a temporary name and moved into place once
@@ -139,7 +163,7 @@ def land_members(content: bytes, period: str, dest: str):
     filesystem, base = open_destination(dest)
     folder = f"{base.rstrip('/')}/{period}"
     filesystem.create_dir(folder, recursive=True)
-    with zipfile.ZipFile(io.BytesIO(content)) as z:
+    with open_archive(path, content) as source, zipfile.ZipFile(source) as z:
         for info in z.infolist():
             if info.is_dir():
                 continue

@@ -152,3 +152,21 @@ def test_monthly_refresh_rejects_bad_postcodes(spark, scratch):
                                     services_table="svc_rej", workforce_table="wf_rej")
     assert spark.table("svc_rej").count() == 1
     assert not spark.catalog.tableExists("wf_rej")
+
+
+def test_listing_without_bytes_reads_archives_in_place(spark, listing, scratch):
+    # the same archives as real files, listed the way binaryFile lists them
+    folder = os.path.join(scratch, "landing", "b1")
+    os.makedirs(folder)
+    for r in listing.collect():
+        with open(os.path.join(folder, r.path.rsplit("/", 1)[1]), "wb") as fh:
+            fh.write(bytes(r.content))
+    files = spark.read.format("binaryFile").load(folder).drop("content")
+    got = {r.path.rsplit("/", 1)[1]: r.STATUS for r in arch.integrity(files).collect()}
+    assert got["registry_snapshot_202403.ZIP"] == "ok" and got["registry_snapshot_202401.zip"] == "unsafe"
+    assert got["registry_snapshot_202312.zip"] == "corrupt" and got["LEIAME.txt"] == "not_archive"
+    empty = spark.createDataFrame([], arch.MANIFEST_SCHEMA)
+    after = landing.land_and_record(spark, files, empty, os.path.join(scratch, "out"))
+    assert after.where(F.col("ARCHIVE_PATH").endswith("202403.ZIP")).count() == 7
+    landed = os.path.join(scratch, "out", "members", "b1", "202403", "tbMunicipio202403.csv")
+    assert open(landed, "rb").read() == month_members("202403")["tbMunicipio202403.csv"]
