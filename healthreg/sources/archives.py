@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from healthreg.sinks.tables import stage
 from healthreg.sources import zipmembers as zm
 
 INTEGRITY_SCHEMA = "path string, PERIODO string, STATUS string, N_MEMBERS int"
@@ -142,10 +143,72 @@ def land(archives: DataFrame, manifest: DataFrame, dest: str) -> tuple[DataFrame
             out["DT_CONCLUSAO"] = pd.to_datetime(out["DT_CONCLUSAO"])
             yield out
 
+    if "content" not in archives.columns:
+        return kept, land_by_member(todo.drop("content"), dest)
     landed = _by_archive(todo).mapInPandas(extract, MANIFEST_SCHEMA)
     return kept, landed
 
 
+STAGED_SCHEMA = "path string, PERIODO string, BATCH string, MEMBER_NAME string, TMP string, QT_LINHAS bigint, OK boolean"
+
+
+def land_by_member(todo: DataFrame, dest: str) -> DataFrame:
+    """Land archives read in place from storage, one member per task.
+
+    1. Per archive: directory-level checks; unreadable or unsafe archives
+       (and files that are not archives) drop out here.
+    2. Per member: stream it to a temporary name; zipfile verifies its
+       checksum as it reads.
+    3. Per member again: move it into place when every member of its archive
+       verified, otherwise remove the temporary file. Only members moved get
+       a manifest row, so an archive lands whole or not at all.
+    """
+    spark = todo.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+    def members(batches):
+        for pdf in batches:
+            rows = []
+            for path, period, batch in zip(pdf["path"], pdf["PERIODO"], pdf["BATCH"]):
+                status, names = zm.list_members(path, period)
+                if status == "readable":
+                    rows += [(path, period, batch, n) for n in names]
+            yield pd.DataFrame(rows, columns=["path", "PERIODO", "BATCH", "MEMBER_NAME"])
+
+    def target(batch):
+        return f"{dest.rstrip('/')}/{batch}" if batch else dest
+
+    def extract(batches):
+        for pdf in batches:
+            rows = []
+            for path, period, batch, member in zip(pdf["path"], pdf["PERIODO"], pdf["BATCH"], pdf["MEMBER_NAME"]):
+                tmp, records, ok = zm.stage_member(path, member, period, target(batch))
+                rows.append((path, period, batch, member, tmp, records, ok))
+            out = pd.DataFrame(rows, columns=["path", "PERIODO", "BATCH", "MEMBER_NAME", "TMP", "QT_LINHAS", "OK"])
+            yield out.astype({"QT_LINHAS": "int64", "OK": "bool"})
+
+    listed = todo.repartition(parts, "path").mapInPandas(members, "path string, PERIODO string, BATCH string, MEMBER_NAME string")
+    staged = stage(listed.repartition(parts, "path", "MEMBER_NAME").mapInPandas(extract, STAGED_SCHEMA), "landing-members")
+    sound = staged.groupBy("path").agg(F.bool_and("OK").alias("SOUND"))
+    decided = staged.join(sound, "path")
+
+    def commit(batches):
+        for pdf in batches:
+            rows = []
+            for path, period, batch, member, tmp, records, keep in zip(
+                pdf["path"], pdf["PERIODO"], pdf["BATCH"], pdf["MEMBER_NAME"], pdf["TMP"], pdf["QT_LINHAS"], pdf["SOUND"]
+            ):
+                zm.commit_member(tmp, member, period, target(batch), bool(keep))
+                if keep:
+                    rows.append((period, path, member, int(records), dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)))
+            out = pd.DataFrame(rows, columns=["PERIODO", "ARCHIVE_PATH", "MEMBER_NAME", "QT_LINHAS", "DT_CONCLUSAO"])
+            out["QT_LINHAS"] = out["QT_LINHAS"].astype("int64")
+            out["DT_CONCLUSAO"] = pd.to_datetime(out["DT_CONCLUSAO"])
+            yield out
+
+    return decided.mapInPandas(commit, MANIFEST_SCHEMA)
+
+
 def member_path(dest: str, archive_path: str, period: str, member: str) -> str:
     batch = archive_path.rstrip("/").rsplit("/", 2)[-2] if archive_path.count("/") >= 2 else ""
     base = f"{dest.rstrip('/')}/{batch}" if batch else dest.rstrip("/")

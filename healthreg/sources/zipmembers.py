@@ -182,3 +182,60 @@ def land_members(content, period: str, dest: str, path: str | None = None):
                     out.write(chunk)
             filesystem.move(tmp, final)
             yield info.filename, max(counter.total() - 1, 0)
+
+
+def list_members(path: str, period: str | None) -> tuple[str, list[str]]:
+    """Directory-level check of an archive read in place: (status, member
+    names), with status not_archive, corrupt (directory unreadable), unsafe
+    or readable. Member checksums are verified later, while extracting."""
+    try:
+        source = open_archive(path, None)
+    except OSError:
+        return "not_archive", []
+    with source:
+        if bytes(source.read(4)) != ZIP_SIGNATURE:
+            return "not_archive", []
+        source.seek(0)
+        try:
+            with zipfile.ZipFile(source) as z:
+                names = [i.filename for i in z.infolist() if not i.is_dir()]
+        except (zipfile.BadZipFile, OSError, ValueError):
+            return "corrupt", []
+    if any(unsafe_name(n) for n in names):
+        return "unsafe", names
+    return "readable", names
+
+
+def stage_member(path: str, member: str, period: str, dest: str) -> tuple[str, int, bool]:
+    """Stream one member to a temporary name beside its final place.
+    Returns (temporary path, records after the header, checksum ok)."""
+    filesystem, base = open_destination(dest)
+    folder = f"{base.rstrip('/')}/{period}"
+    final = f"{folder}/{member}"
+    parent = final.rsplit("/", 1)[0]
+    filesystem.create_dir(parent, recursive=True)
+    tmp = f"{parent}/.landing-{uuid.uuid4().hex}"
+    counter = RecordCounter()
+    ok = True
+    try:
+        with open_archive(path, None) as source, zipfile.ZipFile(source) as z, z.open(member) as src:
+            with filesystem.open_output_stream(tmp) as out:
+                while True:
+                    chunk = src.read(CHUNK)
+                    if not chunk:
+                        break
+                    counter.feed(chunk)
+                    out.write(chunk)
+    except (zipfile.BadZipFile, zlib.error, EOFError, OSError):
+        ok = False
+    return tmp, max(counter.total() - 1, 0), ok
+
+
+def commit_member(tmp: str, member: str, period: str, dest: str, keep: bool) -> None:
+    """Move a staged member into place, or remove the temporary file this
+    run wrote when its archive is not landed."""
+    filesystem, base = open_destination(dest)
+    if keep:
+        filesystem.move(tmp, f"{base.rstrip('/')}/{period}/{member}")
+    else:
+        filesystem.delete_file(tmp)

@@ -170,3 +170,28 @@ def test_listing_without_bytes_reads_archives_in_place(spark, listing, scratch):
     assert after.where(F.col("ARCHIVE_PATH").endswith("202403.ZIP")).count() == 7
     landed = os.path.join(scratch, "out", "members", "b1", "202403", "tbMunicipio202403.csv")
     assert open(landed, "rb").read() == month_members("202403")["tbMunicipio202403.csv"]
+
+
+def test_member_level_landing_is_all_or_nothing(spark, scratch):
+    # made-up archive whose last member's bytes are damaged after zipping
+    members = month_members("202405")
+    data = bytearray(make_zip(members))
+    name = list(members)[-1].encode()
+    at = data.rfind(name, 0, data.find(b"PK\x01\x02"))
+    data[at + len(name) + 5] ^= 0xFF
+    folder = os.path.join(scratch, "landing", "b2")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "registry_snapshot_202405.zip"), "wb") as fh:
+        fh.write(bytes(data))
+    with open(os.path.join(folder, "registry_snapshot_202403.zip"), "wb") as fh:
+        fh.write(make_zip(month_members("202403")))
+    files = spark.read.format("binaryFile").load(folder).drop("content")
+    empty = spark.createDataFrame([], arch.MANIFEST_SCHEMA)
+    after = landing.land_and_record(spark, files, empty, os.path.join(scratch, "out"))
+    assert {r.ARCHIVE_PATH.rsplit("/", 1)[1] for r in after.collect()} == {"registry_snapshot_202403.zip"}
+    assert after.count() == 7
+    assert not os.path.exists(os.path.join(scratch, "out", "members", "b2", "202405")) or not [
+        n for n in os.listdir(os.path.join(scratch, "out", "members", "b2", "202405"))
+    ]
+    rows = {r.MEMBER_NAME: r.QT_LINHAS for r in after.collect()}
+    assert rows["tbCargaHorariaSus202403.csv"] == 2
