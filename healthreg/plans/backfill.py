@@ -21,7 +21,7 @@ from healthreg.operators import curate
 from healthreg.plans._params import resolve_as_of
 from healthreg.plans.curation import STATE_35_SQL
 from healthreg.session import state_dir
-from healthreg.sinks.files import path_exists
+from healthreg.sinks.files import clustered_for_write, path_exists
 from healthreg.sinks.tables import stage
 from healthreg.sources.tables import read_table
 
@@ -56,7 +56,13 @@ def write_months(df: DataFrame, path: str, months: list[str], schema: T.StructTy
     spark = df.sparkSession
     staged = stage(df, "months")  # computed once; its months are read from the copy
     written = {r[0] for r in staged.select("PERIODO").distinct().collect()}
-    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("PERIODO").parquet(path)
+    (
+        clustered_for_write(staged, ["PERIODO"])
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("PERIODO")
+        .parquet(path)
+    )
     empty = spark.createDataFrame([], T.StructType([f for f in schema.fields if f.name != "PERIODO"]))
     for m in sorted(set(months) - written):
         empty.write.mode("overwrite").parquet(f"{path}/PERIODO={m}")

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from healthreg.operators import curate
 from healthreg.plans._params import resolve_as_of, resolve_period
 from healthreg.session import state_dir
+from healthreg.sinks.files import clustered_for_write
 from healthreg.sources.tables import read_month, read_table
 
 
@@ -128,7 +129,7 @@ def national_workforce_by_state(
     as_of = resolve_as_of(spark, as_of)
     out = out or state_dir(spark, "national_workforce_by_month", root)
     df = national_workforce(spark, root, period, as_of)
-    df.write.mode("overwrite").partitionBy("STATE").parquet(f"{out}/PERIODO={period}")
+    clustered_for_write(df, ["STATE"]).write.mode("overwrite").partitionBy("STATE").parquet(f"{out}/PERIODO={period}")
     written = spark.read.schema(NATIONAL_SCHEMA).parquet(out).where(F.col("PERIODO") == F.lit(period))
     return written.select("STATE", *curate.WORKFORCE_COLUMNS, "DATA_INGESTAO")
 

@@ -8,7 +8,7 @@ from healthreg.operators import history as hist
 from healthreg.operators import names, scd2
 from healthreg.plans.reports import STRIP
 from healthreg.session import state_dir
-from healthreg.sinks.files import path_exists
+from healthreg.sinks.files import clustered_for_write, path_exists
 from healthreg.sinks.tables import stage
 from healthreg.sources.tables import read_table
 
@@ -78,7 +78,7 @@ def assignment_dedup(spark: SparkSession, root: str, out: str | None = None) ->
     earliest arrival, written partitioned by month (``<out>/assignments``)."""
     out = out or state_dir(spark, "assignment_dedup", root)
     compact = hist.dedup_records(read_table(spark, root, "work_assignments"))
-    compact.write.mode("overwrite").partitionBy("PERIODO").parquet(f"{out}/assignments")
+    clustered_for_write(compact, ["PERIODO"]).write.mode("overwrite").partitionBy("PERIODO").parquet(f"{out}/assignments")
     schema = read_table(spark, root, "work_assignments").schema
     return spark.read.schema(schema).parquet(f"{out}/assignments").select(*DEDUP_COLUMNS)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _fs(spark: SparkSession, path: str):
@@ -44,3 +45,20 @@ def write_curated(df: DataFrame, root: str, name: str, period: str, single_file:
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))
+
+
+def clustered_for_write(df: DataFrame, columns: list[str], files_per_value: int | None = None) -> DataFrame:
+    """Arrange rows so that a write partitioned by ``columns`` produces about
+    ``files_per_value`` files per folder instead of one file per task and
+    folder.
+
+    Rows are range-partitioned on the partition columns plus a hash salt over
+    all columns, so a task writes into one folder and a large folder is still
+    spread over several tasks (one value holding a third of the rows does not
+    end up in one task).
+    """
+    spark = df.sparkSession
+    if files_per_value is None:
+        files_per_value = max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")) // 8)
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_value))
+    return df.withColumn("_salt", salt).repartitionByRange(*columns, "_salt").drop("_salt")

@@ -59,3 +59,14 @@ def test_upsert_month_replaces_only_that_month(spark, sf0001, scratch):
     assert spark_rows(twice) == rows
     empty = backfill.upsert_month(spark, scratch + "/h", month.limit(0), p)
     assert empty.where(F.col("PERIODO") == p).count() == 0
+
+
+def test_partitioned_writes_give_few_files_per_month(spark, sf0001, scratch):
+    from healthreg.sinks.files import clustered_for_write
+
+    df = spark.read.parquet(f"{sf0001}/work_assignments.parquet").repartition(8)
+    clustered_for_write(df, ["PERIODO"], files_per_value=2).write.partitionBy("PERIODO").parquet(scratch + "/c")
+    months = [d for d in os.listdir(scratch + "/c") if d.startswith("PERIODO=")]
+    counts = [len([f for f in os.listdir(f"{scratch}/c/{m}") if f.endswith(".parquet")]) for m in months]
+    assert max(counts) <= 3
+    assert spark.read.parquet(scratch + "/c").count() == df.count()
