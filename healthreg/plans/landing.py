@@ -36,7 +36,7 @@ def pending_periods(spark: SparkSession, root: str) -> DataFrame:
     return arch.pending(read_table(spark, root, "snapshot_archives"), read_table(spark, root, "extraction_manifest"))
 
 
-def _manifest_in(spark: SparkSession, root: str, out: str) -> DataFrame:
+def manifest_in(spark: SparkSession, root: str, out: str) -> DataFrame:
     given = read_table(spark, root, "extraction_manifest").select(*[c.split()[0] for c in arch.MANIFEST_SCHEMA.split(", ")])
     if path_exists(spark, f"{out}/manifest"):
         return given.unionByName(spark.read.schema(arch.MANIFEST_SCHEMA).parquet(f"{out}/manifest"))
@@ -58,7 +58,7 @@ def snapshot_landing(spark: SparkSession, root: str, out: str | None = None) ->
     and return the manifest after the run. A rerun after a stop extracts
     only what the manifest does not record as landed."""
     out = out or state_dir(spark, "landing", root)
-    return land_and_record(spark, read_table(spark, root, "snapshot_archives"), _manifest_in(spark, root, out), out)
+    return land_and_record(spark, read_table(spark, root, "snapshot_archives"), manifest_in(spark, root, out), out)
 
 
 def snapshot_schema_check(spark: SparkSession, root: str) -> DataFrame:
@@ -146,7 +146,7 @@ def monthly_refresh(
         raise UnsoundArchives(f"archives of {period} cannot be used: {unsound}")
     paths = sorted(r.path for r in checks)
 
-    land_and_record(spark, month, _manifest_in(spark, root, out), out)
+    land_and_record(spark, month, manifest_in(spark, root, out), out)
     raw = read_raw_month(spark, f"{out}/members", period, paths)
 
     facilities = curate.facility_municipality(raw["tbEstabelecimento"], raw["tbMunicipio"], state)

@@ -100,7 +100,7 @@ def snapshot_csv_scan(spark: SparkSession, root: str, table: str = "tbEstabeleci
     if best is None:
         raise FileNotFoundError("no sound monthly archive in the landing listing")
     month = listing.where(F.col("path").isin(best.paths))
-    landing.land_and_record(spark, month, landing._manifest_in(spark, root, out), out)
+    landing.land_and_record(spark, month, landing.manifest_in(spark, root, out), out)
     return landing.read_raw_month(spark, f"{out}/members", best.PERIODO, sorted(best.paths))[table]
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from healthreg.plans.landing import _manifest_in, land_and_record
+from healthreg.plans.landing import manifest_in, land_and_record
 from healthreg.session import state_dir
 from healthreg.sources.archives import MANIFEST_SCHEMA
 from healthreg.sinks.files import path_exists
@@ -20,9 +20,9 @@ def archive_arrival_stream(spark: SparkSession, root: str, out: str | None = Non
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        land_and_record(s, batch.orderBy("modificationTime"), _manifest_in(s, root, out), out)
+        land_and_record(s, batch.orderBy("modificationTime"), manifest_in(s, root, out), out)
 
     run_batches(table_stream(spark, root, "snapshot_archives", max_files), handle, f"{out}/_checkpoint")
     if not path_exists(spark, f"{out}/manifest"):
-        return _manifest_in(spark, root, out)
+        return manifest_in(spark, root, out)
     return spark.read.schema(MANIFEST_SCHEMA).parquet(f"{out}/manifest")
