@@ -37,6 +37,8 @@ def pending_periods(spark: SparkSession, root: str) -> DataFrame:
 
 
 def manifest_in(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """The manifest a landing run starts from: the given extraction
+    manifest plus what earlier runs recorded under ``<out>/manifest``."""
     given = read_table(spark, root, "extraction_manifest").select(*[c.split()[0] for c in arch.MANIFEST_SCHEMA.split(", ")])
     if path_exists(spark, f"{out}/manifest"):
         return given.unionByName(spark.read.schema(arch.MANIFEST_SCHEMA).parquet(f"{out}/manifest"))
