@@ -134,7 +134,7 @@ def national_workforce_by_state(
     return written.select("STATE", *curate.WORKFORCE_COLUMNS, "DATA_INGESTAO")
 
 
-# Reference SQL for the jobs above, with their default parameters: the latest
+# SQL stating the results of the jobs above, with their default parameters: the latest
 # month of the main table, state 35 and today's date.
 
 IN_STATE_RULE_SQL = (

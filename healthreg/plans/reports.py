@@ -227,7 +227,7 @@ RAW_TEXT_COLUMNS = {
     "population_lookup": ["co_municipio", "no_municipio", "populacao"],
 }
 
-# The reference SQL names the text columns of the published table layout.
+# The expected-result SQL names the text columns of the published table layout.
 RAW_TABLE_PROFILE_SQL = "\nUNION ALL\n".join(
     _profile_sql(t, cols, t in MONTHLY_TABLES) for t, cols in RAW_TEXT_COLUMNS.items()
 )

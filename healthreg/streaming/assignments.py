@@ -183,7 +183,7 @@ def month_close_stream(
     )
 
 
-# Reference SQL for the final results of the jobs above.
+# SQL stating the final results of the jobs above.
 
 FACILITY_HEADCOUNT_STREAM_SQL = """
 SELECT CO_UNIDADE, PERIODO, count(*) AS ROWS, count(DISTINCT CO_PROFISSIONAL_SUS) AS PROFESSIONALS
