@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 import zipfile
+import zlib
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -215,8 +216,29 @@ def member_path(dest: str, archive_path: str, period: str, member: str) -> str:
     return f"{base}/{period}/{member}"
 
 
+def _shape_row(path: str, name: str, raw, required: dict[str, tuple[str, ...]]) -> tuple:
+    table = re.sub(r"([0-9]{6})?\.csv$", "", name, flags=re.IGNORECASE)
+    header, records, bad = zm.member_shape(raw)
+    need = required.get(table, ())
+    missing = sorted(c for c in need if c not in header)
+    extra = sorted({c for c in header if c not in need})
+    return (path, name, table, missing, extra, records, bad)
+
+
+def _shape_frame(rows: list[tuple]) -> pd.DataFrame:
+    return pd.DataFrame(
+        rows, columns=["ARCHIVE_PATH", "MEMBER_NAME", "TABLE_NAME", "MISSING", "EXTRA", "RECORDS", "BAD_RECORDS"]
+    ).astype({"RECORDS": "int64", "BAD_RECORDS": "int64"})
+
+
 def member_shapes(archives: DataFrame, required: dict[str, tuple[str, ...]]) -> DataFrame:
-    """Header and record shape of every .csv member of every readable ZIP."""
+    """Header and record shape of every .csv member of every readable ZIP.
+
+    With the bytes in the listing, one task per archive; with a listing read
+    by path, one task per member, each streaming its member from storage.
+    """
+    if "content" not in archives.columns:
+        return _member_shapes_in_place(archives.select("path"), required)
 
     def shapes(batches):
         for pdf in batches:
@@ -227,17 +249,36 @@ def member_shapes(archives: DataFrame, required: dict[str, tuple[str, ...]]) ->
                     continue
                 with zm.open_archive(path, content) as source, zipfile.ZipFile(source) as z:
                     for name in names:
-                        if not name.lower().endswith(".csv"):
-                            continue
-                        table = re.sub(r"([0-9]{6})?\.csv$", "", name, flags=re.IGNORECASE)
-                        with z.open(name) as raw:
-                            header, records, bad = zm.member_shape(raw)
-                        need = required.get(table, ())
-                        missing = sorted(c for c in need if c not in header)
-                        extra = sorted({c for c in header if c not in need})
-                        rows.append((path, name, table, missing, extra, records, bad))
-            yield pd.DataFrame(
-                rows, columns=["ARCHIVE_PATH", "MEMBER_NAME", "TABLE_NAME", "MISSING", "EXTRA", "RECORDS", "BAD_RECORDS"]
-            ).astype({"RECORDS": "int64", "BAD_RECORDS": "int64"})
+                        if name.lower().endswith(".csv"):
+                            with z.open(name) as raw:
+                                rows.append(_shape_row(path, name, raw, required))
+            yield _shape_frame(rows)
 
     return _by_archive(with_content(archives)).mapInPandas(shapes, SHAPE_SCHEMA)
+
+
+def _member_shapes_in_place(listing: DataFrame, required: dict[str, tuple[str, ...]]) -> DataFrame:
+    parts = int(listing.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+
+    def members(batches):
+        for pdf in batches:
+            rows = []
+            for path in pdf["path"]:
+                status, names = zm.list_members(path, zm.period_of(path))
+                if status in ("readable", "unsafe"):
+                    rows += [(path, n) for n in names if n.lower().endswith(".csv")]
+            yield pd.DataFrame(rows, columns=["path", "MEMBER_NAME"])
+
+    def shapes(batches):
+        for pdf in batches:
+            rows = []
+            for path, name in zip(pdf["path"], pdf["MEMBER_NAME"]):
+                try:
+                    with zm.open_archive(path, None) as source, zipfile.ZipFile(source) as z, z.open(name) as raw:
+                        rows.append(_shape_row(path, name, raw, required))
+                except (zipfile.BadZipFile, zlib.error, EOFError, OSError):
+                    continue  # a member that cannot be read has no shape to report
+            yield _shape_frame(rows)
+
+    listed = listing.repartition(parts, "path").mapInPandas(members, "path string, MEMBER_NAME string")
+    return listed.repartition(parts, "path", "MEMBER_NAME").mapInPandas(shapes, SHAPE_SCHEMA)

@@ -195,3 +195,18 @@ def test_member_level_landing_is_all_or_nothing(spark, scratch):
     ]
     rows = {r.MEMBER_NAME: r.QT_LINHAS for r in after.collect()}
     assert rows["tbCargaHorariaSus202403.csv"] == 2
+
+
+def test_member_shapes_in_place_equal_in_row(spark, listing, scratch):
+    from healthreg.operators import curate
+
+    folder = os.path.join(scratch, "landing", "b1")
+    os.makedirs(folder)
+    for r in listing.collect():
+        with open(os.path.join(folder, r.path.rsplit("/", 1)[1]), "wb") as fh:
+            fh.write(bytes(r.content))
+    files = spark.read.format("binaryFile").load(folder)
+    in_row = arch.member_shapes(files, curate.REQUIRED_COLUMNS)
+    in_place = arch.member_shapes(files.drop("content"), curate.REQUIRED_COLUMNS)
+    assert sorted(map(tuple, in_place.collect())) == sorted(map(tuple, in_row.collect()))
+    assert in_row.count() == 7 + 3 + 8
