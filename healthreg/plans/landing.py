@@ -14,6 +14,7 @@ from healthreg.plans._params import resolve_as_of
 from healthreg.session import state_dir
 from healthreg.sinks.contracts import CURATED_ESTABELECIMENTOS, CURATED_SERVICOS, count_violating_rows
 from healthreg.sinks.files import path_exists, write_curated
+from healthreg.sinks.jdbc import refresh_jdbc
 from healthreg.sinks.tables import create_table, read_csv_rows, replace_contents, stage
 from healthreg.sources import archives as arch
 from healthreg.sources.delimited import read_delimited
@@ -122,10 +123,18 @@ def monthly_refresh(
     out: str | None = None,
     services_table: str = "CURATED_SERVICOS",
     workforce_table: str = "CURATED_ESTABELECIMENTOS",
+    jdbc_url: str | None = None,
+    jdbc_properties: dict[str, str] | None = None,
+    catalog_tables: bool = True,
 ) -> DataFrame:
     """Take one month from its landing archives to curated CSV files and
     refreshed serving tables; return one report row per serving table.
 
+    Serving tables are Spark catalog tables (``catalog_tables``) and, when
+    ``jdbc_url`` is given, database tables of the same names refreshed
+    through Spark's JDBC writer (truncate, then load); both are refreshed
+    only from rows that all fit the schema.
+
     ``period`` defaults to three calendar months before ``as_of`` (the run
     date), and ``as_of`` is the one ingestion date of the whole run. The
     month's archives are checked first: a corrupt, unsafe or incomplete one
@@ -175,8 +184,11 @@ def monthly_refresh(
         rows = text.count()
         bad = count_violating_rows(text, contract)
         if bad == 0:
-            create_table(spark, table, contract, f"{out}/tables/{table.lower()}")
-            replace_contents(spark, text, table, contract)
+            if catalog_tables:
+                create_table(spark, table, contract, f"{out}/tables/{table.lower()}")
+                replace_contents(spark, text, table, contract)
+            if jdbc_url:
+                refresh_jdbc(text, jdbc_url, table, contract, jdbc_properties)
         report.append((contract.name, period, rows, bad, bad == 0))
     spark.catalog.clearCache()
     return spark.createDataFrame(

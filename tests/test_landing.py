@@ -210,3 +210,20 @@ def test_member_shapes_in_place_equal_in_row(spark, listing, scratch):
     in_place = arch.member_shapes(files.drop("content"), curate.REQUIRED_COLUMNS)
     assert sorted(map(tuple, in_place.collect())) == sorted(map(tuple, in_row.collect()))
     assert in_row.count() == 7 + 3 + 8
+
+
+def test_monthly_refresh_into_a_database(spark, listing, scratch):
+    root = os.path.join(scratch, "tables")
+    listing.write.parquet(os.path.join(root, "snapshot_archives.parquet"))
+    spark.createDataFrame([], arch.MANIFEST_SCHEMA).write.parquet(os.path.join(root, "extraction_manifest.parquet"))
+    url = "jdbc:derby:memory:refresh_test;create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    report = landing.monthly_refresh(
+        spark, root, period="202403", as_of="2024-06-30", out=scratch + "/o",
+        services_table="SVC_DB", workforce_table="WF_DB", jdbc_url=url, jdbc_properties=props, catalog_tables=False,
+    )
+    assert all(r.LOADED for r in report.collect())
+    wf = spark.read.jdbc(url, "WF_DB", properties=props).collect()
+    assert len(wf) == 2 and wf[0].CO_CEP == 1310100 and wf[0].DATA_INGESTAO.isoformat() == "2024-06-30"
+    assert spark.read.jdbc(url, "SVC_DB", properties=props).count() == 1
+    assert not spark.catalog.tableExists("WF_DB")
