@@ -26,3 +26,39 @@ def archive_arrival_stream(spark: SparkSession, root: str, out: str | None = Non
     if not path_exists(spark, f"{out}/manifest"):
         return manifest_in(spark, root, out)
     return spark.read.schema(MANIFEST_SCHEMA).parquet(f"{out}/manifest")
+
+
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
+
+def watch_landing_folder(
+    spark: SparkSession,
+    folder: str,
+    out: str,
+    manifest: DataFrame | None = None,
+    max_files: int | None = None,
+) -> DataFrame:
+    """Watch a landing folder (batch subfolders included) and land each new
+    archive once, member by member, straight from storage; returns the
+    manifest recorded under ``<out>/manifest``.
+
+    The stream lists files with the ``binaryFile`` source but never reads
+    their bytes into rows (the content column is dropped before landing), so
+    archives of any size are handled. ``manifest`` seeds the run with
+    members already extracted elsewhere.
+    """
+    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("recursiveFileLookup", "true")
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    files = reader.load(folder)
+    seed = manifest if manifest is not None else spark.createDataFrame([], MANIFEST_SCHEMA)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        s = batch.sparkSession
+        done = s.read.schema(MANIFEST_SCHEMA).parquet(f"{out}/manifest") if path_exists(s, f"{out}/manifest") else seed
+        land_and_record(s, batch.drop("content"), done, out)
+
+    run_batches(files, handle, f"{out}/_checkpoint")
+    if not path_exists(spark, f"{out}/manifest"):
+        return seed
+    return spark.read.schema(MANIFEST_SCHEMA).parquet(f"{out}/manifest")

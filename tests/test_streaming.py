@@ -75,3 +75,26 @@ def test_archive_stream_equals_landing(spark, sf001, scratch):
     assert sorted(map(tuple, streamed.select(cols).collect())) == sorted(map(tuple, landed.select(cols).collect()))
     again = SA.archive_arrival_stream(spark, sf001, out=scratch + "/s")
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, streamed.collect()))
+
+
+def test_watch_landing_folder_lands_new_archives_once(spark, scratch):
+    from tests.test_landing import make_zip, month_members
+
+    folder = os.path.join(scratch, "landing")
+    os.makedirs(os.path.join(folder, "batch_a"))
+    with open(os.path.join(folder, "batch_a", "registry_snapshot_202401.zip"), "wb") as fh:
+        fh.write(make_zip(month_members("202401")))
+    with open(os.path.join(folder, "batch_a", "LEIAME.txt"), "wb") as fh:
+        fh.write(b"made-up note, not an archive")
+    out = os.path.join(scratch, "out")
+    first = SA.watch_landing_folder(spark, folder, out).collect()
+    assert len(first) == 7
+    os.makedirs(os.path.join(folder, "batch_b"))
+    with open(os.path.join(folder, "batch_b", "registry_snapshot_202402.ZIP"), "wb") as fh:
+        fh.write(make_zip(month_members("202402")))
+    second = SA.watch_landing_folder(spark, folder, out)
+    got = sorted((r.PERIODO, r.MEMBER_NAME) for r in second.collect())
+    assert len(got) == 14 and {p for p, _ in got} == {"202401", "202402"}
+    kept = {(r.ARCHIVE_PATH, r.MEMBER_NAME): r.DT_CONCLUSAO for r in first}
+    assert all(kept[(r.ARCHIVE_PATH, r.MEMBER_NAME)] == r.DT_CONCLUSAO for r in second.collect() if r.PERIODO == "202401")
+    assert os.path.exists(os.path.join(out, "members", "batch_b", "202402", "tbMunicipio202402.csv"))
