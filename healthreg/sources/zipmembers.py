@@ -233,8 +233,13 @@ def stage_member(path: str, member: str, period: str, dest: str) -> tuple[str, i
 
 def commit_member(tmp: str, member: str, period: str, dest: str, keep: bool) -> None:
     """Move a staged member into place, or remove the temporary file this
-    run wrote when its archive is not landed."""
+    run wrote when its archive is not landed. A retried task finds the
+    temporary file already gone and has nothing left to do."""
+    from pyarrow import fs as pafs
+
     filesystem, base = open_destination(dest)
+    if filesystem.get_file_info(tmp).type == pafs.FileType.NotFound:
+        return
     if keep:
         filesystem.move(tmp, f"{base.rstrip('/')}/{period}/{member}")
     else:

@@ -227,3 +227,14 @@ def test_monthly_refresh_into_a_database(spark, listing, scratch):
     assert len(wf) == 2 and wf[0].CO_CEP == 1310100 and wf[0].DATA_INGESTAO.isoformat() == "2024-06-30"
     assert spark.read.jdbc(url, "SVC_DB", properties=props).count() == 1
     assert not spark.catalog.tableExists("WF_DB")
+
+
+def test_commit_member_is_idempotent(scratch):
+    dest = os.path.join(scratch, "d")
+    os.makedirs(os.path.join(dest, "202401"))
+    tmp = os.path.join(dest, "202401", ".landing-x")
+    with open(tmp, "w") as fh:
+        fh.write("a;b\n")
+    zm.commit_member(tmp, "m.csv", "202401", dest, True)
+    zm.commit_member(tmp, "m.csv", "202401", dest, True)  # a retried task
+    assert open(os.path.join(dest, "202401", "m.csv")).read() == "a;b\n"
