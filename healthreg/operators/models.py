@@ -89,22 +89,24 @@ def impute_flags(rows: DataFrame, model: PipelineModel, counts: dict[str, DataFr
 
 
 def facility_features(services: DataFrame, assignments: DataFrame) -> DataFrame:
-    """One token list per facility: catalogue services offered and the
-    occupation groups (first two characters of the code) of its staff."""
+    """One token set per facility: services offered and occupation groups
+    (first two characters of the code) of its staff. Sets are built with a
+    map-side combined aggregate and are bounded by the service catalogue and
+    the occupation groups, however many rows a facility has."""
     s = services.where(F.col("CO_UNIDADE").isNotNull() & F.col("CO_SERVICO").isNotNull()).select(
         "CO_UNIDADE", F.concat(F.lit("S:"), "CO_SERVICO").alias("TOKEN")
     )
     o = assignments.where(F.col("CO_UNIDADE").isNotNull() & F.col("CO_CBO").isNotNull()).select(
         "CO_UNIDADE", F.concat(F.lit("O:"), F.substring("CO_CBO", 1, 2)).alias("TOKEN")
     )
-    return s.unionByName(o).groupBy("CO_UNIDADE").agg(F.collect_list("TOKEN").alias("TOKENS"))
+    return s.unionByName(o).groupBy("CO_UNIDADE").agg(F.array_sort(F.collect_set("TOKEN")).alias("TOKENS"))
 
 
 def cluster_facilities(features: DataFrame, k: int = 8, seed: int = 7) -> tuple[PipelineModel, DataFrame]:
-    """K-means over L2-normalised token counts (the facility's mix of
-    services and occupation groups). Returns the model and the assignment."""
+    """K-means over L2-normalised token presence vectors (the facility's mix
+    of services and occupation groups). Returns the model and the assignment."""
     pipe = Pipeline(stages=[
-        CountVectorizer(inputCol="TOKENS", outputCol="counts", minDF=1.0),
+        CountVectorizer(inputCol="TOKENS", outputCol="counts", minDF=1.0, binary=True),
         Normalizer(inputCol="counts", outputCol="features", p=2.0),
         KMeans(featuresCol="features", predictionCol="CLUSTER", k=k, seed=seed, maxIter=40),
     ])
