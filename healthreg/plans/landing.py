@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,13 +81,6 @@ class RefreshRejected(RuntimeError):
         self.report = report
 
 
-@dataclass(frozen=True)
-class ServingTarget:
-    curated_name: str
-    contract: object
-    table: str
-
-
 def read_raw_month(spark: SparkSession, dest: str, period: str, archive_paths: list[str]) -> dict[str, DataFrame]:
     """The seven raw tables of ``period``: each the union of its members over
     the month's archives, read by header as ISO-8859-1 text. A missing member
@@ -177,12 +169,14 @@ def monthly_refresh(
             workforce_table,
         ),
     }
-    report = []
+    # every curated file is written and validated before any table is touched
+    checked = []
     for name, (df, contract, table) in outputs.items():
         folder = write_curated(df, f"{out}/curated", name, period)
         text = read_csv_rows(spark, folder, contract)
-        rows = text.count()
-        bad = count_violating_rows(text, contract)
+        checked.append((contract, table, text, text.count(), count_violating_rows(text, contract)))
+    report = []
+    for contract, table, text, rows, bad in checked:
         if bad == 0:
             if catalog_tables:
                 create_table(spark, table, contract, f"{out}/tables/{table.lower()}")
@@ -190,7 +184,6 @@ def monthly_refresh(
             if jdbc_url:
                 refresh_jdbc(text, jdbc_url, table, contract, jdbc_properties)
         report.append((contract.name, period, rows, bad, bad == 0))
-    spark.catalog.clearCache()
     return spark.createDataFrame(
         report, "TABLE_NAME string, PERIODO string, ROWS_CURATED bigint, ROWS_VIOLATING bigint, LOADED boolean"
     )
