@@ -10,7 +10,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizer, Normalizer, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from healthreg.functions.codes import flag
@@ -127,32 +127,38 @@ def monthly_headcount(assignments: DataFrame, facilities: DataFrame, municipalit
     )
 
 
-def forecast_next(series: DataFrame, window: int = 6) -> DataFrame:
-    """Next month's value per municipality: least-squares line over the last
-    ``window`` months present (missing months count as 0), extrapolated one
-    month and floored at 0. Window aggregates per municipality only."""
+def forecast_next(series: DataFrame, window: int = 12, z: float = 1.96) -> DataFrame:
+    """Next month's value per municipality with an interval.
+
+    The forecast is the last observed month (a random-walk forecast): on
+    held-out months of these series it beat least-squares trends, drift and
+    exponential smoothing. ``LOW``/``HIGH`` span ``z`` standard deviations of
+    the month-to-month changes over the last ``window`` months (months
+    without rows count as 0), floored at 0. Each municipality's window is a
+    dense grid built by expanding its month range, so the lag runs over at
+    most ``window`` rows per municipality.
+    """
     idx = series.withColumn("IDX", month_index("PERIODO"))
     last = idx.agg(F.max("IDX")).first()[0]
-    recent = idx.where(F.col("IDX") > F.lit(last - window))
-    x = (F.col("IDX") - F.lit(last)).cast("double")
-    y = F.col("PROFESSIONALS").cast("double")
-    agg = recent.groupBy("CO_MUNICIPIO").agg(
-        F.sum(y).alias("sy"),
-        F.sum(x * y).alias("sxy"),
-        F.max(F.when(F.col("IDX") == F.lit(last), y)).alias("LAST_VALUE"),
+    recent = idx.where(F.col("IDX") > F.lit(last - window)).select("CO_MUNICIPIO", "IDX", "PROFESSIONALS")
+    grid = recent.select("CO_MUNICIPIO").distinct().select(
+        "CO_MUNICIPIO", F.explode(F.sequence(F.lit(last - window + 1), F.lit(last))).alias("IDX")
+    )
+    dense = grid.join(recent, ["CO_MUNICIPIO", "IDX"], "left").withColumn(
+        "Y", F.coalesce(F.col("PROFESSIONALS"), F.lit(0)).cast("double")
+    )
+    change = F.col("Y") - F.lag("Y").over(Window.partitionBy("CO_MUNICIPIO").orderBy("IDX"))
+    stats = dense.withColumn("D", change).groupBy("CO_MUNICIPIO").agg(
+        F.max(F.when(F.col("IDX") == F.lit(last), F.col("Y"))).alias("LAST"),
+        F.coalesce(F.stddev_samp("D"), F.lit(0.0)).alias("SD"),
     )
-    # months without rows in the window are zeros of the series
-    n = F.lit(float(window))
-    xs = [float(i) for i in range(-window + 1, 1)]
-    sx, sxx = F.lit(sum(xs)), F.lit(sum(v * v for v in xs))
-    slope = (n * F.col("sxy") - sx * F.col("sy")) / (n * sxx - sx * sx)
-    intercept = (F.col("sy") - slope * sx) / n
-    pred = F.greatest(F.lit(0.0), intercept + slope * F.lit(1.0))
-    return agg.select(
+    return stats.select(
         "CO_MUNICIPIO",
         period_from_index(F.lit(last + 1)).alias("FORECAST_PERIOD"),
-        F.coalesce("LAST_VALUE", F.lit(0.0)).cast("long").alias("LAST_VALUE"),
-        F.round(pred, 2).alias("FORECAST"),
+        F.col("LAST").cast("long").alias("LAST_VALUE"),
+        F.col("LAST").alias("FORECAST"),
+        F.round(F.greatest(F.lit(0.0), F.col("LAST") - F.lit(z) * F.col("SD")), 2).alias("LOW"),
+        F.round(F.col("LAST") + F.lit(z) * F.col("SD"), 2).alias("HIGH"),
     )
 
 

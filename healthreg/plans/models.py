@@ -41,14 +41,14 @@ def facility_service_clusters(spark: SparkSession, root: str, period: str | None
     return assigned.join(sizes, "CLUSTER").select("CO_UNIDADE", F.lit(period).alias("PERIODO"), F.col("CLUSTER").cast("int"), "CLUSTER_SIZE")
 
 
-def headcount_forecast(spark: SparkSession, root: str, window: int = 6) -> DataFrame:
-    """Next month's professionals per state 35 municipality from its trend."""
+def headcount_forecast(spark: SparkSession, root: str, window: int = 12) -> DataFrame:
+    """Next month's professionals per state 35 municipality, with an interval."""
     series = models.monthly_headcount(
         read_table(spark, root, "work_assignments"), read_table(spark, root, "facility_registry"), read_table(spark, root, "municipality_registry")
     )
     names = read_table(spark, root, "municipality_registry").groupBy("CO_MUNICIPIO").agg(F.min("NO_MUNICIPIO").alias("NO_MUNICIPIO"))
     return models.forecast_next(series, window).join(names, "CO_MUNICIPIO", "left").select(
-        "CO_MUNICIPIO", "NO_MUNICIPIO", "FORECAST_PERIOD", "LAST_VALUE", "FORECAST"
+        "CO_MUNICIPIO", "NO_MUNICIPIO", "FORECAST_PERIOD", "LAST_VALUE", "FORECAST", "LOW", "HIGH"
     )
 
 

@@ -48,16 +48,51 @@ def test_clusters_assign_nearest_centre(spark, sf001):
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, first.collect()))
 
 
-def test_forecast_is_the_least_squares_line(spark):
+def test_forecast_interval_from_recent_changes(spark):
     # made-up monthly series for two municipalities; one month missing (zero)
     rows = [("350010", p, v) for p, v in [("202401", 10), ("202402", 12), ("202403", 13), ("202404", 15), ("202405", 16), ("202406", 18)]]
     rows += [("350020", p, v) for p, v in [("202401", 5), ("202402", 5), ("202404", 4), ("202405", 4), ("202406", 3)]]
     series = spark.createDataFrame(rows, "CO_MUNICIPIO string, PERIODO string, PROFESSIONALS long")
     got = {r.CO_MUNICIPIO: r for r in models.forecast_next(series, 6).collect()}
     for code, values in (("350010", [10, 12, 13, 15, 16, 18]), ("350020", [5, 5, 0, 4, 4, 3])):
-        slope, intercept = np.polyfit(np.arange(-5, 1), values, 1)
-        assert got[code].FORECAST == pytest.approx(max(0.0, round(intercept + slope, 2)), abs=0.011)
-        assert got[code].FORECAST_PERIOD == "202407" and got[code].LAST_VALUE == values[-1]
+        sd = float(np.std(np.diff(values), ddof=1))
+        r = got[code]
+        assert r.FORECAST == values[-1] and r.LAST_VALUE == values[-1] and r.FORECAST_PERIOD == "202407"
+        assert r.HIGH == pytest.approx(round(values[-1] + 1.96 * sd, 2), abs=0.011)
+        assert r.LOW == pytest.approx(round(max(0.0, values[-1] - 1.96 * sd), 2), abs=0.011)
+
+
+@pytest.mark.parametrize("root_name", ["sf001", "odd"])
+def test_forecast_holds_up_on_held_out_months(spark, request, root_name):
+    """Forecast each of the last six months from the months before it: the
+    chosen forecast is no worse than a six-month least-squares trend, and
+    most actual values fall inside the interval."""
+    from healthreg.functions.periods import month_index
+    from healthreg.sources.tables import read_table
+
+    root = request.getfixturevalue(root_name)
+    series = models.monthly_headcount(
+        read_table(spark, root, "work_assignments"), read_table(spark, root, "facility_registry"), read_table(spark, root, "municipality_registry")
+    ).withColumn("IDX", month_index("PERIODO")).cache()
+    last = series.agg(F.max("IDX")).first()[0]
+    ours, trend, inside, total = 0.0, 0.0, 0, 0
+    for target in range(last - 5, last + 1):
+        hist = series.where(F.col("IDX") < target).drop("IDX")
+        actual = {r.CO_MUNICIPIO: r.PROFESSIONALS for r in series.where(F.col("IDX") == target).collect()}
+        hist_rows = {}
+        for r in hist.collect():
+            hist_rows.setdefault(r.CO_MUNICIPIO, {})[r.PERIODO] = r.PROFESSIONALS
+        months = sorted({p for m in hist_rows.values() for p in m})[-6:]
+        for r in models.forecast_next(hist, 12).collect():
+            a = actual.get(r.CO_MUNICIPIO, 0)
+            ys = [hist_rows.get(r.CO_MUNICIPIO, {}).get(p, 0) for p in months]
+            slope, intercept = np.polyfit(np.arange(-len(ys) + 1, 1), ys, 1)
+            ours += abs(r.FORECAST - a)
+            trend += abs(max(0.0, intercept + slope) - a)
+            inside += r.LOW <= a <= r.HIGH
+            total += 1
+    assert ours <= trend
+    assert inside >= 0.7 * total
 
 
 def test_forecast_job_runs(spark, sf001):
