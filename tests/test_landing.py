@@ -238,3 +238,19 @@ def test_commit_member_is_idempotent(scratch):
     zm.commit_member(tmp, "m.csv", "202401", dest, True)
     zm.commit_member(tmp, "m.csv", "202401", dest, True)  # a retried task
     assert open(os.path.join(dest, "202401", "m.csv")).read() == "a;b\n"
+
+
+def test_month_with_missing_required_column_is_not_curated(spark, scratch):
+    t = dt.datetime(2024, 5, 1)
+    members = month_members("202403")
+    # made-up municipality member without its name column
+    members["tbMunicipio202403.csv"] = "CO_MUNICIPIO;CO_SIGLA_ESTADO\r\n350010;SP\r\n".encode("iso-8859-1")
+    listing = spark.createDataFrame([("file:/l/b/registry_snapshot_202403.zip", t, 1, bytearray(make_zip(members)))], LISTING)
+    root = os.path.join(scratch, "tables")
+    listing.write.parquet(os.path.join(root, "snapshot_archives.parquet"))
+    spark.createDataFrame([], arch.MANIFEST_SCHEMA).write.parquet(os.path.join(root, "extraction_manifest.parquet"))
+    out = os.path.join(scratch, "o")
+    with pytest.raises(ValueError, match="NO_MUNICIPIO"):
+        landing.monthly_refresh(spark, root, period="202403", as_of="2024-06-30", out=out, services_table="svc_miss", workforce_table="wf_miss")
+    assert not os.path.exists(os.path.join(out, "curated"))
+    assert not spark.catalog.tableExists("svc_miss")
