@@ -40,6 +40,8 @@ def month_members(period: str, facility_rows: str = "") -> dict[str, bytes]:
 
 @pytest.fixture()
 def listing(spark):
+    # made-up landing folder: a sound archive, an incomplete one, one with an
+    # unsafe member name, one cut off half way, and two files that are not archives
     t = dt.datetime(2024, 5, 1)
     good = month_members("202403")
     incomplete = dict(list(month_members("202402").items())[:3])

@@ -30,6 +30,7 @@ def test_postcode_quarantine_matches_sql(spark, request, root_name, scratch):
 
 
 def test_postcode_rules(spark):
+    # made-up postcodes covering each rule
     rows = [("202401", "F", v) for v in ["01310-100", " 01310100 ", "00000000", "00000-000", None, "  ", "1310100", "０1310100"]]
     df = spark.createDataFrame(rows, "PERIODO string, CO_UNIDADE string, CO_CEP string")
     got = [(r.CO_CEP, r.CEP_NORMALIZADO, r.REASON) for r in quality.postcode_quarantine(df).collect()]
