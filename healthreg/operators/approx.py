@@ -28,6 +28,25 @@ def distinct_professionals(assignments: DataFrame) -> DataFrame:
     )
 
 
+# HLL sketch size: 2^14 registers, relative standard error about 0.8%.
+SKETCH_LG_K = 14
+
+
+def professional_sketches(assignments: DataFrame) -> DataFrame:
+    """One mergeable HyperLogLog sketch of professional codes per state and
+    month. Sketches of different months can be unioned later (for example
+    distinct professionals over a year) without touching the rows again."""
+    rows = assignments.where(F.col("CO_UNIDADE").isNotNull() & F.col("CO_PROFISSIONAL_SUS").isNotNull())
+    return rows.groupBy(state_prefix("CO_UNIDADE").alias("STATE"), "PERIODO").agg(
+        F.hll_sketch_agg("CO_PROFISSIONAL_SUS", SKETCH_LG_K).alias("SKETCH")
+    )
+
+
+def sketch_estimates(sketches: DataFrame) -> DataFrame:
+    """Distinct-count estimates from stored sketches."""
+    return sketches.select("STATE", "PERIODO", F.hll_sketch_estimate("SKETCH").cast("long").alias("PROFESSIONALS_EST"))
+
+
 def hours_quantiles(assignments: DataFrame) -> DataFrame:
     """Approximate median and 90th percentile of weekly hours per assignment,
     per occupation, with the exact row count."""

@@ -61,3 +61,19 @@ def test_stratified_sample_is_reproducible_and_within_bounds(spark, sf001):
     assert full.count() == a.count()
     other = approx.stratified_assignment_sample(spark, sf001, seed=7)
     assert other.exceptAll(a).count() > 0
+
+
+def test_sketches_are_reused_and_mergeable(spark, sf001, scratch):
+    from healthreg.operators import approx as ops
+    from tests.oracle import sql_rows
+
+    first = {(r.STATE, r.PERIODO): r.PROFESSIONALS_EST for r in approx.approx_distinct_professionals(spark, sf001, out=scratch).collect()}
+    again = {(r.STATE, r.PERIODO): r.PROFESSIONALS_EST for r in approx.approx_distinct_professionals(spark, sf001, out=scratch).collect()}
+    assert first == again
+    # sketches of all months union into a history-wide estimate per state
+    sketches = spark.read.parquet(scratch + "/sketches")
+    merged = sketches.groupBy("STATE").agg(F.hll_sketch_estimate(F.hll_union_agg("SKETCH")).alias("EST"))
+    exact = dict(sql_rows(sf001, "SELECT substr(CO_UNIDADE, 1, 2), count(DISTINCT CO_PROFISSIONAL_SUS) FROM work_assignments "
+                                 "WHERE CO_UNIDADE IS NOT NULL AND CO_PROFISSIONAL_SUS IS NOT NULL GROUP BY 1"))
+    assert all(abs(r.EST - exact[r.STATE]) <= 0.05 * exact[r.STATE] for r in merged.collect())
+    assert ops.SKETCH_LG_K >= 12
