@@ -18,7 +18,6 @@ from healthreg.functions.names import name_key
 from healthreg.functions.periods import month_index, period_from_index
 from healthreg.operators import curate
 from healthreg.operators.graph import components
-from healthreg.sinks.tables import stage
 
 # Families of columns whose observed flag rates feed the imputation model.
 ENCODED = ("CO_PROFISSIONAL_SUS", "CO_CBO", "CO_UNIDADE", "IND_VINCULO", "TP_UNIDADE")
@@ -40,9 +39,10 @@ def flag_rows(assignments: DataFrame, facilities: DataFrame) -> DataFrame:
 
 def flag_counts(train: DataFrame) -> dict[str, DataFrame]:
     """Per encoded family: 'S' count and row count of each value, from the
-    training rows; written once and shared by training and scoring."""
+    training rows. They are one row per value, so they are cached (and
+    recomputed if an executor is lost) and shared by training and scoring."""
     return {
-        c: stage(train.where(F.col(c).isNotNull()).groupBy(c).agg(F.sum("Y").alias("s_" + c), F.count(F.lit(1)).alias("n_" + c)), "flag-" + c.lower())
+        c: train.where(F.col(c).isNotNull()).groupBy(c).agg(F.sum("Y").alias("s_" + c), F.count(F.lit(1)).alias("n_" + c)).cache()
         for c in ENCODED
     }
 
@@ -73,7 +73,7 @@ def train_flag_model(rows: DataFrame) -> tuple[PipelineModel, dict[str, DataFram
     features = _encode(train, counts, prior, leave_one_out=True)
     pipe = Pipeline(stages=[
         VectorAssembler(inputCols=["e_" + c for c in ENCODED], outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="Y", maxIter=20, regParam=1e-4),
+        LogisticRegression(featuresCol="features", labelCol="Y", maxIter=10, regParam=1e-4),
     ])
     return pipe.fit(features), counts, prior
 
