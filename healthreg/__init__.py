@@ -11,4 +11,6 @@ Layout:
 * ``streaming``  -- Structured Streaming versions of the arrival-driven jobs.
 """
 
+__version__ = "0.1.0"
+
 __all__ = ["functions", "operators", "sources", "sinks", "plans", "streaming"]
