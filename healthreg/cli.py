@@ -24,6 +24,7 @@ MODULES = (curation, serving, landing, reports, analytics, history, backfill, ap
 
 
 def find_job(name: str):
+    """The job function called ``name`` (any ``job(spark, root, ...)`` of the package)."""
     if name == "monthly_refresh":
         return landing.run_monthly_refresh
     for module in MODULES:
@@ -36,6 +37,7 @@ def find_job(name: str):
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, run the job and write or show its result."""
     parser = argparse.ArgumentParser(prog="healthreg", description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter)
     parser.add_argument("job")
     parser.add_argument("--root", required=True, help="folder holding the registry tables")

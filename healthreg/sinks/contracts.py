@@ -21,6 +21,8 @@ from healthreg.functions.codes import is_int_text
 
 @dataclass(frozen=True)
 class Field:
+    """One column of a serving table: name, kind and, for text, its length limit."""
+
     name: str
     kind: str  # "varchar", "char", "integer" or "date"
     length: int | None = None
@@ -42,6 +44,8 @@ class Field:
 
 @dataclass(frozen=True)
 class TableContract:
+    """A serving table's typed columns, in the order they are bound."""
+
     name: str
     fields: tuple[Field, ...]
 

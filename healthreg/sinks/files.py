@@ -43,6 +43,7 @@ def write_curated(df: DataFrame, root: str, name: str, period: str, single_file:
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its (Hadoop) file system."""
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))
 

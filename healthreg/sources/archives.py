@@ -29,6 +29,7 @@ SHAPE_SCHEMA = (
 
 
 def file_name_col(path: str = "path"):
+    """The last segment of a path column."""
     return F.regexp_extract(F.col(path), r"([^/]*)$", 1)
 
 
@@ -211,6 +212,7 @@ def land_by_member(todo: DataFrame, dest: str) -> DataFrame:
 
 
 def member_path(dest: str, archive_path: str, period: str, member: str) -> str:
+    """Where a landed member lives: ``dest/<batch folder>/<period>/<member>``."""
     batch = archive_path.rstrip("/").rsplit("/", 2)[-2] if archive_path.count("/") >= 2 else ""
     base = f"{dest.rstrip('/')}/{batch}" if batch else dest.rstrip("/")
     return f"{base}/{period}/{member}"

@@ -35,10 +35,12 @@ CHUNK = 1 << 20
 
 
 def expected_members(period: str | None) -> list[str]:
+    """The seven member names a month's archive must hold."""
     return [f"{t}{period}.csv" for t in RAW_TABLES] if period else []
 
 
 def file_name(path: str) -> str:
+    """The last segment of a path."""
     return path.rstrip("/").rsplit("/", 1)[-1]
 
 

@@ -26,6 +26,7 @@ def table_stream(spark: SparkSession, root: str, name: str, max_files: int | Non
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder on its (Hadoop) file system."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
