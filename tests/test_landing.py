@@ -256,3 +256,12 @@ def test_month_with_missing_required_column_is_not_curated(spark, scratch):
         landing.monthly_refresh(spark, root, period="202403", as_of="2024-06-30", out=out, services_table="svc_miss", workforce_table="wf_miss")
     assert not os.path.exists(os.path.join(out, "curated"))
     assert not spark.catalog.tableExists("svc_miss")
+
+
+def test_integrity_check_writes_quarantine_table(spark, listing, scratch):
+    root = os.path.join(scratch, "tables")
+    listing.write.parquet(os.path.join(root, "snapshot_archives.parquet"))
+    result = {r.path: r.STATUS for r in landing.archive_integrity_check(spark, root, out=scratch + "/o").collect()}
+    quarantined = {r.path: r.STATUS for r in spark.read.parquet(scratch + "/o/quarantine").collect()}
+    assert quarantined == {p: s for p, s in result.items() if s != "ok"}
+    assert len(quarantined) == 5
