@@ -40,11 +40,11 @@ def components(edges: DataFrame, node: str = "CO_UNIDADE", via: str = "CO_PROFIS
     of any other bipartite edge list (nodes linked through shared values).
     """
     checkpoint_root(edges.sparkSession)
-    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     # Edges partitioned by the linking side: its groups are small, so tasks
-    # stay even however many links one node has.
+    # stay even however many links one node has. No partition count is
+    # fixed, so AQE sizes the partitions from the data.
     e = edges.select(F.col(node).alias("CO_UNIDADE"), F.col(via).alias("CO_PROFISSIONAL_SUS")).repartition(
-        parts, "CO_PROFISSIONAL_SUS"
+        "CO_PROFISSIONAL_SUS"
     ).checkpoint()
     labels = e.select("CO_UNIDADE").distinct().withColumn("L", F.col("CO_UNIDADE")).checkpoint()
     small = labels.count() <= MAX_BROADCAST_NODES
@@ -89,11 +89,10 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-7, check_e
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     deg = edges.groupBy("CO_PROFISSIONAL_SUS").agg(F.count(F.lit(1)).alias("DEG")).where(F.col("DEG") >= 2)
     # Edges live partitioned by professional: a professional's facilities are
     # few, so partitions stay even however large one facility is.
-    e = edges.join(deg, "CO_PROFISSIONAL_SUS").select("CO_UNIDADE", "CO_PROFISSIONAL_SUS").repartition(parts, "CO_PROFISSIONAL_SUS").checkpoint()
+    e = edges.join(deg, "CO_PROFISSIONAL_SUS").select("CO_UNIDADE", "CO_PROFISSIONAL_SUS").repartition("CO_PROFISSIONAL_SUS").checkpoint()
     nodes = e.groupBy("CO_UNIDADE").agg(F.count(F.lit(1)).alias("K"))
     w = e.join(deg, "CO_PROFISSIONAL_SUS").groupBy("CO_UNIDADE").agg(F.sum(F.col("DEG") - 1).alias("W"))
     nodes = nodes.join(w, "CO_UNIDADE").checkpoint()
