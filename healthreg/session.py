@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 import hashlib
+import io
+import os
+import zipfile
 
+from pyarrow import fs as pafs
 from pyspark.sql import SparkSession
 
 # Settings the jobs are designed around. AQE re-plans joins from measured sizes
@@ -59,3 +63,38 @@ def state_dir(spark: SparkSession, job: str, root: str) -> str:
     """
     digest = hashlib.sha1(root.rstrip("/").encode("utf-8")).hexdigest()[:12]
     return f"{checkpoint_root(spark)}/healthreg/{job}/{digest}"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python tasks on executors.
+
+    Jobs that run Python inside tasks (opening ZIP archives) call this. It
+    zips the package once per session into the shared checkpoint folder
+    (named by a digest of its contents, so changed code ships as a new file)
+    and registers it with ``addPyFile``. With the package already installed
+    on the cluster or passed with ``--py-files`` this is harmless.
+    """
+    from healthreg.sources.zipmembers import open_destination
+
+    sc = spark.sparkContext
+    if getattr(sc, "_healthreg_shipped", False):
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    parent = os.path.dirname(package_dir)
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
+        for folder, _, names in sorted(os.walk(package_dir)):
+            for name in sorted(names):
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    z.write(full, os.path.relpath(full, parent))
+    data = buf.getvalue()
+    digest = hashlib.sha1(data).hexdigest()[:16]
+    target = f"{checkpoint_root(spark)}/healthreg/pyfiles/healthreg-{digest}.zip"
+    filesystem, path = open_destination(target)
+    if filesystem.get_file_info(path).type == pafs.FileType.NotFound:
+        filesystem.create_dir(path.rsplit("/", 1)[0], recursive=True)
+        with filesystem.open_output_stream(path) as out:
+            out.write(data)
+    sc.addPyFile(target)
+    sc._healthreg_shipped = True

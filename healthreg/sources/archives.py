@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from healthreg.session import ship_package
 from healthreg.sinks.tables import stage
 from healthreg.sources import zipmembers as zm
 
@@ -57,6 +58,7 @@ def with_content(archives: DataFrame) -> DataFrame:
 
 
 def _by_archive(archives: DataFrame) -> DataFrame:
+    ship_package(archives.sparkSession)
     n = int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     return archives.repartition(n, "path")
 
@@ -166,6 +168,7 @@ def land_by_member(todo: DataFrame, dest: str) -> DataFrame:
        a manifest row, so an archive lands whole or not at all.
     """
     spark = todo.sparkSession
+    ship_package(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
     def members(batches):
@@ -260,6 +263,7 @@ def member_shapes(archives: DataFrame, required: dict[str, tuple[str, ...]]) ->
 
 
 def _member_shapes_in_place(listing: DataFrame, required: dict[str, tuple[str, ...]]) -> DataFrame:
+    ship_package(listing.sparkSession)
     parts = int(listing.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
     def members(batches):
