@@ -15,6 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from healthreg.llm.skew import aggregate_for_join
 from healthreg.sources.tables import read_table
 
 WINDOW = 3
@@ -82,7 +83,7 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     counts the removed windows.
     """
     windows = _windows(docs)
-    repeated = windows.groupBy("key").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    repeated = aggregate_for_join(windows, "key", F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     found = windows.join(repeated.select("key", "first"), "key").select(
         F.col("doc_id").alias("_doc"),
         F.col("version").alias("_version"),
