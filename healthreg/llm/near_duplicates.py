@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from healthreg.llm.batches import map_slices
+from healthreg.llm.skew import aggregate_for_join
 from healthreg.session import checkpoint_root
 from healthreg.sources.tables import read_table
 
@@ -131,9 +132,9 @@ def components(links: DataFrame) -> DataFrame:
     links = links.distinct().checkpoint()
     while True:
         both = links.union(links.select("b", "a"))
-        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+        least = aggregate_for_join(both, "a", F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
         larger = both.where("b > a").join(least, "a").select(F.col("m").alias("a"), "b").distinct()
-        lowest = larger.groupBy("b").agg(F.min("a").alias("m"))
+        lowest = aggregate_for_join(larger, "b", F.min("a").alias("m"))
         smaller = larger.join(lowest, "b").select(F.explode(F.array(F.struct("m", F.col("a").alias("b")), F.struct("m", "b"))).alias("l"))
         after = smaller.select(F.col("l.m").alias("a"), F.col("l.b").alias("b")).where("a < b").distinct().checkpoint()
         same = F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))
@@ -150,10 +151,10 @@ def _hidden_pairs(buckets: DataFrame, sets: DataFrame, groups: DataFrame) -> Dat
     all, pair nothing but take up places.
     """
     grouped = buckets.join(groups, "node", "left").withColumn("least", F.coalesce("least", "node"))
-    mixed = grouped.groupBy("key").agg(F.min("least").alias("x"), F.max("least").alias("y")).where("x < y").select("key")
+    mixed = aggregate_for_join(grouped, "key", F.min("least").alias("x"), F.max("least").alias("y")).where("x < y").select("key")
     nodes = grouped.join(mixed, "key", "left_semi").select("node", "least").distinct()
     tokens = sets.join(nodes, "node").select("node", "least", F.size("shingles").alias("n"), F.explode("shingles").alias("token")).checkpoint()
-    common = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("f")).where("f > 1")
+    common = aggregate_for_join(tokens, "token", F.count(F.lit(1)).alias("f")).where("f > 1")
     ordered = tokens.join(common, "token").groupBy("node", "least", "n").agg(F.sort_array(F.collect_list(F.struct("f", "token"))).alias("t"))
     places = F.col("n") - F.ceil(F.col("n") * SIMILAR / 100) + 1 - (F.col("n") - F.size("t"))
     rare = ordered.where(places > 0).select("node", "least", "n", F.explode(F.slice("t", F.lit(1), places.cast("int"))).alias("t"))
@@ -174,9 +175,9 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     checkpoint_root(docs.sparkSession)
     rows = _sketches(docs).checkpoint()
     named = rows.where("doc_id is not null and n > 0")
-    equal = named.groupBy("print").agg(F.min("doc_id").alias("node"))
+    equal = aggregate_for_join(named, "print", F.min("doc_id").alias("node"))
     single = named.join(equal, "print").where("doc_id = node").select("node", F.explode("keys").alias("key")).distinct()
-    first = single.groupBy("key").agg(F.min("node").alias("a"), F.count(F.lit(1)).alias("size")).where("size > 1")
+    first = aggregate_for_join(single, "key", F.min("node").alias("a"), F.count(F.lit(1)).alias("size")).where("size > 1")
     buckets = single.join(first.select("key", "a"), "key").checkpoint()
     sets = _sets(docs, buckets.select("node").distinct()).checkpoint()
     # the first set of the most buckets is the likeliest to be similar
