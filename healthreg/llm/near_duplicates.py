@@ -153,7 +153,7 @@ def _hidden_pairs(buckets: DataFrame, sets: DataFrame, groups: DataFrame) -> Dat
     grouped = buckets.join(groups, "node", "left").withColumn("least", F.coalesce("least", "node"))
     mixed = aggregate_for_join(grouped, "key", F.min("least").alias("x"), F.max("least").alias("y")).where("x < y").select("key")
     nodes = grouped.join(mixed, "key", "left_semi").select("node", "least").distinct()
-    tokens = sets.join(nodes, "node").select("node", "least", F.size("shingles").alias("n"), F.explode("shingles").alias("token")).checkpoint()
+    tokens = sets.join(nodes, "node").select("node", "least", F.size("shingles").alias("n"), F.explode("shingles").alias("token"))
     common = aggregate_for_join(tokens, "token", F.count(F.lit(1)).alias("f")).where("f > 1")
     ordered = tokens.join(common, "token").groupBy("node", "least", "n").agg(F.sort_array(F.collect_list(F.struct("f", "token"))).alias("t"))
     places = F.col("n") - F.ceil(F.col("n") * SIMILAR / 100) + 1 - (F.col("n") - F.size("t"))
@@ -176,15 +176,20 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     rows = _sketches(docs).checkpoint()
     named = rows.where("doc_id is not null and n > 0")
     equal = aggregate_for_join(named, "print", F.min("doc_id").alias("node"))
-    single = named.join(equal, "print").where("doc_id = node").select("node", F.explode("keys").alias("key")).distinct()
-    first = aggregate_for_join(single, "key", F.min("node").alias("a"), F.count(F.lit(1)).alias("size")).where("size > 1")
-    buckets = single.join(first.select("key", "a"), "key").checkpoint()
-    sets = _sets(docs, buckets.select("node").distinct()).checkpoint()
-    # the first set of the most buckets is the likeliest to be similar
-    met = buckets.where("node != a").groupBy("a", "node").count()
-    stars = met.groupBy("node").agg(F.max_by("a", "count").alias("a")).select("a", F.col("node").alias("b"))
-    links = _links(stars, sets).checkpoint()
-    hidden = _links(_hidden_pairs(buckets.select("key", "node"), sets, components(links)), sets)
+    single = named.join(equal, "print").where("doc_id = node").select("node", "n", F.explode("keys").alias("key"))
+    first = aggregate_for_join(
+        single, "key", F.min("node").alias("a"), F.min_by("n", "node").alias("m"), F.count(F.lit(1)).alias("size")
+    ).where("size > 1")
+    buckets = single.join(first, "key").checkpoint()
+    # sets of too different sizes cannot be similar
+    fitting = _similar(F.least("n", "m"), F.col("n"), F.col("m"))
+    pairs = buckets.where((F.col("a") != F.col("node")) & fitting).select("a", F.col("node").alias("b")).distinct().checkpoint()
+    # a bucket of two is settled by its pair
+    larger = buckets.where("size > 2").select("key", "node")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).union(larger.select("node")).distinct()
+    sets = _sets(docs, wanted).checkpoint()
+    links = _links(pairs, sets).checkpoint()
+    hidden = _links(_hidden_pairs(larger, sets, components(links)), sets)
     groups = equal.join(components(links.union(hidden)), "node", "left").select("print", F.coalesce("least", "node").alias("group"))
     component = F.coalesce(F.when(F.col("doc_id").isNotNull(), F.col("group")), F.col("doc_id"))
     return rows.join(groups, "print", "left").select(
