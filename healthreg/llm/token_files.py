@@ -42,7 +42,7 @@ END_ID = 2
 # Texts turned into ids, and documents read back, at once.
 SLICE_ROWS = 256
 # Words whose ids a task remembers; it starts anew when they are reached.
-CACHED_WORDS = 500_000
+CACHED_WORDS = 300_000
 
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
@@ -192,6 +192,7 @@ def write_token_files(docs: DataFrame, out: str, tokenizer: str | None = None, e
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id", "text").sortWithinPartitions("doc_id", "text")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks use the cores already
         encoder, writer = TextEncoder(Tokenizer.from_str(definition)), Writer(bits)
         end = np.array([end_id], np.uint32)
         for batch in batches:
