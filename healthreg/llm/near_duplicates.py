@@ -8,11 +8,11 @@ similarity of at least 0.75; linked documents form a group.
    the 64-bit numbers: the first scatters the shingles, the second is applied
    again and again to the scattered numbers, shifted further round each time.
    Sets that agree in a band of four coordinates share a bucket.
-3. Every set is compared exactly with the first set of a bucket, which unites
-   groups of copies without pairing their members.
-4. Only buckets that still hold several groups can hide more links. There a
-   prefix filter finds all remaining pairs: similar sets share one of their
-   rarest shingles. These pairs are compared exactly, too.
+3. Every set is compared exactly with the first set of its buckets, which
+   unites groups of copies without pairing their members.
+4. Only buckets that still hold several groups can hide more links. Buckets of
+   a few sets are compared pair by pair; in larger ones a prefix filter finds
+   the pairs: similar sets share one of their rarest shingles.
 """
 
 from __future__ import annotations
@@ -34,6 +34,9 @@ SIMILAR = 75
 # At similarity 0.75, a pair shares none of the bands once in 200,000 cases.
 BANDS, ROWS = 32, 4
 
+# In a bucket of up to so many sets all pairs of different groups are compared.
+PAIRED_SETS = 8
+
 # Odd 64-bit multipliers and the shift between two coordinates.
 SCATTER, PERMUTE, CHAIN = (np.uint64(m) for m in (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93, 0xC2B2AE3D27D4EB4F))
 SHIFT = np.uint64(0xA0761D6478BD642F)
@@ -144,24 +147,35 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def _hidden_pairs(buckets: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs of different groups in one bucket that may be similar.
+    """Pairs of different groups in one bucket that may be similar."""
+    grouped = buckets.join(groups, "node", "left").withColumn("least", F.coalesce("least", "node"))
+    mixed = aggregate_for_join(grouped, "key", F.min("least").alias("x"), F.max("least").alias("y")).where("x < y").select("key")
+    open_ = grouped.join(mixed, "key", "left_semi").select("key", "node", "least", "n", "size").checkpoint()
+    small = open_.where(F.col("size") <= PAIRED_SETS).select("key", "node", "least", "n")
+    rare = _rare_shingles(open_.where(F.col("size") > PAIRED_SETS).select("node", "least", "n").distinct(), sets)
+    return _across_groups(small, "key").union(_across_groups(rare, "token")).distinct()
+
+
+def _across_groups(rows: DataFrame, key: str) -> DataFrame:
+    left = rows.select(key, F.col("node").alias("a"), F.col("least").alias("x"), F.col("n").alias("p"))
+    right = rows.select(key, F.col("node").alias("b"), F.col("least").alias("y"), F.col("n").alias("q"))
+    fitting = (F.col("a") < F.col("b")) & (F.col("x") != F.col("y")) & _similar(F.least("p", "q"), F.col("p"), F.col("q"))
+    return left.join(right, key).where(fitting).select("a", "b")
+
+
+def _rare_shingles(nodes: DataFrame, sets: DataFrame) -> DataFrame:
+    """The shingles by which similar sets among ``nodes`` find each other.
 
     A set that is similar to another shares a shingle with it among its
     ``n - ceil(0.75 n) + 1`` rarest ones. Shingles of a single set, the rarest of
     all, pair nothing but take up places.
     """
-    grouped = buckets.join(groups, "node", "left").withColumn("least", F.coalesce("least", "node"))
-    mixed = aggregate_for_join(grouped, "key", F.min("least").alias("x"), F.max("least").alias("y")).where("x < y").select("key")
-    nodes = grouped.join(mixed, "key", "left_semi").select("node", "least").distinct()
-    tokens = sets.join(nodes, "node").select("node", "least", F.size("shingles").alias("n"), F.explode("shingles").alias("token"))
+    tokens = nodes.join(sets, "node").select("node", "least", "n", F.explode("shingles").alias("token"))
     common = aggregate_for_join(tokens, "token", F.count(F.lit(1)).alias("f")).where("f > 1")
     ordered = tokens.join(common, "token").groupBy("node", "least", "n").agg(F.sort_array(F.collect_list(F.struct("f", "token"))).alias("t"))
     places = F.col("n") - F.ceil(F.col("n") * SIMILAR / 100) + 1 - (F.col("n") - F.size("t"))
     rare = ordered.where(places > 0).select("node", "least", "n", F.explode(F.slice("t", F.lit(1), places.cast("int"))).alias("t"))
-    left = rare.select("t.token", F.col("node").alias("a"), F.col("least").alias("x"), F.col("n").alias("p"))
-    right = rare.select("t.token", F.col("node").alias("b"), F.col("least").alias("y"), F.col("n").alias("q"))
-    fitting = (F.col("a") < F.col("b")) & (F.col("x") != F.col("y")) & _similar(F.least("p", "q"), F.col("p"), F.col("q"))
-    return left.join(right, "token").where(fitting).select("a", "b").distinct()
+    return rare.select("t.token", "node", "least", "n")
 
 
 def group_near_duplicates(docs: DataFrame) -> DataFrame:
@@ -181,15 +195,14 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
         single, "key", F.min("node").alias("a"), F.min_by("n", "node").alias("m"), F.count(F.lit(1)).alias("size")
     ).where("size > 1")
     buckets = single.join(first, "key").checkpoint()
-    # sets of too different sizes cannot be similar
+    sets = _sets(docs, buckets.select("node").distinct()).checkpoint()
+    # the first set of the most buckets is the likeliest to be similar; sets of
+    # too different sizes cannot be
     fitting = _similar(F.least("n", "m"), F.col("n"), F.col("m"))
-    pairs = buckets.where((F.col("a") != F.col("node")) & fitting).select("a", F.col("node").alias("b")).distinct().checkpoint()
-    # a bucket of two is settled by its pair
-    larger = buckets.where("size > 2").select("key", "node")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).union(larger.select("node")).distinct()
-    sets = _sets(docs, wanted).checkpoint()
-    links = _links(pairs, sets).checkpoint()
-    hidden = _links(_hidden_pairs(larger, sets, components(links)), sets)
+    met = buckets.where((F.col("a") != F.col("node")) & fitting).groupBy("a", "node").count()
+    stars = met.groupBy("node").agg(F.max_by("a", "count").alias("a")).select("a", F.col("node").alias("b"))
+    links = _links(stars, sets).checkpoint()
+    hidden = _links(_hidden_pairs(buckets, sets, components(links)), sets)
     groups = equal.join(components(links.union(hidden)), "node", "left").select("print", F.coalesce("least", "node").alias("group"))
     component = F.coalesce(F.when(F.col("doc_id").isNotNull(), F.col("group")), F.col("doc_id"))
     return rows.join(groups, "print", "left").select(
