@@ -95,18 +95,35 @@ def n_best_paths(vocabulary: Vocabulary, word: str, n: int) -> list[tuple[float,
     """The ``n`` best paths of a word as (score, ids), best first."""
     arcs = vocabulary.arcs(word)
     best = forward(arcs)
-    # (negative total, ranks of the arcs taken, position, score so far, ids);
-    # the ranks settle equal totals as the tokenizer does
-    queue = [(-best[-1], (), len(word), 0.0, ())]
+    # Leaving the best path once gives a path for each arc not taken; whatever
+    # loses more than the n - 1 cheapest of these is not searched.
+    losses, end = [], len(word)
+    while end:
+        behind = [best[end] - best[start] - score for start, score, _ in arcs[end]]
+        taken = behind.index(min(behind))
+        losses += behind[:taken] + behind[taken + 1 :]
+        end = arcs[end][taken][0]
+    cheapest = heapq.nsmallest(n - 1, losses)
+    limit = cheapest[-1] if len(cheapest) == n - 1 and cheapest else math.inf
+    # (loss, position, order of arrival, ids from here on as a linked list);
+    # of equal losses the path that has come furthest goes first
+    arrival = count()
+    queue = [(0.0, len(word), next(arrival), None)]
     found = []
     while queue and len(found) < n:
-        total, ranks, end, done, ids = heapq.heappop(queue)
+        loss, end, _, link = heapq.heappop(queue)
         if not end:
-            found.append((-total, ids))
+            ids: list[int] = []
+            while link:
+                ids.extend(link[0])
+                link = link[1]
+            found.append((best[-1] - loss, tuple(ids)))
             continue
-        for rank, (start, score, piece) in enumerate(arcs[end]):
-            pieces = (piece,) if piece >= 0 else vocabulary.unknown_ids(word[start])
-            heapq.heappush(queue, (-(best[start] + score + done), (*ranks, rank), start, done + score, pieces + ids))
+        for start, score, piece in arcs[end]:
+            total = loss + (best[end] - best[start] - score)
+            if total <= limit:
+                pieces = (piece,) if piece >= 0 else vocabulary.unknown_ids(word[start])
+                heapq.heappush(queue, (total, start, next(arrival), (pieces, link)))
     return found
 
 
@@ -149,10 +166,8 @@ class Encoder:
         # each combination: (loss, changes), a change being (segment, its other ids)
         combined = [(0.0, ())]
         for k in near:
-            options = [
-                (paths[k].score - s, ((k, other),) if rank else ())
-                for rank, (s, other) in enumerate(self._n_best(words[k], n))
-            ]
+            options = [(0.0, ())]
+            options += [(paths[k].score - s, ((k, other),)) for s, other in self._n_best(words[k], n) if other != paths[k].ids]
             combined = heapq.nsmallest(n, ((a + b, x + y) for a, x in combined for b, y in options))
         starts, offset, last = {}, 0, 0
         for k in near:

@@ -200,8 +200,9 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Model:
         + F.when(F.col("c") > 0, F.col("c") * F.log(F.col("c") / (n * (1 - share)))).otherwise(0.0)
     )
     stats = stats.checkpoint()
-    # a word without a link to toxicity exceeds this with probability CHANCE_TERMS / words
-    evidence = 2 * math.log(max(1.0, stats.count() / CHANCE_TERMS))
+    # A word without a link to toxicity exceeds this with probability
+    # CHANCE_TERMS / words, or one in a thousand when there are few words.
+    evidence = 2 * math.log(max(1000.0, stats.count() / CHANCE_TERMS))
     terms = (
         stats.where((F.col("t") > n * share) & (ratio >= evidence)).orderBy(ratio.desc(), "word").limit(LEXICON_TERMS).collect()
     )
