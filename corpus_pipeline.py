@@ -32,9 +32,9 @@ def _judged(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], keep: str)
     """The rows for which ``keep`` holds after ``judge`` has added its columns.
     The documents' other columns are renamed meanwhile, so that none is taken
     for one of the judge's."""
-    names = {c: c if c in READ_BY_STAGES else f"document.{c}" for c in docs.columns}
+    names = {c: c if c in READ_BY_STAGES else f"document_column_{i}" for i, c in enumerate(docs.columns)}
     judged = judge(docs.withColumnsRenamed(names)).where(keep)
-    return judged.select(*(F.col(f"`{name}`").alias(c) for c, name in names.items()))
+    return judged.select(*(F.col(name).alias(c) for c, name in names.items()))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

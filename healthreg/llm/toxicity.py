@@ -167,16 +167,17 @@ def _training_set(docs: DataFrame, labels: DataFrame, rows: int) -> DataFrame:
     """(text, toxic) of at most ``rows`` labelled documents, copies left out.
 
     Copies would make every word of a much-copied toxic text look toxic. Two
-    documents that share the smallest hash of their word pairs are taken for
+    documents that share the smallest hash of their five-word runs are taken for
     copies; doing so with two hash functions leaves few of a group.
     """
     chosen = labels.where(F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
     words = F.split(F.lower("text"), r"\s+")
-    pairs = F.transform(F.arrays_zip(words.alias("a"), F.slice(words, 2, 2**31 - 1).alias("b")), lambda p: F.xxhash64(p))
+    shifted = [F.slice(words, F.lit(i + 1), F.size(words)).alias(f"w{i}") for i in range(5)]
+    runs = F.transform(F.arrays_zip(*shifted), lambda run: F.xxhash64(run))
     known = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    known = known.withColumn("first", F.array_min(pairs)).withColumn(
-        "second", F.array_min(F.transform(pairs, lambda h: F.xxhash64(h, F.lit(1))))
+    known = known.withColumn("first", F.array_min(runs)).withColumn(
+        "second", F.array_min(F.transform(runs, lambda h: F.xxhash64(h, F.lit(1))))
     ).checkpoint()
     single = known.groupBy("first").agg(F.min_by(F.struct("doc_id", "second"), "doc_id").alias("d")).select("d.*")
     single = single.groupBy("second").agg(F.min("doc_id").alias("doc_id"))
@@ -190,7 +191,7 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Model:
     counts = {r["toxic"]: r["count"] for r in training.groupBy("toxic").count().collect()}
     toxic, clean = counts.get(1, 0), counts.get(0, 0)
     if not toxic or not clean:
-        return Model({}, (), math.log((toxic + 0.5) / (clean + 0.5)) if counts else -1.0, 0.0)
+        return Model({}, (), -1.0, 0.0)  # nothing to tell them apart: no text is called toxic
     words = training.select("toxic", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM_SQL), 0))).alias("word"))
     stats = words.groupBy("word").agg(F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("c"))
     share = toxic / (toxic + clean)
