@@ -18,10 +18,6 @@ from pyspark.sql import functions as F
 
 from healthreg.session import checkpoint_root
 
-# Largest number of facilities whose scores are broadcast to every task
-# (about 40 bytes each); larger graphs use a shuffled join instead.
-MAX_BROADCAST_NODES = 1_000_000
-
 
 def staff_edges(assignments: DataFrame) -> DataFrame:
     """Distinct (CO_UNIDADE, CO_PROFISSIONAL_SUS) edges, both non-NULL."""
@@ -47,12 +43,10 @@ def components(edges: DataFrame, node: str = "CO_UNIDADE", via: str = "CO_PROFIS
         "CO_PROFISSIONAL_SUS"
     ).checkpoint()
     labels = e.select("CO_UNIDADE").distinct().withColumn("L", F.col("CO_UNIDADE")).checkpoint()
-    small = labels.count() <= MAX_BROADCAST_NODES
     by_via = Window.partitionBy("CO_PROFISSIONAL_SUS")
     while True:
-        lab = F.broadcast(labels) if small else labels
         # smallest label among the nodes sharing each linking value
-        spread = e.join(lab, "CO_UNIDADE").withColumn("PL", F.min("L").over(by_via)).groupBy("CO_UNIDADE").agg(
+        spread = e.join(labels, "CO_UNIDADE").withColumn("PL", F.min("L").over(by_via)).groupBy("CO_UNIDADE").agg(
             F.min("PL").alias("L2")
         )
         step = labels.join(spread, "CO_UNIDADE", "left").select(
@@ -103,14 +97,10 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-7, check_e
     base = (1.0 - damping) / n
     start = F.lit(base) + F.lit(damping) * F.col("W") / F.lit(float(total_w))
     state = nodes.select("CO_UNIDADE", "W", "K", start.alias("PREV"), start.alias("S")).checkpoint()
-    # One value per facility of the month: broadcast it when the count is
-    # within the limit, otherwise fall back to a shuffled join.
-    small = n <= MAX_BROADCAST_NODES
     by_prof = Window.partitionBy("CO_PROFISSIONAL_SUS")
 
     def update(st: DataFrame) -> DataFrame:
         r = st.select("CO_UNIDADE", (F.col("S") / F.col("W")).alias("R"))
-        r = F.broadcast(r) if small else r
         t = e.join(r, "CO_UNIDADE").withColumn("T", F.sum("R").over(by_prof))
         a = t.groupBy("CO_UNIDADE").agg(F.sum("T").alias("A"))
         return st.join(a, "CO_UNIDADE").withColumn(

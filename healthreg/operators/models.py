@@ -73,7 +73,7 @@ def train_flag_model(rows: DataFrame) -> tuple[PipelineModel, dict[str, DataFram
     features = _encode(train, counts, prior, leave_one_out=True)
     pipe = Pipeline(stages=[
         VectorAssembler(inputCols=["e_" + c for c in ENCODED], outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="Y", maxIter=10, regParam=1e-4),
+        LogisticRegression(featuresCol="features", labelCol="Y", maxIter=500, tol=1e-6, regParam=1e-4),
     ])
     return pipe.fit(features), counts, prior
 

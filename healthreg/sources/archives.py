@@ -282,7 +282,7 @@ def _member_shapes_in_place(listing: DataFrame, required: dict[str, tuple[str, .
                 try:
                     with zm.open_archive(path, None) as source, zipfile.ZipFile(source) as z, z.open(name) as raw:
                         rows.append(_shape_row(path, name, raw, required))
-                except (zipfile.BadZipFile, zlib.error, EOFError, OSError):
+                except (zipfile.BadZipFile, zlib.error, EOFError, OSError, RuntimeError):
                     continue  # a member that cannot be read has no shape to report
             yield _shape_frame(rows)
 

@@ -96,7 +96,7 @@ def _inspect_zip(source, period: str | None) -> tuple[str, int | None, list[str]
                 with z.open(info) as member:
                     while member.read(CHUNK):
                         pass
-    except (zipfile.BadZipFile, zlib.error, EOFError, OSError, NotImplementedError, ValueError):
+    except (zipfile.BadZipFile, zlib.error, EOFError, OSError, RuntimeError, ValueError):  # RuntimeError: encrypted
         return "corrupt", None, []
     names = [i.filename for i in infos]
     if any(unsafe_name(n) for n in names):
@@ -201,7 +201,7 @@ def list_members(path: str, period: str | None) -> tuple[str, list[str]]:
         try:
             with zipfile.ZipFile(source) as z:
                 names = [i.filename for i in z.infolist() if not i.is_dir()]
-        except (zipfile.BadZipFile, OSError, ValueError):
+        except (zipfile.BadZipFile, OSError, RuntimeError, ValueError):
             return "corrupt", []
     if any(unsafe_name(n) for n in names):
         return "unsafe", names
@@ -228,7 +228,7 @@ def stage_member(path: str, member: str, period: str, dest: str) -> tuple[str, i
                         break
                     counter.feed(chunk)
                     out.write(chunk)
-    except (zipfile.BadZipFile, zlib.error, EOFError, OSError):
+    except (zipfile.BadZipFile, zlib.error, EOFError, OSError, RuntimeError):
         ok = False
     return tmp, max(counter.total() - 1, 0), ok
 

@@ -20,7 +20,7 @@ def archive_arrival_stream(spark: SparkSession, root: str, out: str | None = Non
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        land_and_record(s, batch.orderBy("modificationTime"), manifest_in(s, root, out), out)
+        land_and_record(s, batch, manifest_in(s, root, out), out)
 
     run_batches(table_stream(spark, root, "snapshot_archives", max_files), handle, f"{out}/_checkpoint")
     if not path_exists(spark, f"{out}/manifest"):

@@ -265,3 +265,14 @@ def test_integrity_check_writes_quarantine_table(spark, listing, scratch):
     quarantined = {r.path: r.STATUS for r in spark.read.parquet(scratch + "/o/quarantine").collect()}
     assert quarantined == {p: s for p, s in result.items() if s != "ok"}
     assert len(quarantined) == 5
+
+
+def test_encrypted_archive_is_corrupt():
+    # made up: a plain archive whose headers claim encryption
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as z:
+        z.writestr("tbMunicipio202403.csv", "A;B\r\n1;2\r\n")
+    data = bytearray(buf.getvalue())
+    data[6] |= 1
+    data[data.index(b"PK\x01\x02") + 8] |= 1
+    assert zm._inspect_zip(io.BytesIO(bytes(data)), "202403")[0] == "corrupt"
