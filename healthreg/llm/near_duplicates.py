@@ -12,7 +12,9 @@ similarity of at least 0.75; linked documents form a group.
    unites groups of copies without pairing their members.
 4. Only buckets that still hold several groups can hide more links. Buckets of
    a few sets are compared pair by pair; in larger ones a prefix filter finds
-   the pairs: similar sets share one of their rarest shingles.
+   the pairs: similar sets share one of their rarest shingles. Either way, a
+   short bitmap of each set shows without its shingles how many two sets can
+   share at most, so few pairs are compared in full.
 """
 
 from __future__ import annotations
@@ -37,6 +39,9 @@ BANDS, ROWS = 32, 4
 # In a bucket of up to so many sets all pairs of different groups are compared.
 PAIRED_SETS = 8
 
+# Bits of a set's bitmap, a multiple of 64.
+PARITY_BITS = 512
+
 # Odd 64-bit multipliers and the shift between two coordinates.
 SCATTER, PERMUTE, CHAIN = (np.uint64(m) for m in (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93, 0xC2B2AE3D27D4EB4F))
 SHIFT = np.uint64(0xA0761D6478BD642F)
@@ -101,16 +106,24 @@ def _sketches(docs: DataFrame) -> DataFrame:
     return map_slices(docs.select("doc_id", "text"), "n long, print binary, keys array<long>", lambda: work)
 
 
+def parities(shingles: np.ndarray) -> np.ndarray:
+    """For every value of the shingles' lowest bits, whether an odd number of
+    them has it. Two sets differ in at least as many shingles as their bitmaps
+    differ in bits."""
+    counts = np.bincount((shingles % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+
+
 def _sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Shingle sets (node, shingles) of the documents in ``wanted``."""
+    """Shingle sets (node, shingles, parity) of the documents in ``wanted``."""
 
     def work(batch):
-        sets = [shingle_set(t).view(np.int64) for t in batch.column("text").to_pylist()]
+        sets = [shingle_set(t) for t in batch.column("text").to_pylist()]
         ends = np.cumsum([0, *map(len, sets)]).astype(np.int32)
-        return [pa.ListArray.from_arrays(ends, np.concatenate(sets))]
+        return [pa.ListArray.from_arrays(ends, np.concatenate(sets).view(np.int64)), [parities(s) for s in sets]]
 
     chosen = docs.select(F.col("doc_id").alias("node"), "text").join(wanted, "node", "left_semi")
-    return map_slices(chosen, "shingles array<long>", lambda: work, ["node"])
+    return map_slices(chosen, "shingles array<long>, parity array<long>", lambda: work, ["node"])
 
 
 def _similar(shared: Column, a: Column, b: Column) -> Column:
@@ -153,14 +166,19 @@ def _hidden_pairs(buckets: DataFrame, sets: DataFrame, groups: DataFrame) -> Dat
     open_ = grouped.join(mixed, "key", "left_semi").select("key", "node", "least", "n", "size").checkpoint()
     small = open_.where(F.col("size") <= PAIRED_SETS).select("key", "node", "least", "n")
     rare = _rare_shingles(open_.where(F.col("size") > PAIRED_SETS).select("node", "least", "n").distinct(), sets)
-    return _across_groups(small, "key").union(_across_groups(rare, "token")).distinct()
+    parity = sets.select("node", "parity")
+    return _across_groups(small.join(parity, "node"), "key").union(_across_groups(rare.join(parity, "node"), "token")).distinct()
 
 
 def _across_groups(rows: DataFrame, key: str) -> DataFrame:
-    left = rows.select(key, F.col("node").alias("a"), F.col("least").alias("x"), F.col("n").alias("p"))
-    right = rows.select(key, F.col("node").alias("b"), F.col("least").alias("y"), F.col("n").alias("q"))
-    fitting = (F.col("a") < F.col("b")) & (F.col("x") != F.col("y")) & _similar(F.least("p", "q"), F.col("p"), F.col("q"))
-    return left.join(right, key).where(fitting).select("a", "b")
+    """Pairs of different groups with the same key whose sizes and bitmaps
+    allow them to be similar."""
+    left = rows.select(key, F.col("node").alias("a"), F.col("least").alias("x"), F.col("n").alias("p"), F.col("parity").alias("v"))
+    right = rows.select(key, F.col("node").alias("b"), F.col("least").alias("y"), F.col("n").alias("q"), F.col("parity").alias("w"))
+    p, q = F.col("p"), F.col("q")
+    differing = sum((F.bit_count(F.col("v")[i].bitwiseXOR(F.col("w")[i])) for i in range(PARITY_BITS // 64)), F.lit(0))
+    fitting = (F.col("a") < F.col("b")) & (F.col("x") != F.col("y")) & _similar(F.least(p, q), p, q)
+    return left.join(right, key).where(fitting & _similar((p + q - differing) / 2, p, q)).select("a", "b")
 
 
 def _rare_shingles(nodes: DataFrame, sets: DataFrame) -> DataFrame:
