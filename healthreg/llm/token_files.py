@@ -21,7 +21,7 @@ import os
 import struct
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain, pairwise
 
 import numpy as np
@@ -47,8 +47,16 @@ CACHED_WORDS = 300_000
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
     """Ids as consecutive fields of ``bits`` bits; the last byte is padded."""
-    fields = (ids.astype("<u4")[:, None] >> np.arange(bits, dtype=np.uint32)) & 1
-    return np.packbits(fields.astype(np.uint8), bitorder="little").tobytes()
+    # 64 ids fill ``bits`` words of 64 bits
+    fields = np.zeros((-(-len(ids) // 64), 64), np.uint64)
+    fields.ravel()[: len(ids)] = ids
+    words = np.zeros((len(fields), bits), "<u8")
+    for i in range(64):
+        word, shift = divmod(i * bits, 64)
+        words[:, word] |= fields[:, i] << np.uint64(shift)
+        if shift + bits > 64:
+            words[:, word + 1] |= fields[:, i] >> np.uint64(64 - shift)
+    return words.tobytes()[: -(-len(ids) * bits // 8)]
 
 
 def unpack(data: bytes, bits: int, count: int) -> np.ndarray:
@@ -133,6 +141,11 @@ class TextEncoder:
         self.tokenizer = tokenizer
         tokenizer.encode_special_tokens = True
         self.line_break = self._ids(["\n"])[0]
+        space = tokenizer.encode(" ", add_special_tokens=False).tokens[0]
+        vocabulary = tokenizer.get_vocab()
+        # whether an id's text starts with a space
+        self.after_space = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.after_space[[i for token, i in vocabulary.items() if token.startswith(space)]] = True
         # ids by word, for words at the start of a line and after a space
         self.first: dict[str, bytes] = {}
         self.spaced: dict[str, bytes] = {}
@@ -141,11 +154,20 @@ class TextEncoder:
         encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, np.uint32).tobytes() for e in encoded]
 
-    def _learn(self, known: dict[str, bytes], words: set[str], before: str) -> None:
+    def _spaced_ids(self, words: list[str]) -> list[bytes]:
+        """Ids of every word with a space before it, from one text of them all."""
+        ids = np.frombuffer(self._ids(["".join([" " + w for w in words])])[0], np.uint32)
+        starts = np.flatnonzero(self.after_space[ids])
+        if len(starts) != len(words):
+            return self._ids([" " + w for w in words])
+        data, ends = ids.tobytes(), [*(4 * starts).tolist(), 4 * len(ids)]
+        return [data[a:b] for a, b in pairwise(ends)]
+
+    def _learn(self, known: dict[str, bytes], words: set[str], encode: Callable[[list[str]], list[bytes]]) -> None:
         if len(known) + len(words) > CACHED_WORDS:
             known.clear()
         new = [w for w in words if w not in known]
-        known.update(zip(new, self._ids([before + w for w in new])))
+        known.update(zip(new, encode(new)))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of every text."""
@@ -153,8 +175,8 @@ class TextEncoder:
         first = {line[0] for text in lines for line in text}
         spaced = set(chain.from_iterable(line[1:] for text in lines for line in text))
         odd = {w for w in first | spaced if not w or w[0].isspace() or w[-1].isspace()}
-        self._learn(self.first, first, "")
-        self._learn(self.spaced, spaced, " ")
+        self._learn(self.first, first - odd, self._ids)
+        self._learn(self.spaced, spaced - odd, self._spaced_ids)
         result = []
         for text, split in zip(texts, lines):
             if odd and any(not odd.isdisjoint(line) for line in split):
