@@ -51,15 +51,27 @@ def _runs(rows: DataFrame) -> DataFrame:
 
 
 def merge_months(history: DataFrame, facilities: DataFrame) -> DataFrame:
-    """Merge the months of ``facilities`` that are newer than everything in
-    ``history`` into it. Closed versions are kept as they are; each open
-    version is continued, or closed and followed by a new one."""
+    """Merge the months of ``facilities`` into ``history``.
+
+    ``facilities`` is the registry with all its months. Months newer than the
+    history continue each open version, or close it and open another. A
+    facility for which an older month says something that the history does not
+    hold is built anew from all its months, so months may arrive in any order.
+    """
     last = history.agg(F.max("VALID_TO")).first()[0]
-    new = facilities if last is None else facilities.where(F.col("PERIODO") > F.lit(last))
-    mv = month_values(new).select("CO_UNIDADE", "PERIODO", F.col("PERIODO").alias("TO"), "V")
-    closed = history.where(~F.col("IS_CURRENT"))
-    open_rows = history.where(F.col("IS_CURRENT")).select(
+    mv = month_values(facilities).select("CO_UNIDADE", "PERIODO", F.col("PERIODO").alias("TO"), "V")
+    if last is None:
+        return _runs(mv).select(*HISTORY_SCHEMA.names)
+    known = history.select(F.col("CO_UNIDADE").alias("_unit"), "VALID_FROM", "VALID_TO", F.struct(*TRACKED).alias("_v"))
+    held = (F.col("CO_UNIDADE") == F.col("_unit")) & F.col("PERIODO").between(F.col("VALID_FROM"), F.col("VALID_TO"))
+    older = mv.where(F.col("PERIODO") <= F.lit(last))
+    amended = older.join(known, held & _same(F.col("V"), F.col("_v")), "left_anti").select("CO_UNIDADE").distinct()
+
+    kept = history.join(amended, "CO_UNIDADE", "left_anti")
+    open_rows = kept.where("IS_CURRENT").select(
         "CO_UNIDADE", F.col("VALID_FROM").alias("PERIODO"), F.col("VALID_TO").alias("TO"), F.struct(*TRACKED).alias("V")
     )
-    merged = _runs(open_rows.unionByName(mv))
-    return closed.select(*HISTORY_SCHEMA.names).unionByName(merged.select(*HISTORY_SCHEMA.names))
+    newer = mv.where(F.col("PERIODO") > F.lit(last)).join(amended, "CO_UNIDADE", "left_anti")
+    changed = _runs(open_rows.unionByName(newer).unionByName(mv.join(amended, "CO_UNIDADE", "left_semi")))
+    closed = kept.where("not IS_CURRENT")
+    return closed.select(*HISTORY_SCHEMA.names).unionByName(changed.select(*HISTORY_SCHEMA.names))

@@ -6,41 +6,47 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from healthreg.functions.periods import month_index
 from healthreg.operators import approx
 from healthreg.plans.backfill import write_months
 from healthreg.session import state_dir
 from healthreg.sinks.files import path_exists
 from healthreg.sources.tables import read_table
 
-SKETCH_SCHEMA = "STATE string, SKETCH binary, PERIODO string"
-SKETCH_SCHEMA_STRUCT = T.StructType(
-    [T.StructField("STATE", T.StringType()), T.StructField("SKETCH", T.BinaryType()), T.StructField("PERIODO", T.StringType())]
+SKETCH_SCHEMA = T.StructType(
+    [
+        T.StructField("STATE", T.StringType()),
+        T.StructField("SKETCH", T.BinaryType()),
+        T.StructField("MONTH_ROWS", T.LongType()),
+        T.StructField("LAST_LOADED", T.StringType()),
+        T.StructField("PERIODO", T.StringType()),
+    ]
 )
 
 
-def approx_distinct_professionals(
-    spark: SparkSession, root: str, out: str | None = None, redo_months: int = 6
-) -> DataFrame:
+def approx_distinct_professionals(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Estimated distinct professionals per state and month (within 5%).
 
-    Sketches are kept per state and month under ``<out>/sketches``; a run
-    sketches only months newer than the stored ones plus the last
-    ``redo_months`` stored months (rows can still arrive for them weeks
-    later) and answers from the stored sketches.
+    Sketches are kept per state and month under ``<out>/sketches``, with the
+    month's row count and latest arrival. A run sketches the months, of any
+    age, for which these have changed, and answers from the stored sketches.
     """
     out = out or state_dir(spark, "professional_sketches", root)
     target = f"{out}/sketches"
     wa = read_table(spark, root, "work_assignments")
-    stored = spark.read.schema(SKETCH_SCHEMA).parquet(target) if path_exists(spark, target) else None
-    if stored is not None:
-        done = stored.agg(F.max("PERIODO")).first()[0]
-        if done:
-            wa = wa.where(month_index("PERIODO") > F.lit(int(done[:4]) * 12 + int(done[4:]) - 1 - redo_months))
-    fresh = approx.professional_sketches(wa)
-    write_months(fresh, target, [r[0] for r in wa.select("PERIODO").distinct().collect()], SKETCH_SCHEMA_STRUCT)
-    months = [r[0] for r in read_table(spark, root, "work_assignments").select("PERIODO").distinct().collect()]
-    return approx.sketch_estimates(spark.read.schema(SKETCH_SCHEMA).parquet(target).where(F.col("PERIODO").isin(months)))
+    loaded = wa.groupBy("PERIODO").agg(
+        F.count(F.lit(1)).alias("MONTH_ROWS"), F.max("DT_CARGA").cast("string").alias("LAST_LOADED")
+    )
+    current = {r.PERIODO: (r.MONTH_ROWS, r.LAST_LOADED) for r in loaded.collect()}  # one row a month
+    stored = {}
+    if path_exists(spark, target):
+        marks = spark.read.schema(SKETCH_SCHEMA).parquet(target).select("PERIODO", "MONTH_ROWS", "LAST_LOADED").distinct()
+        stored = {r.PERIODO: (r.MONTH_ROWS, r.LAST_LOADED) for r in marks.collect()}
+    changed = [month for month, mark in current.items() if stored.get(month) != mark]
+    if changed:
+        rows = wa.where(F.col("PERIODO").isin(changed))
+        marks = spark.createDataFrame([(m, *current[m]) for m in changed], "PERIODO string, MONTH_ROWS long, LAST_LOADED string")
+        write_months(approx.professional_sketches(rows).join(marks, "PERIODO"), target, changed, SKETCH_SCHEMA)
+    return approx.sketch_estimates(spark.read.schema(SKETCH_SCHEMA).parquet(target).where(F.col("PERIODO").isin(list(current))))
 
 
 def approx_hours_quantiles(spark: SparkSession, root: str) -> DataFrame:

@@ -54,8 +54,9 @@ def population_code_repair(spark: SparkSession, root: str) -> DataFrame:
 
 
 def facility_history_scd2(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Merge every month newer than the stored history into the versioned
-    facility history table (``<out>/facility_history``) and return it."""
+    """Merge every month that the stored history does not hold yet, older ones
+    included, into the versioned facility history table
+    (``<out>/facility_history``) and return it."""
     out = out or state_dir(spark, "facility_history", root)
     target = f"{out}/facility_history"
     if path_exists(spark, target):

@@ -77,3 +77,14 @@ def test_sketches_are_reused_and_mergeable(spark, sf001, scratch):
                                  "WHERE CO_UNIDADE IS NOT NULL AND CO_PROFISSIONAL_SUS IS NOT NULL GROUP BY 1"))
     assert all(abs(r.EST - exact[r.STATE]) <= 0.05 * exact[r.STATE] for r in merged.collect())
     assert ops.SKETCH_LG_K >= 12
+
+
+def test_months_older_than_the_stored_sketches_are_added(spark, sf001, scratch):
+    wa = spark.read.parquet(f"{sf001}/work_assignments.parquet")
+    months = sorted(r[0] for r in wa.select("PERIODO").distinct().collect())
+    late = (F.col("PERIODO") < months[len(months) // 2]) | (F.col("CO_PROFISSIONAL_SUS") < "5")
+    wa.where(~late).write.parquet(f"{scratch}/part/work_assignments.parquet")
+    approx.approx_distinct_professionals(spark, f"{scratch}/part", out=f"{scratch}/a").collect()
+    later = approx.approx_distinct_professionals(spark, sf001, out=f"{scratch}/a").collect()
+    whole = approx.approx_distinct_professionals(spark, sf001, out=f"{scratch}/b").collect()
+    assert sorted(later) == sorted(whole)

@@ -47,3 +47,13 @@ def test_scd2_all_at_once_equals_month_by_month(spark, request, root_name, scrat
     again = scd2.merge_months(history, facilities)
     assert spark_rows(history) == spark_rows(whole)
     assert spark_rows(again) == spark_rows(whole)
+
+
+def test_scd2_takes_months_in_any_order(spark, sf001):
+    facilities = read_table(spark, sf001, "facility_registry")
+    months = sorted(r[0] for r in facilities.select("PERIODO").distinct().collect())
+    whole = scd2.merge_months(spark.createDataFrame([], scd2.HISTORY_SCHEMA), facilities)
+    recent = facilities.where(F.col("PERIODO").isin(months[len(months) // 2 :: 2]))
+    history = scd2.merge_months(spark.createDataFrame([], scd2.HISTORY_SCHEMA), recent).checkpoint()
+    assert spark_rows(history) != spark_rows(whole)
+    assert spark_rows(scd2.merge_months(history, facilities)) == spark_rows(whole)
