@@ -243,23 +243,18 @@ def service_coverage(in_state: DataFrame, services: DataFrame, classes: DataFram
     )
 
 
-MAX_CATALOGUE_SERVICES = 100_000
-
-
 def missing_services(municipalities: DataFrame, classes: DataFrame, coverage: DataFrame, prefix: str = "35") -> DataFrame:
     """Each municipality of the state and catalogue service that no in-state
     facility of the municipality offers.
 
-    The service list comes from the fixed class catalogue; its size is
-    checked before it is expanded against the municipalities.
+    The catalogue's services are one small list, which every municipality is
+    given in full before the services on offer are taken away.
     """
-    codes = [r[0] for r in classes.where(F.col("CO_SERVICO_ESPECIALIZADO").isNotNull()).select("CO_SERVICO_ESPECIALIZADO").distinct().limit(MAX_CATALOGUE_SERVICES + 1).collect()]
-    if len(codes) > MAX_CATALOGUE_SERVICES:
-        raise ValueError("the service catalogue is larger than expected for a lookup")
+    services = classes.agg(F.array_sort(F.collect_set("CO_SERVICO_ESPECIALIZADO"))).scalar()
     mun = municipalities.where(F.col("CO_MUNICIPIO").startswith(prefix)).groupBy("CO_MUNICIPIO").agg(
         F.min("NO_MUNICIPIO").alias("NO_MUNICIPIO")
     )
-    grid = mun.withColumn("CO_SERVICO", F.explode(F.array(*[F.lit(c) for c in sorted(codes)]) if codes else F.array().cast("array<string>")))
+    grid = mun.withColumn("services", services).withColumn("CO_SERVICO", F.explode("services"))
     return grid.join(coverage.select("CO_MUNICIPIO", "CO_SERVICO"), ["CO_MUNICIPIO", "CO_SERVICO"], "left_anti").select(
         "CO_MUNICIPIO", "NO_MUNICIPIO", "CO_SERVICO"
     )
