@@ -147,40 +147,38 @@ def month_close_stream(
     spark: SparkSession, root: str, grace_days: int = 7, out: str | None = None, max_files: int | None = None
 ) -> DataFrame:
     """Close each month once the arrival clock passes its close plus the
-    grace period, emitting its on-time row count once; rows arriving after
-    their month's close go to a late table.
+    grace period, emitting its on-time row count once.
 
-    Returns one row per month seen: closed months with their emitted count,
-    months still open with their count so far, and the late rows per month.
+    A row is late when it reached the landing zone after its month's close, or
+    when it reaches this stream after its month was emitted; late rows go to
+    ``<out>/late`` and are only counted there. Months are emitted to
+    ``<out>/closed`` after all files at hand have been read, so the order of the
+    files within a run does not matter.
+
+    Returns one row per month seen, open months with their count so far.
     """
     out = out or state_dir(spark, "month_close_stream", root)
     close = month_close() + F.expr(f"INTERVAL {int(grace_days)} DAYS")
+    emitted = "PERIODO string, ON_TIME_ROWS long"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        b = batch.withColumn("CLOSE", close)
-        write_log(b.where(F.col("DT_CARGA") > F.col("CLOSE")).drop("CLOSE"), f"{out}/late", batch_id)
-        write_log(b.where(F.col("DT_CARGA") <= F.col("CLOSE")).groupBy("PERIODO").agg(F.count(F.lit(1)).alias("N")), f"{out}/ontime", batch_id)
-        write_log(b.agg(F.max("DT_CARGA").alias("CLOCK")), f"{out}/clock", batch_id)
-        clock = read_log(s, f"{out}/clock", "CLOCK timestamp_ntz", upto=batch_id).agg(F.max("CLOCK")).first()[0]
-        emitted = read_log(s, f"{out}/closed", "PERIODO string, ON_TIME_ROWS long", before=batch_id).select("PERIODO")
-        counts = read_log(s, f"{out}/ontime", "PERIODO string, N long", upto=batch_id).groupBy("PERIODO").agg(F.sum("N").alias("ON_TIME_ROWS"))
-        if clock is None:
-            return
-        due = counts.where(F.lit(clock).cast("timestamp_ntz") > month_close() + F.expr(f"INTERVAL {int(grace_days)} DAYS"))
-        write_log(due.join(emitted, "PERIODO", "left_anti"), f"{out}/closed", batch_id)
+        closed = [r[0] for r in read_log(batch.sparkSession, f"{out}/closed", emitted).select("PERIODO").distinct().collect()]
+        judged = batch.withColumn("LATE", (F.col("DT_CARGA") > close) | F.col("PERIODO").isin(closed))
+        write_log(judged.where("LATE").drop("LATE"), f"{out}/late", batch_id)
+        counts = judged.groupBy("PERIODO").agg(
+            F.count_if(~F.col("LATE")).alias("ON_TIME_ROWS"), F.count_if("LATE").alias("LATE_ROWS"), F.max("DT_CARGA").alias("CLOCK")
+        )
+        write_log(counts, f"{out}/counts", batch_id)
 
     run_batches(table_stream(spark, root, "work_assignments", max_files), handle, f"{out}/_checkpoint")
-    schema = read_table(spark, root, "work_assignments").schema
-    ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
-    closed = read_log(spark, f"{out}/closed", "PERIODO string, ON_TIME_ROWS long").drop("BATCH_ID")
-    open_counts = read_log(spark, f"{out}/ontime", "PERIODO string, N long").groupBy("PERIODO").agg(F.sum("N").alias("ON_TIME_ROWS"))
-    on_time = closed.unionByName(open_counts.join(closed, "PERIODO", "left_anti"))
-    late = read_log(spark, f"{out}/late", ddl).groupBy("PERIODO").agg(F.count(F.lit(1)).alias("LATE_ROWS"))
-    months = on_time.select("PERIODO").unionByName(late.select("PERIODO")).distinct()
-    return months.join(on_time, "PERIODO", "left").join(late, "PERIODO", "left").select(
-        "PERIODO", F.coalesce("ON_TIME_ROWS", F.lit(0)).alias("ON_TIME_ROWS"), F.coalesce("LATE_ROWS", F.lit(0)).alias("LATE_ROWS")
-    )
+    counts = read_log(spark, f"{out}/counts", "PERIODO string, ON_TIME_ROWS long, LATE_ROWS long, CLOCK timestamp_ntz")
+    months = counts.groupBy("PERIODO").agg(F.sum("ON_TIME_ROWS").alias("ON_TIME_ROWS"), F.sum("LATE_ROWS").alias("LATE_ROWS"))
+    closed = read_log(spark, f"{out}/closed", emitted)
+    clock, runs = counts.agg(F.max("CLOCK")).first()[0], closed.agg(F.max("BATCH_ID")).first()[0]
+    if clock is not None:
+        due = months.where(F.lit(clock).cast("timestamp_ntz") > close).join(closed, "PERIODO", "left_anti")
+        write_log(due.select("PERIODO", "ON_TIME_ROWS"), f"{out}/closed", 0 if runs is None else runs + 1)
+    return months
 
 
 # SQL stating the final results of the jobs above.

@@ -98,3 +98,23 @@ def test_watch_landing_folder_lands_new_archives_once(spark, scratch):
     kept = {(r.ARCHIVE_PATH, r.MEMBER_NAME): r.DT_CONCLUSAO for r in first}
     assert all(kept[(r.ARCHIVE_PATH, r.MEMBER_NAME)] == r.DT_CONCLUSAO for r in second.collect() if r.PERIODO == "202401")
     assert os.path.exists(os.path.join(out, "members", "batch_b", "202402", "tbMunicipio202402.csv"))
+
+
+def test_month_close_counts_files_in_any_order(spark, scratch):
+    # made-up arrivals: files reach the stream newest first; one more comes
+    # after its month has been emitted
+    def publish(name, rows):
+        part = f"{scratch}/{name}"
+        frame = spark.createDataFrame(rows, "PERIODO string, T string")
+        frame.select("PERIODO", F.to_timestamp_ntz("T").alias("DT_CARGA")).coalesce(1).write.parquet(part)
+        _publish(scratch, [part])
+
+    publish("1", [("202402", "2024-03-02 00:00:00"), ("202401", "2024-03-01 00:00:00")])
+    publish("2", [("202401", "2024-02-08 00:00:00"), ("202401", "2024-02-01 00:00:00")])
+    first = S.month_close_stream(spark, scratch, out=f"{scratch}/out", max_files=1)
+    assert sorted(map(tuple, first.collect())) == [("202401", 2, 1), ("202402", 1, 0)]
+    publish("3", [("202401", "2024-02-03 00:00:00"), ("202402", "2024-03-04 00:00:00")])
+    second = S.month_close_stream(spark, scratch, out=f"{scratch}/out", max_files=1)
+    assert sorted(map(tuple, second.collect())) == [("202401", 2, 2), ("202402", 2, 0)]
+    emitted = spark.read.parquet(f"{scratch}/out/closed").select("PERIODO", "ON_TIME_ROWS")
+    assert [tuple(r) for r in emitted.collect()] == [("202401", 2)]
