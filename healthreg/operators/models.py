@@ -165,27 +165,31 @@ def forecast_next(series: DataFrame, window: int = 12, z: float = 1.96) -> DataF
 def resolve_professionals(professionals: DataFrame, assignments: DataFrame) -> DataFrame:
     """Group professional codes that belong to one person.
 
-    Two codes are linked when they share a well-formed health card number
-    (15 digits), or when they share a name (accents, case and spacing
-    ignored) and have worked at the same facility. Links are kept as a
-    bipartite (code, evidence) edge list and grouped with connected
-    components, so no list of code pairs is ever formed.
+    Codes that share a health card number are one person. A card number has 15
+    digits that are not all the same; the others are placeholders and say
+    nothing. Codes without a card are linked with each other when they share a
+    name (accents, case and spacing ignored) and have worked at the same
+    facility. Such a group joins the person with a card who has that name there,
+    unless there are several: then the name alone cannot tell who it is. Codes
+    with different cards are therefore never joined by name.
+
+    Links are kept as bipartite (code, evidence) edge lists and grouped with
+    connected components, so no list of code pairs is ever formed.
     """
-    p = professionals.where(F.col("CO_PROFISSIONAL_SUS").isNotNull())
-    card = p.where(F.col("CO_CNS").rlike(r"^[0-9]{15}$")).select(
-        F.col("CO_PROFISSIONAL_SUS").alias("CODE"), F.concat(F.lit("card:"), "CO_CNS").alias("EVIDENCE")
+    p = professionals.where(F.col("CO_PROFISSIONAL_SUS").isNotNull()).withColumnRenamed("CO_PROFISSIONAL_SUS", "CODE")
+    cards = p.where(F.col("CO_CNS").rlike(r"^[0-9]{15}$") & ~F.col("CO_CNS").rlike(r"^(.)\1*$"))
+    holders = components(cards.select("CODE", F.col("CO_CNS").alias("EVIDENCE")).distinct(), node="CODE", via="EVIDENCE").select(
+        "CODE", F.col("COMPONENT").alias("PERSON")
     )
-    names = p.select("CO_PROFISSIONAL_SUS", name_key("NO_PROFISSIONAL").alias("K")).where(F.col("K").isNotNull() & (F.col("K") != "")).distinct()
-    worked = assignments.where(F.col("CO_PROFISSIONAL_SUS").isNotNull() & F.col("CO_UNIDADE").isNotNull()).select(
-        "CO_PROFISSIONAL_SUS", F.col("CO_UNIDADE").alias("FAC")
-    ).distinct()
-    name_place = names.join(worked, "CO_PROFISSIONAL_SUS").select(
-        F.col("CO_PROFISSIONAL_SUS").alias("CODE"), F.concat(F.lit("name:"), "K", F.lit("@"), "FAC").alias("EVIDENCE")
-    )
-    codes = p.select(F.col("CO_PROFISSIONAL_SUS").alias("CODE"), F.concat(F.lit("self:"), "CO_PROFISSIONAL_SUS").alias("EVIDENCE"))
-    edges = card.unionByName(name_place).unionByName(codes).distinct()
-    comp = components(edges, node="CODE", via="EVIDENCE")
-    return comp.select(
-        F.col("CODE").alias("CO_PROFISSIONAL_SUS"), F.col("COMPONENT").alias("PERSON_ID"), F.col("COMPONENT_SIZE").alias("N_CODES")
-    )
-
+    names = p.select("CODE", name_key("NO_PROFISSIONAL").alias("K")).where(F.col("K") != "").distinct()
+    worked = assignments.where(F.col("CO_UNIDADE").isNotNull()).select(F.col("CO_PROFISSIONAL_SUS").alias("CODE"), "CO_UNIDADE").distinct()
+    seen = names.join(worked, "CODE").select("CODE", F.concat(F.lit("name:"), "K", F.lit("@"), "CO_UNIDADE").alias("EVIDENCE"))
+    alone = p.select("CODE", F.concat(F.lit("self:"), "CODE").alias("EVIDENCE")).distinct()
+    others = seen.unionByName(alone).join(holders, "CODE", "left_anti")
+    groups = components(others, node="CODE", via="EVIDENCE").select("CODE", F.col("COMPONENT").alias("GROUP"))
+    namesakes = seen.join(holders, "CODE").groupBy("EVIDENCE").agg(F.min("PERSON").alias("LOW"), F.max("PERSON").alias("HIGH"))
+    known = others.join(namesakes, "EVIDENCE").join(groups, "CODE").groupBy("GROUP").agg(F.min("LOW").alias("LOW"), F.max("HIGH").alias("HIGH"))
+    joined = groups.join(known.where("LOW = HIGH"), "GROUP", "left").select("CODE", F.coalesce("LOW", "GROUP").alias("PERSON"))
+    people = holders.unionByName(joined)
+    sizes = people.groupBy("PERSON").agg(F.min("CODE").alias("PERSON_ID"), F.count(F.lit(1)).alias("N_CODES"))
+    return people.join(sizes, "PERSON").select(F.col("CODE").alias("CO_PROFISSIONAL_SUS"), "PERSON_ID", "N_CODES")

@@ -125,3 +125,26 @@ def test_entity_resolution_job_runs(spark, sf001):
     df = M.professional_entity_resolution(spark, sf001)
     n = spark.read.parquet(f"{sf001}/professional_registry.parquet").where("CO_PROFISSIONAL_SUS IS NOT NULL").select("CO_PROFISSIONAL_SUS").distinct().count()
     assert df.count() == n
+
+
+def test_entity_resolution_keeps_different_people_apart(spark):
+    # made-up listings: a placeholder card shared by two names, two namesakes
+    # with cards of their own at one facility, and a third code without a card
+    prof = spark.createDataFrame(
+        [
+            ("202401", "A1", "ANA LIMA", "000000000000000", "x"),
+            ("202401", "A2", "RUI COSTA", "000000000000000", "x"),
+            ("202401", "B1", "JOSE SILVA", "700000000000001", "x"),
+            ("202401", "B2", "JOSE SILVA", "700000000000002", "x"),
+            ("202401", "B3", "JOSE SILVA", None, "x"),
+            ("202401", "C1", "EVA REIS", "700000000000003", "x"),
+            ("202402", "C0", "Eva Reis", "999999999999999", "x"),
+        ],
+        "PERIODO string, CO_PROFISSIONAL_SUS string, NO_PROFISSIONAL string, CO_CNS string, DT_ATUALIZACAO string",
+    )
+    wa = spark.createDataFrame(
+        [("202401", "F1", c) for c in ("A1", "A2", "B1", "B2", "B3", "C1", "C0")],
+        "PERIODO string, CO_UNIDADE string, CO_PROFISSIONAL_SUS string",
+    )
+    got = {r.CO_PROFISSIONAL_SUS: (r.PERSON_ID, r.N_CODES) for r in models.resolve_professionals(prof, wa).collect()}
+    assert got == {**{c: (c, 1) for c in ("A1", "A2", "B1", "B2", "B3")}, "C1": ("C0", 2), "C0": ("C0", 2)}
