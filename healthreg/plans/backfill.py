@@ -2,11 +2,12 @@
 month upsert of a workforce history table.
 
 Curated output is kept as a table partitioned by ``PERIODO``; a month is
-always replaced whole (dynamic partition overwrite), never appended to. All
-pending months are curated in one job that joins on the month as well as on
-the keys, instead of one job per month. Completed months are recorded in a
-progress table together with the ingestion date, after their data has been
-committed; a rerun with the same date skips them, so a stopped run resumes.
+always replaced whole (dynamic partition overwrite), never appended to.
+Pending months are curated some at a time in one job that joins on the month
+as well as on the keys, instead of one job per month. Completed months are
+recorded in a progress table together with the ingestion date as soon as their
+data has been committed; a rerun with the same date skips them, so a stopped
+run loses at most the months of one job.
 """
 
 from __future__ import annotations
@@ -25,6 +26,9 @@ from healthreg.sinks.files import clustered_for_write, path_exists
 from healthreg.sinks.tables import stage
 from healthreg.sources.tables import read_table
 
+# Months curated in one job.
+MONTHS_PER_JOB = 6
+
 PROGRESS_SCHEMA = "PERIODO string, AS_OF date, DONE_AT timestamp"
 
 WORKFORCE_HISTORY_SCHEMA = T.StructType(
@@ -77,9 +81,10 @@ def _record(spark: SparkSession, out: str, months: list[str], as_of: dt.date) ->
 def _backfill(spark, root, out, as_of, fact, build, schema, lead):
     months = _months(read_table(spark, root, fact))
     pending = [m for m in months if m not in _done(spark, out, as_of)]
-    if pending:
-        write_months(build(pending), f"{out}/data", pending, schema)
-        _record(spark, out, pending, as_of)
+    for start in range(0, len(pending), MONTHS_PER_JOB):
+        some = pending[start : start + MONTHS_PER_JOB]
+        write_months(build(some), f"{out}/data", some, schema)
+        _record(spark, out, some, as_of)
     data = spark.read.schema(schema).parquet(f"{out}/data").where(F.col("PERIODO").isin(months))
     return data.select("PERIODO", *lead, "DATA_INGESTAO")
 

@@ -1,6 +1,7 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from healthreg.plans import backfill, curation
@@ -70,3 +71,24 @@ def test_partitioned_writes_give_few_files_per_month(spark, sf0001, scratch):
     counts = [len([f for f in os.listdir(f"{scratch}/c/{m}") if f.endswith(".parquet")]) for m in months]
     assert max(counts) <= 3
     assert spark.read.parquet(scratch + "/c").count() == df.count()
+
+
+def test_stopped_backfill_keeps_finished_months(spark, sf0001, scratch, monkeypatch):
+    as_of = dt.date(2024, 4, 15)
+    build = backfill.curated_workforce_months
+    asked = []
+
+    def stopping(spark, root, months, state, as_of):
+        if len(asked) == 2:
+            raise RuntimeError("stopped")
+        asked.append(months)
+        return build(spark, root, months, state, as_of)
+
+    monkeypatch.setattr(backfill, "curated_workforce_months", stopping)
+    with pytest.raises(RuntimeError, match="stopped"):
+        backfill.period_backfill(spark, sf0001, as_of=as_of, out=scratch)
+    finished = {m for months in asked for m in months}
+    asked.clear()
+    monkeypatch.setattr(backfill, "MONTHS_PER_JOB", 100)
+    backfill.period_backfill(spark, sf0001, as_of=as_of, out=scratch)
+    assert finished and set(asked[0]) == set(_months(sf0001)) - finished
