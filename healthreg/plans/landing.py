@@ -16,7 +16,7 @@ from healthreg.sinks.files import path_exists, write_curated
 from healthreg.sinks.jdbc import refresh_jdbc
 from healthreg.sinks.tables import create_table, read_csv_rows, replace_contents, stage
 from healthreg.sources import archives as arch
-from healthreg.sources.delimited import read_delimited
+from healthreg.sources.delimited import read_delimited, with_line_breaks
 from healthreg.sources.tables import read_table
 
 
@@ -70,7 +70,7 @@ def snapshot_schema_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 class UnsoundArchives(ValueError):
-    """A month's archives are corrupt, unsafe or incomplete; nothing was written."""
+    """A month's archives are corrupt or unsafe, or lack a table; nothing was curated."""
 
 
 class RefreshRejected(RuntimeError):
@@ -81,24 +81,34 @@ class RefreshRejected(RuntimeError):
         self.report = report
 
 
+def without_lost_members(spark: SparkSession, manifest: DataFrame, dest: str, period: str) -> DataFrame:
+    """The manifest without the archives of ``period`` whose members are not
+    all under ``dest``, so that these are landed again."""
+    recorded = manifest.where(F.col("PERIODO") == F.lit(period)).select("ARCHIVE_PATH", "MEMBER_NAME").distinct().collect()
+    lost = {r[0] for r in recorded if not path_exists(spark, arch.member_path(dest, r[0], period, r[1]))}
+    return manifest.where(~F.col("ARCHIVE_PATH").isin(sorted(lost)))
+
+
 def read_raw_month(spark: SparkSession, dest: str, period: str, archive_paths: list[str]) -> dict[str, DataFrame]:
     """The seven raw tables of ``period``: each the union of its members over
-    the month's archives, read by header as ISO-8859-1 text. A missing member
-    or required column raises before anything is curated."""
+    the month's archives, read by header as ISO-8859-1 text. An archive may lack
+    a table that another one holds. A table without any member and a missing
+    required column raise before anything is curated; a record with too few or
+    too many fields fails the job that reads it."""
+    members = {}
+    for table in curate.REQUIRED_COLUMNS:
+        paths = [arch.member_path(dest, path, period, f"{table}{period}.csv") for path in archive_paths]
+        members[table] = [path for path in paths if path_exists(spark, path)]
+        if not members[table]:
+            raise UnsoundArchives(f"no archive of {period} holds {table}")
+    broken = with_line_breaks(spark, [path for paths in members.values() for path in paths])
     tables = {}
     for table, required in curate.REQUIRED_COLUMNS.items():
-        frames = []
-        for path in archive_paths:
-            member = f"{table}{period}.csv"
-            frames.append(
-                read_delimited(
-                    spark,
-                    arch.member_path(dest, path, period, member),
-                    sep=";",
-                    encoding="ISO-8859-1",
-                    required=required,
-                )
-            )
+        multiline = f"{table}{period}.csv" in broken
+        frames = [
+            read_delimited(spark, path, sep=";", encoding="ISO-8859-1", required=required, multiline=multiline, strict=True)
+            for path in members[table]
+        ]
         df = frames[0]
         for other in frames[1:]:
             df = df.unionByName(other, allowMissingColumns=True)
@@ -129,9 +139,10 @@ def monthly_refresh(
 
     ``period`` defaults to three calendar months before ``as_of`` (the run
     date), and ``as_of`` is the one ingestion date of the whole run. The
-    month's archives are checked first: a corrupt, unsafe or incomplete one
-    fails the run before anything is written. Archives are landed once
-    (the manifest makes a rerun skip them), the curated tables are written as
+    month's archives are checked first: a corrupt or unsafe one fails the run
+    before anything is written; other files named for the month are ignored.
+    Archives are landed once (a rerun skips what the manifest records and the
+    landing folder still holds), the curated tables are written as
     CSV replacing only this month's folders, and each serving table is
     replaced only when all its rows fit the schema; otherwise it keeps its
     rows and its report row says ``LOADED = false``.
@@ -141,15 +152,16 @@ def monthly_refresh(
     out = out or state_dir(spark, "refresh", root)
     listing = read_table(spark, root, "snapshot_archives")
     month = listing.where(arch.name_period_col() == F.lit(period))
-    checks = arch.integrity(month).select("path", "STATUS").collect()
+    checks = arch.integrity(month).where("STATUS != 'not_archive'").select("path", "STATUS").collect()
     if not checks:
         raise FileNotFoundError(f"no archive for period {period} in the landing listing")
-    unsound = [(r.path, r.STATUS) for r in checks if r.STATUS != "ok"]
+    unsound = [(r.path, r.STATUS) for r in checks if r.STATUS in ("corrupt", "unsafe")]
     if unsound:
         raise UnsoundArchives(f"archives of {period} cannot be used: {unsound}")
     paths = sorted(r.path for r in checks)
 
-    land_and_record(spark, month, manifest_in(spark, root, out), out)
+    manifest = without_lost_members(spark, manifest_in(spark, root, out), f"{out}/members", period)
+    land_and_record(spark, month, manifest, out)
     raw = read_raw_month(spark, f"{out}/members", period, paths)
 
     facilities = curate.facility_municipality(raw["tbEstabelecimento"], raw["tbMunicipio"], state)

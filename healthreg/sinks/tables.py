@@ -99,6 +99,7 @@ def read_csv_rows(spark: SparkSession, path: str, contract: TableContract, sep:
         .option("encoding", encoding)
         .option("quote", '"')
         .option("escape", '"')
+        .option("multiLine", True)
         .option("nullValue", NULL_MARKER)
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", "_corrupt_record")

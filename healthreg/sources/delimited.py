@@ -10,12 +10,21 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # A marker that never occurs in text: used as the null token so that a quoted
 # empty field ("") reads as '' while an unquoted empty field reads as NULL.
 NULL_MARKER = "\u0000"
 
 
+def with_line_breaks(spark: SparkSession, paths: Sequence[str]) -> set[str]:
+    """Names of the files that hold a line break inside quotes. The line before
+    such a break has an odd number of quotes."""
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
+    lines = spark.read.text(list(paths)).select(F.col("_metadata.file_name").alias("name"), quotes.alias("quotes"))
+    return {r[0] for r in lines.where("quotes % 2 = 1").select("name").distinct().collect()}
+
+
 def read_delimited(
     spark: SparkSession,
     path: str | Sequence[str],
@@ -24,13 +33,16 @@ def read_delimited(
     required: Sequence[str] = (),
     keep_empty_strings: bool = False,
     multiline: bool = False,
+    strict: bool = False,
 ) -> DataFrame:
     """Read delimited files with a header into all-text columns.
 
     ``required`` names columns the caller needs; a missing one raises a
     ``ValueError`` naming it. Extra or reordered columns are harmless because
     columns are used by name. ``multiline`` allows quoted line breaks but
-    stops Spark from splitting a file across tasks, so it is opt-in.
+    stops Spark from splitting a file across tasks, so it is opt-in. With
+    ``strict``, a record with too few or too many fields fails the read;
+    otherwise missing fields are NULL.
     ``encoding`` must be a Java charset name such as ``ISO-8859-1``.
     """
     reader = (
@@ -41,7 +53,8 @@ def read_delimited(
         .option("escape", '"')
         .option("inferSchema", False)
         .option("multiLine", multiline)
-        .option("mode", "PERMISSIVE")
+        .option("mode", "FAILFAST" if strict else "PERMISSIVE")
+        .option("columnPruning", not strict)
     )
     if keep_empty_strings:
         reader = reader.option("nullValue", NULL_MARKER)

@@ -276,3 +276,52 @@ def test_encrypted_archive_is_corrupt():
     data[6] |= 1
     data[data.index(b"PK\x01\x02") + 8] |= 1
     assert zm._inspect_zip(io.BytesIO(bytes(data)), "202403")[0] == "corrupt"
+
+
+def refresh(spark, scratch, archives, manifest=(), **kwargs):
+    """Report of a refresh of 202403 from (path, bytes) and manifest rows."""
+    t = dt.datetime(2024, 5, 1)
+    root = os.path.join(scratch, "tables")
+    rows = [(p, t, len(c), bytearray(c)) for p, c in archives]
+    spark.createDataFrame(rows, LISTING).write.parquet(os.path.join(root, "snapshot_archives.parquet"))
+    spark.createDataFrame(list(manifest), arch.MANIFEST_SCHEMA).write.parquet(os.path.join(root, "extraction_manifest.parquet"))
+    report = landing.monthly_refresh(spark, root, period="202403", as_of="2024-06-30", out=os.path.join(scratch, "out"), **kwargs)
+    return sorted(tuple(r)[2:] for r in report.collect())
+
+
+def test_refresh_lands_members_that_the_manifest_lost(spark, scratch):
+    path, members = "file:/landing/b1/registry_snapshot_202403.zip", month_members("202403")
+    done = [("202403", path, name, 1, dt.datetime(2024, 5, 2)) for name in members]
+    tables = {"services_table": "svc_lost", "workforce_table": "wf_lost"}
+    assert refresh(spark, scratch, [(path, make_zip(members))], done, **tables) == [(1, 0, True), (2, 0, True)]
+
+
+def test_refresh_combines_partial_archives_and_ignores_stray_files(spark, scratch):
+    # made-up delivery: the seven members in two archives, and a text file
+    # under the name of a third
+    members = list(month_members("202403").items())
+    archives = [
+        ("file:/landing/b1/registry_snapshot_202403.zip", make_zip(dict(members[:3]))),
+        ("file:/landing/b2/registry_snapshot_202403.zip", make_zip(dict(members[3:]))),
+        ("file:/landing/b3/registry_snapshot_202403.zip", b"not a zip"),
+    ]
+    tables = {"services_table": "svc_part", "workforce_table": "wf_part"}
+    assert refresh(spark, scratch, archives, **tables) == [(1, 0, True), (2, 0, True)]
+
+
+def test_refresh_keeps_line_breaks_inside_quotes(spark, scratch):
+    members = month_members("202403")
+    name = "tbEstabelecimento202403.csv"
+    members[name] = members[name].replace(b'CLINICA ""A""', b"CLINICA\r\nSUL")
+    path = "file:/landing/b1/registry_snapshot_202403.zip"
+    tables = {"services_table": "svc_break", "workforce_table": "wf_break"}
+    assert refresh(spark, scratch, [(path, make_zip(members))], **tables) == [(1, 0, True), (2, 0, True)]
+    row = spark.table("wf_break").first()
+    assert row.NO_FANTASIA.split() == ["CLINICA", "SUL"] and row.NO_BAIRRO == "CENTRO" and row.CO_CEP == 1310100
+
+
+def test_refresh_refuses_short_records(spark, scratch):
+    members = month_members("202403", facility_rows="3500002;350010;35\r\n")
+    path = "file:/landing/b1/registry_snapshot_202403.zip"
+    with pytest.raises(Exception, match="(?i)malformed"):
+        refresh(spark, scratch, [(path, make_zip(members))], services_table="svc_short", workforce_table="wf_short")
