@@ -4,7 +4,7 @@ Two facilities are linked when a professional works at both. Listing the
 facility pairs of every professional would grow with the square of the
 busiest professional's facilities, so nothing here materialises them:
 components and PageRank iterate over (facility, professional) edges with
-joins and aggregations, and similar facilities are found by MinHash banding
+joins and aggregations, and similar facilities are found by a prefix filter
 followed by an exact check of the candidate pairs only.
 
 Iterative loops cut their lineage with ``checkpoint()`` into the session's
@@ -126,36 +126,35 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-7, check_e
     return state.select("CO_UNIDADE", F.col("S").alias("SCORE"))
 
 
-def similar_pairs(edges: DataFrame, min_staff: int = 5, threshold: float = 0.5, bands: int = 40, rows: int = 3, seed: int = 17) -> DataFrame:
+def similar_pairs(edges: DataFrame, min_staff: int = 5, threshold: float = 0.5) -> DataFrame:
     """Facility pairs whose staff sets have Jaccard similarity at least
     ``threshold``, each with its exact similarity.
 
-    Candidates come from MinHash banding: ``bands * rows`` min-hashes per
-    facility, grouped into bands; two facilities are candidates when all
-    rows of some band agree. With 40 bands of 3 rows a pair at similarity
-    0.6 is missed with probability below 1e-4. Only candidates are then
-    checked exactly, by joining their staff lists.
+    Candidates come from a prefix filter, which misses no pair: when every
+    staff set is ordered by the number of facilities its members work at, two
+    similar sets share one of their first ``n - ceil(threshold * n) + 1``
+    members. These work at few facilities, so they give few pairs. Pairs of too
+    different sizes are ruled out, the others are compared in full.
     """
     checkpoint_root(edges.sparkSession)
-    k = bands * rows
     sizes = edges.groupBy("CO_UNIDADE").agg(F.count(F.lit(1)).alias("N")).where(F.col("N") >= min_staff)
-    e = edges.join(sizes.select("CO_UNIDADE"), "CO_UNIDADE", "left_semi").checkpoint()
-    sig = e.groupBy("CO_UNIDADE").agg(
-        *[F.min(F.xxhash64(F.lit(seed), F.lit(i), F.col("CO_PROFISSIONAL_SUS"))).alias(f"h{i}") for i in range(k)]
-    )
-    band_keys = F.array(*[F.xxhash64(*[F.col(f"h{b * rows + j}") for j in range(rows)]) for b in range(bands)])
-    buckets = sig.select("CO_UNIDADE", F.posexplode(band_keys).alias("BAND", "KEY"))
-    left = buckets.select(F.col("CO_UNIDADE").alias("UNIDADE_A"), "BAND", "KEY")
-    right = buckets.select(F.col("CO_UNIDADE").alias("UNIDADE_B"), "BAND", "KEY")
-    cand = left.join(right, ["BAND", "KEY"]).where(F.col("UNIDADE_A") < F.col("UNIDADE_B")).select("UNIDADE_A", "UNIDADE_B").distinct()
+    e = edges.join(sizes, "CO_UNIDADE").checkpoint()
+    places = e.groupBy("CO_PROFISSIONAL_SUS").agg(F.count(F.lit(1)).alias("PLACES"))
+    order = Window.partitionBy("CO_UNIDADE").orderBy("PLACES", "CO_PROFISSIONAL_SUS")
+    first = e.join(places, "CO_PROFISSIONAL_SUS").withColumn("POSITION", F.row_number().over(order)).where(
+        F.col("POSITION") <= F.col("N") - F.ceil(F.col("N") * F.lit(threshold) - F.lit(1e-9)) + 1
+    ).where("PLACES > 1")
+    left = first.select(F.col("CO_UNIDADE").alias("UNIDADE_A"), "CO_PROFISSIONAL_SUS", F.col("N").alias("NA"))
+    right = first.select(F.col("CO_UNIDADE").alias("UNIDADE_B"), "CO_PROFISSIONAL_SUS", F.col("N").alias("NB"))
+    fitting = F.least("NA", "NB") / F.greatest("NA", "NB") >= F.lit(threshold)
+    cand = left.join(right, "CO_PROFISSIONAL_SUS").where((F.col("UNIDADE_A") < F.col("UNIDADE_B")) & fitting).select(
+        "UNIDADE_A", "UNIDADE_B", "NA", "NB"
+    ).distinct()
     ea = e.select(F.col("CO_UNIDADE").alias("UNIDADE_A"), "CO_PROFISSIONAL_SUS")
     eb = e.select(F.col("CO_UNIDADE").alias("UNIDADE_B"), "CO_PROFISSIONAL_SUS")
-    inter = cand.join(ea, "UNIDADE_A").join(eb, ["UNIDADE_B", "CO_PROFISSIONAL_SUS"]).groupBy("UNIDADE_A", "UNIDADE_B").agg(
+    shared = cand.join(ea, "UNIDADE_A").join(eb, ["UNIDADE_B", "CO_PROFISSIONAL_SUS"]).groupBy("UNIDADE_A", "UNIDADE_B", "NA", "NB").agg(
         F.count(F.lit(1)).alias("I")
     )
-    sa = sizes.select(F.col("CO_UNIDADE").alias("UNIDADE_A"), F.col("N").alias("NA"))
-    sb = sizes.select(F.col("CO_UNIDADE").alias("UNIDADE_B"), F.col("N").alias("NB"))
-    j = inter.join(sa, "UNIDADE_A").join(sb, "UNIDADE_B").select(
+    return shared.select(
         "UNIDADE_A", "UNIDADE_B", (F.col("I") / (F.col("NA") + F.col("NB") - F.col("I"))).alias("JACCARD_EST")
-    )
-    return j.where(F.col("JACCARD_EST") >= F.lit(threshold))
+    ).where(F.col("JACCARD_EST") >= F.lit(threshold))
