@@ -127,6 +127,24 @@ def period_backfill(
     )
 
 
+def curated_workforce_by_period_range(
+    spark: SparkSession,
+    root: str,
+    first: str | None = None,
+    last: str | None = None,
+    state: int = 35,
+    as_of: dt.date | str | None = None,
+) -> DataFrame:
+    """Curated workforce of the months from ``first`` to ``last`` (by default
+    all), ``PERIODO`` first, in one job. Nothing is stored, so the result does
+    not depend on earlier runs."""
+    months = [
+        m for m in _months(read_table(spark, root, "work_assignments")) if (first is None or m >= first) and (last is None or m <= last)
+    ]
+    rows = curated_workforce_months(spark, root, months, state, resolve_as_of(spark, as_of))
+    return rows.select("PERIODO", *curate.WORKFORCE_COLUMNS, "DATA_INGESTAO")
+
+
 def services_backfill(
     spark: SparkSession, root: str, as_of: dt.date | str | None = None, state: int = 35, out: str | None = None
 ) -> DataFrame:

@@ -92,3 +92,14 @@ def test_stopped_backfill_keeps_finished_months(spark, sf0001, scratch, monkeypa
     monkeypatch.setattr(backfill, "MONTHS_PER_JOB", 100)
     backfill.period_backfill(spark, sf0001, as_of=as_of, out=scratch)
     assert finished and set(asked[0]) == set(_months(sf0001)) - finished
+
+
+def test_period_range_is_the_union_of_its_months(spark, sf0001):
+    as_of = dt.date(2024, 4, 15)
+    months = _months(sf0001)[3:5]
+    got = backfill.curated_workforce_by_period_range(spark, sf0001, *months, as_of=as_of)
+    single = [backfill.curated_workforce_by_period_range(spark, sf0001, m, m, as_of=as_of) for m in months]
+    assert spark_rows(got) == spark_rows(single[0].union(single[1])) != []
+    month = curation.curated_workforce(spark, sf0001, months[0], 35, as_of)
+    assert spark_rows(single[0].drop("PERIODO")) == spark_rows(month)
+    assert backfill.curated_workforce_by_period_range(spark, sf0001, months[1], months[0]).count() == 0
