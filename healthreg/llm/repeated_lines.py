@@ -79,8 +79,8 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     without repeated windows, with fewer than three lines, empty or NULL stay as
     they are; a text that is all repetition becomes empty. Rows that share a
     ``doc_id`` are one document delivered again and are not compared with each
-    other; rows without one come last. All columns are kept, and ``n_removed``
-    counts the removed windows.
+    other; nor are rows without one, which come last. All columns are kept, and
+    ``n_removed`` counts the removed windows.
     """
     windows = _windows(docs)
     repeated = aggregate_for_join(windows, "key", F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
@@ -89,7 +89,8 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
         F.col("version").alias("_version"),
         F.struct("key", "line", F.coalesce(F.col("doc_id") == F.col("first"), F.col("first").isNull()).alias("own")).alias("w"),
     )
-    covered = found.groupBy("_doc", "_version").agg(_later(F.collect_list("w")).alias("starts")).where(F.size("starts") > 0)
+    # a set, as rows of one document delivered again bring the same windows
+    covered = found.groupBy("_doc", "_version").agg(_later(F.collect_set("w")).alias("starts")).where(F.size("starts") > 0)
     rows = docs.select(F.struct("*").alias("row"))
     joined = rows.join(
         covered, F.col("row.doc_id").eqNullSafe(F.col("_doc")) & F.hash("row.text").eqNullSafe(F.col("_version")), "left"

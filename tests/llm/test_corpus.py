@@ -73,6 +73,15 @@ def test_repeated_passages_leave_later_documents(spark):
     assert repeated_lines.remove_repeated_lines(df.limit(0)).count() == 0
 
 
+def test_documents_delivered_again_keep_their_text(spark):
+    lines = "".join(f"This is line {i} of it.\n" for i in range(5))
+    unnamed = lines.replace("This", "Here")
+    rows = [(20, lines), (20, lines), (21, lines + "Own end."), (None, unnamed), (None, unnamed), (22, 2 * lines.replace("This", "There"))]
+    got = repeated_lines.remove_repeated_lines(documents(spark, rows)).collect()
+    want = [*rows[:2], (21, "Own end."), *rows[3:5], (22, lines.replace("This", "There"))]
+    assert sorted(((r.doc_id, r.text) for r in got), key=str) == sorted(want, key=str)
+
+
 def test_near_duplicate_groups_equal_brute_force(spark):
     rng = random.Random(2)
     rows = [(i, text(rng, rng.choice([3, 40, 80]))) for i in range(100, 130)]
