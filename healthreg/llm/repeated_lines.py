@@ -4,13 +4,16 @@ A passage counts as repeated when three consecutive lines of it are. Windows
 of three lines overlap, so a longer repeated passage is covered window by
 window, and the covered lines are cut out as merged ranges.
 
-A line ends at a line break. Paragraphs written as one long line are wrapped
-as well: after 8 words at the next sentence end, after 16 words in any case.
+A line ends at a line break. Paragraphs written as one long line are broken
+further, where their words decide: after the word that ranks lowest among its
+neighbours. A passage is so broken alike wherever it begins.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,14 +22,13 @@ from healthreg.llm.skew import aggregate_for_join
 from healthreg.sources.tables import read_table
 
 WINDOW = 3
-# Up to 7 words, then up to 8 more that end no sentence, then the last one with
-# the white space after it. Words of a line are separated by blanks only.
-LINE = r"(?:\S+[^\S\n]+){0,7}(?:\S*[^\s.!?][^\S\n]+){0,8}(?:\S+\s*|\s+)"
-
-
-def lines_of(text: str | Column) -> Column:
-    """The lines of a text with their white space; joined they are the text."""
-    return F.regexp_extract_all(text, F.lit(LINE), 0)
+# A line ends after a word that ranks lowest among so many on either side.
+REACH = 4
+# Words of a line at most, for text that repeats itself and has no lowest word.
+# A multiple of every period up to REACH, so that such lines are equal.
+LONGEST = 24
+# Rank of a word before a line break, below all others.
+LINE_END = -(2**40)
 
 
 def _bound(value: Column, function: Callable[[Column], Column]) -> Column:
@@ -35,6 +37,48 @@ def _bound(value: Column, function: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), function), 0)
 
 
+def _ranks(words: Column) -> Column:
+    """A rank for every word by itself and the one before; the last words of
+    sentences rank below others, so that lines end there if they can."""
+
+    def rank(word: Column, i: Column) -> Column:
+        sentence = word.contains(". ") | word.contains("! ") | word.contains("? ")
+        value = F.hash(word, F.get(words, i - 1)) - F.when(sentence, F.lit(2**32)).otherwise(F.lit(0))
+        return F.when(word.contains("\n"), F.lit(LINE_END)).otherwise(value)
+
+    return F.transform(words, rank)
+
+
+def _joined(words: Column) -> Column:
+    """The words of a text joined to lines."""
+
+    def starts(ranks: Column) -> Column:
+        def next_start(rank: Column, i: Column) -> Column:
+            beside = [c for k in range(1, REACH + 1) for c in (rank < F.get(ranks, i - k), rank <= F.get(ranks, i + k))]
+            return F.when((rank == LINE_END) | reduce(and_, beside), i + 1)
+
+        # a line break at the end of the text starts no line
+        found = F.filter(F.transform(ranks, next_start), lambda start: start < F.size(words))
+        return F.concat(F.array(F.lit(0)), found)
+
+    def end(starts: Column, i: Column) -> Column:
+        return F.coalesce(F.get(starts, i + 1), F.size(words))
+
+    def shortened(starts: Column) -> Column:
+        return F.flatten(F.transform(starts, lambda start, i: F.sequence(start, end(starts, i) - 1, F.lit(LONGEST))))
+
+    def lines(starts: Column) -> Column:
+        return F.transform(starts, lambda start, i: F.array_join(F.slice(words, start + 1, end(starts, i) - start), ""))
+
+    joined = _bound(_bound(_bound(_ranks(words), starts), shortened), lines)
+    return F.when(F.size(words) > 0, joined).otherwise(words)
+
+
+def lines_of(text: str | Column) -> Column:
+    """The lines of a text with their white space; joined they are the text."""
+    return _bound(F.regexp_extract_all(text, F.lit(r"\S+\s*|\s+"), 0), _joined)
+
+
 def _windows(docs: DataFrame) -> DataFrame:
     """Every window of three lines, known by the 64-bit hash ``key``."""
     hashes = F.transform(lines_of("text"), lambda line: F.xxhash64(F.btrim(line, F.lit(" \t\r\n"))))

@@ -82,6 +82,22 @@ def test_documents_delivered_again_keep_their_text(spark):
     assert sorted(((r.doc_id, r.text) for r in got), key=str) == sorted(want, key=str)
 
 
+def test_passages_within_long_lines_are_found_at_any_offset(spark):
+    rng = random.Random(6)
+    words = lambda n: " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
+    rows, passages = [], {}
+    for i in range(0, 400, 2):
+        passages[i + 1] = passage = words(51 + i // 10)
+        rows += [(i + k, f"{words(rng.randrange(30))} {passage} {words(rng.randrange(30))}") for k in (0, 1)]
+    got = by_id(repeated_lines.remove_repeated_lines(documents(spark, rows)))
+    left = {i: len(set(p.split()) & set(got[i].text.split())) / len(p.split()) for i, p in passages.items()}
+    assert sum(x == 1 for x in left.values()) <= 0.05 * len(left)
+    assert sum(left.values()) <= 0.3 * len(left)
+    assert all(got[i].text == t for i, t in rows if i % 2 == 0)
+    joined = documents(spark, rows + ODD).select("text", repeated_lines.lines_of("text").alias("lines"))
+    assert all("".join(r.lines) == r.text for r in joined.collect() if r.text is not None)
+
+
 def test_near_duplicate_groups_equal_brute_force(spark):
     rng = random.Random(2)
     rows = [(i, text(rng, rng.choice([3, 40, 80]))) for i in range(100, 130)]
