@@ -3,7 +3,8 @@
 Groups of equal texts are put in the order of their text's hash and cut into
 contiguous shards. The cuts minimise the largest shard: binary search finds the
 smallest capacity with which filling one shard after the other needs no more
-than the given number.
+than the given number. Within that capacity every shard ends near its fair
+share, so a text copied very often leaves the others as even as without it.
 
 The groups stay distributed. The driver sees sums over ranges of the hash, and
 splits those ranges further that lie around the cuts, until single groups stand
@@ -12,7 +13,7 @@ there. The cuts are then those of the full list of groups.
 
 from __future__ import annotations
 
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -68,20 +69,62 @@ def least_capacity(ends: list[int], shards: int) -> int:
     return low
 
 
+def fair_share(sizes: list[int], shards: int) -> int:
+    """What a shard holds when every group larger than that has its own."""
+    rest, large = sum(sizes), 0
+    for size in sorted(sizes, reverse=True)[: shards - 1]:
+        if size * (shards - large) <= rest:
+            break
+        rest, large = rest - size, large + 1
+    return max(1, -(-rest // (shards - large)))
+
+
+def even_cuts(sizes: list[int], capacity: int, shards: int) -> list[int]:
+    """Where shards near the fair share end, none above ``capacity`` and none
+    empty while there are groups for all."""
+    n, share = len(sizes), fair_share(sizes, shards)
+    ends = [0, *accumulate(sizes)]
+    # a group above the share counts as one share: it fills a shard by itself
+    level = [0, *accumulate(min(size, share) for size in sizes)]
+    large = [i for i, size in enumerate(sizes) if size > share]
+    last = fill(list(accumulate(reversed(sizes))), capacity, shards)
+    cuts, cut = [], 0
+    for left in range(shards - 1, 0, -1):
+        target = (level[-1] - level[cut]) / (left + 1)
+        # what lies before the next large group is dealt evenly by itself
+        wall = next((i for i in large if i > cut), n) if cut not in large else min(n, cut + 1)
+        before = level[wall] - level[cut]
+        target = level[cut] + before / max(1, round(before / max(1, target)))
+        near = bisect_left(level, target)
+        if near and target - level[near - 1] < level[near] - target:
+            near -= 1
+        least = min(n, max(cut + 1, n - last[left - 1]))
+        most = min(bisect_right(ends, ends[cut] + capacity) - 1, max(least, n - left))
+        cut = min(max(near, least), most)
+        cuts.append(cut)
+    return [*cuts, n]
+
+
 def shard_starts(groups: DataFrame, shards: int) -> list[int]:
     """The least key of every shard after the first; ``groups`` has ``key`` and
     ``size``. Fewer come back when there are fewer groups than shards."""
     ranges = sorted(_sums(groups, 64 - FIRST_BITS))
     while ranges:
-        ends = list(accumulate(r.size for r in ranges))
+        sizes = [r.size for r in ranges]
+        ends = list(accumulate(sizes))
         best = least_capacity(ends, shards)
-        cuts = fill(ends, best, shards)
+        cuts = even_cuts(sizes, best, shards)
+        backward = [len(ranges) - 1 - i for i in fill(list(accumulate(reversed(sizes))), best, shards)]
+        # Groups above the fair share must stand alone, and so must those beside
+        # the cuts.
+        share = fair_share(sizes, shards)
+        split = {r for r in ranges if r.groups > 1 and r.size > share}
+        split.update(ranges[j] for i in cuts for j in (i - 1, i) if 0 <= j < len(ranges) and ranges[j].groups > 1)
         # With single groups behind the cuts of this capacity and of the next
         # smaller one, finer ranges would change neither. Cuts move as ranges
         # split, later ones more, so ranges next to them are split as well.
-        split = set()
-        for tried in (cuts, fill(ends, best - 1, shards)):
-            if any(i < len(ranges) and ranges[i].groups > 1 for i in tried):
+        for tried in (fill(ends, best, shards), fill(ends, best - 1, shards), backward):
+            if any(0 <= i < len(ranges) and ranges[i].groups > 1 for i in tried):
                 for k, i in enumerate(tried):
                     around = range(max(0, i - k), min(i + k + 1, len(ranges)))
                     split.update(ranges[j] for j in around if ranges[j].groups > 1)
@@ -102,7 +145,7 @@ def deal_to_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
 
     A row weighs the UTF-8 bytes of its text plus 16. Rows of equal text share a
     shard, as do all rows without one, so a text copied very often can make its
-    shard larger than the others. Slots number the rows of a shard from 0
+    shard larger than the others, which stay nearly equal. Slots number the rows of a shard from 0
     without gaps. Repeated rows get slots of their own.
     """
     checkpoint_root(docs.sparkSession)

@@ -165,6 +165,24 @@ def test_shards_are_the_best_contiguous_cut(spark):
     assert sizes.max() == shards.least_capacity(ordered, 7)
 
 
+@pytest.mark.parametrize("place", [0, 150, 299])
+def test_a_text_copied_often_leaves_no_other_shard_empty(place):
+    rng = random.Random(place)
+    sizes = [rng.randrange(50, 150) for _ in range(300)]
+    sizes[place] = 15_000
+    cuts = shards.even_cuts(sizes, shards.least_capacity(list(itertools.accumulate(sizes)), 40), 40)
+    dealt = sorted(sum(sizes[a:b]) for a, b in itertools.pairwise([0, *cuts]))
+    assert len(dealt) == 40 and sum(dealt) == sum(sizes)
+    assert dealt[0] > 300 and dealt[-2] < 1_200 and dealt[-1] < 16_000
+
+
+def test_shards_beside_a_text_copied_often_are_filled(spark):
+    rng = random.Random(7)
+    rows = [(i, text(rng, 40)) for i in range(400)] + [(i, "copied " * 40) for i in range(400, 600)]
+    got = shards.deal_to_shards(documents(spark, rows), 20).groupBy("shard").count().collect()
+    assert len(got) == 20 and min(r["count"] for r in got) > 5
+
+
 def test_urls_are_judged_by_the_lists_of_their_time(spark):
     day = lambda d: dt.datetime(2024, 1, d)
     entries = [("a", "bad.example", True, day(5)), ("a", "bad.example", False, day(9)), ("b", "ok.example/x", True, day(1)), (None, "ok.example", True, day(1))]
