@@ -134,12 +134,13 @@ class TextEncoder:
     The tokenizer never joins text across a single space or line break between
     other characters; a space belongs to the word after it. So a text's ids are
     those of its words, and each new word is given to the tokenizer once. Texts
-    with longer white space are encoded whole.
+    with longer white space or with one of the tokenizer's added tokens, such as
+    an end mark, are encoded whole.
     """
 
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer = tokenizer
-        tokenizer.encode_special_tokens = True
+        self.added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         self.line_break = self._ids(["\n"])[0]
         space = tokenizer.encode(" ", add_special_tokens=False).tokens[0]
         vocabulary = tokenizer.get_vocab()
@@ -179,7 +180,7 @@ class TextEncoder:
         self._learn(self.spaced, spaced - odd, self._spaced_ids)
         result = []
         for text, split in zip(texts, lines):
-            if odd and any(not odd.isdisjoint(line) for line in split):
+            if any(token in text for token in self.added) or odd and any(not odd.isdisjoint(line) for line in split):
                 found = self._ids([text])[0]
             else:
                 found = self.line_break.join(

@@ -7,6 +7,7 @@ import datetime as dt
 import itertools
 import random
 import re
+import zlib
 
 import numpy as np
 import pytest
@@ -208,14 +209,16 @@ def test_benchmark_passages_map_to_the_text(spark):
 def test_token_files_give_back_all_ids(spark, scratch):
     rng = random.Random(4)
     rows = [(i, text(rng, 30) + "\n\n a  b") for i in range(50, 20, -1)] + ODD + [(None, "no id")]
+    rows += [(60, "a <|endoftext|> b"), (61, "a<|endoftext|>b\n<|endoftext|>")]  # made-up texts with an end mark
     files = token_files.write_token_files(documents(spark, rows), f"{scratch}/tokens")
     got = token_files.read_token_files(files).orderBy("start").collect()
     tokenizer = Tokenizer.from_file(token_files.default_tokenizer())
     ordered = sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0))
     start = 0
     for r, (i, t) in zip(got, ordered, strict=True):
-        n = len(tokenizer.encode(t or "", add_special_tokens=False).ids) + 1
-        assert (r.doc_id, r.start, r.n_tokens) == (i, start, n)
+        ids = [*tokenizer.encode(t or "", add_special_tokens=False).ids, token_files.END_ID]
+        n = len(ids)
+        assert (r.doc_id, r.start, r.n_tokens, r.ids_crc32) == (i, start, n, zlib.crc32(np.array(ids, "<u4").tobytes()))
         start += n
 
 
