@@ -105,12 +105,12 @@ def snapshot_csv_scan(spark: SparkSession, root: str, table: str = "tbEstabeleci
 
 
 def curated_csv_sink(spark: SparkSession, root: str, period: str | None = None, as_of: dt.date | str | None = None, out: str | None = None) -> DataFrame:
-    """Write the month's curated services as one named CSV file (replacing
-    that month's output only) and read the file back by position."""
+    """Write the month's curated services as CSV files in a folder of their own
+    (replacing that month's output only) and read them back by position."""
     period = resolve_period(spark, root, "facility_services", period)
     as_of = resolve_as_of(spark, as_of)
     out = out or state_dir(spark, "curated_csv", root)
-    path = write_curated(curation.curated_services(spark, root, period, 35, as_of), out, "curated_servicos", period, single_file=True)
+    path = write_curated(curation.curated_services(spark, root, period, 35, as_of), out, "curated_servicos", period)
     return read_csv_rows(spark, path, CURATED_SERVICOS)
 
 

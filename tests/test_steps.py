@@ -3,6 +3,7 @@ import io
 import zipfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from healthreg.plans import steps
 from tests.oracle import assert_same_bag, duck, spark_rows
@@ -29,6 +30,19 @@ def test_curated_csv_sink_round_trip(spark, sf001, scratch):
     assert_same_bag(steps.curated_csv_sink(spark, sf001, out=scratch), sf001, steps.CURATED_CSV_SINK_SQL)
 
 
+def test_curated_csv_sink_writes_in_parallel(spark, sf001, scratch):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        got = steps.curated_csv_sink(spark, sf001, out=scratch)
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert len({r[0] for r in got.select(F.input_file_name()).distinct().collect()}) > 1
+
+
 def test_snapshot_csv_scan_equals_member_parsed_directly(spark, sf001, scratch):
     got = steps.snapshot_csv_scan(spark, sf001, out=scratch)
     archives = duck(sf001).execute("SELECT path, content FROM snapshot_archives").fetchall()
