@@ -7,17 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from healthreg.operators import approx
-from healthreg.plans.backfill import write_months
 from healthreg.session import state_dir
-from healthreg.sinks.files import path_exists
+from healthreg.sinks.versions import read_version, replace_parts
 from healthreg.sources.tables import read_table
 
 SKETCH_SCHEMA = T.StructType(
     [
         T.StructField("STATE", T.StringType()),
         T.StructField("SKETCH", T.BinaryType()),
-        T.StructField("MONTH_ROWS", T.LongType()),
-        T.StructField("LAST_LOADED", T.StringType()),
+        T.StructField("CONTENT", T.StringType()),
         T.StructField("PERIODO", T.StringType()),
     ]
 )
@@ -26,27 +24,22 @@ SKETCH_SCHEMA = T.StructType(
 def approx_distinct_professionals(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Estimated distinct professionals per state and month (within 5%).
 
-    Sketches are kept per state and month under ``<out>/sketches``, with the
-    month's row count and latest arrival. A run sketches the months, of any
-    age, for which these have changed, and answers from the stored sketches.
+    Sketches are kept per state and month under ``<out>/sketches``, with a
+    checksum of the month's rows. A run sketches the months, of any age, whose
+    checksum has changed, and answers from the stored sketches.
     """
     out = out or state_dir(spark, "professional_sketches", root)
     target = f"{out}/sketches"
     wa = read_table(spark, root, "work_assignments")
-    loaded = wa.groupBy("PERIODO").agg(
-        F.count(F.lit(1)).alias("MONTH_ROWS"), F.max("DT_CARGA").cast("string").alias("LAST_LOADED")
-    )
-    current = {r.PERIODO: (r.MONTH_ROWS, r.LAST_LOADED) for r in loaded.collect()}  # one row a month
-    stored = {}
-    if path_exists(spark, target):
-        marks = spark.read.schema(SKETCH_SCHEMA).parquet(target).select("PERIODO", "MONTH_ROWS", "LAST_LOADED").distinct()
-        stored = {r.PERIODO: (r.MONTH_ROWS, r.LAST_LOADED) for r in marks.collect()}
+    content = F.sum(F.xxhash64("CO_UNIDADE", "CO_PROFISSIONAL_SUS").cast("decimal(38, 0)")).cast("string")
+    current = dict(wa.groupBy("PERIODO").agg(content).collect())  # one row a month
+    stored = dict(read_version(spark, target, SKETCH_SCHEMA, "PERIODO").select("PERIODO", "CONTENT").distinct().collect())
     changed = [month for month, mark in current.items() if stored.get(month) != mark]
     if changed:
         rows = wa.where(F.col("PERIODO").isin(changed))
-        marks = spark.createDataFrame([(m, *current[m]) for m in changed], "PERIODO string, MONTH_ROWS long, LAST_LOADED string")
-        write_months(approx.professional_sketches(rows).join(marks, "PERIODO"), target, changed, SKETCH_SCHEMA)
-    return approx.sketch_estimates(spark.read.schema(SKETCH_SCHEMA).parquet(target).where(F.col("PERIODO").isin(list(current))))
+        marks = spark.createDataFrame([(m, current[m]) for m in changed], "PERIODO string, CONTENT string")
+        replace_parts(approx.professional_sketches(rows).join(marks, "PERIODO"), target, "PERIODO", changed)
+    return approx.sketch_estimates(read_version(spark, target, SKETCH_SCHEMA, "PERIODO").where(F.col("PERIODO").isin(list(current))))
 
 
 def approx_hours_quantiles(spark: SparkSession, root: str) -> DataFrame:

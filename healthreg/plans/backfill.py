@@ -1,8 +1,8 @@
 """Resumable backfills of the curated tables over every month, and the
 month upsert of a workforce history table.
 
-Curated output is kept as a table partitioned by ``PERIODO``; a month is
-always replaced whole (dynamic partition overwrite), never appended to.
+Curated output is kept as a versioned table with one part for each ``PERIODO``;
+a month is always replaced whole and in one step, never appended to.
 Pending months are curated some at a time in one job that joins on the month
 as well as on the keys, instead of one job per month. Completed months are
 recorded in a progress table together with the ingestion date as soon as their
@@ -22,8 +22,8 @@ from healthreg.operators import curate
 from healthreg.plans._params import resolve_as_of
 from healthreg.plans.curation import STATE_35_SQL
 from healthreg.session import state_dir
-from healthreg.sinks.files import clustered_for_write, path_exists
-from healthreg.sinks.tables import stage
+from healthreg.sinks.files import path_exists
+from healthreg.sinks.versions import read_version, replace_parts
 from healthreg.sources.tables import read_table
 
 # Months curated in one job.
@@ -49,27 +49,9 @@ def _months(df: DataFrame) -> list[str]:
 def _done(spark: SparkSession, out: str, as_of: dt.date) -> set[str]:
     if not path_exists(spark, f"{out}/_progress"):
         return set()
-    progress = spark.read.schema(PROGRESS_SCHEMA).parquet(f"{out}/_progress")
-    return {r[0] for r in progress.where(F.col("AS_OF") == F.lit(as_of)).select("PERIODO").distinct().collect()}
-
-
-def write_months(df: DataFrame, path: str, months: list[str], schema: T.StructType) -> None:
-    """Replace whole month partitions of ``path`` with ``df`` (which holds
-    ``PERIODO``). Months of ``months`` without rows are replaced by empty
-    partitions, so no stale rows survive."""
-    spark = df.sparkSession
-    staged = stage(df, "months")  # computed once; its months are read from the copy
-    written = {r[0] for r in staged.select("PERIODO").distinct().collect()}
-    (
-        clustered_for_write(staged, ["PERIODO"])
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("PERIODO")
-        .parquet(path)
-    )
-    empty = spark.createDataFrame([], T.StructType([f for f in schema.fields if f.name != "PERIODO"]))
-    for m in sorted(set(months) - written):
-        empty.write.mode("overwrite").parquet(f"{path}/PERIODO={m}")
+    # a later run replaced the rows of earlier ones, so only it counts
+    last = spark.read.schema(PROGRESS_SCHEMA).parquet(f"{out}/_progress").groupBy("PERIODO").agg(F.max_by("AS_OF", "DONE_AT").alias("AS_OF"))
+    return {r[0] for r in last.where(F.col("AS_OF") == F.lit(as_of)).select("PERIODO").collect()}
 
 
 def _record(spark: SparkSession, out: str, months: list[str], as_of: dt.date) -> None:
@@ -83,9 +65,9 @@ def _backfill(spark, root, out, as_of, fact, build, schema, lead):
     pending = [m for m in months if m not in _done(spark, out, as_of)]
     for start in range(0, len(pending), MONTHS_PER_JOB):
         some = pending[start : start + MONTHS_PER_JOB]
-        write_months(build(some), f"{out}/data", some, schema)
+        replace_parts(build(some), f"{out}/data", "PERIODO", some)
         _record(spark, out, some, as_of)
-    data = spark.read.schema(schema).parquet(f"{out}/data").where(F.col("PERIODO").isin(months))
+    data = read_version(spark, f"{out}/data", schema, "PERIODO").where(F.col("PERIODO").isin(months))
     return data.select("PERIODO", *lead, "DATA_INGESTAO")
 
 
@@ -160,12 +142,12 @@ def services_backfill(
 
 
 def upsert_month(spark: SparkSession, history_path: str, rows: DataFrame, period: str) -> DataFrame:
-    """Replace month ``period`` of a history table partitioned by ``PERIODO``
-    with ``rows`` (curated workforce without ``PERIODO``), leaving the other
-    months untouched, and return the table. Running it twice gives the same
-    table: the month's partition is swapped, never appended to."""
-    write_months(rows.withColumn("PERIODO", F.lit(period)), history_path, [period], WORKFORCE_HISTORY_SCHEMA)
-    return spark.read.schema(WORKFORCE_HISTORY_SCHEMA).parquet(history_path).select(
+    """Replace month ``period`` of a versioned history table with ``rows``
+    (curated workforce without ``PERIODO``), leaving the other months untouched,
+    and return the table. Readers see the old month or the new one, never an
+    empty or doubled one, and running it twice gives the same table."""
+    replace_parts(rows.withColumn("PERIODO", F.lit(period)), history_path, "PERIODO", [period])
+    return read_version(spark, history_path, WORKFORCE_HISTORY_SCHEMA, "PERIODO").select(
         "PERIODO", *curate.WORKFORCE_COLUMNS, "DATA_INGESTAO"
     )
 

@@ -8,8 +8,8 @@ from healthreg.operators import history as hist
 from healthreg.operators import names, scd2
 from healthreg.plans.reports import STRIP
 from healthreg.session import state_dir
-from healthreg.sinks.files import clustered_for_write, path_exists
-from healthreg.sinks.tables import stage
+from healthreg.sinks.files import clustered_for_write
+from healthreg.sinks.versions import read_version, replace_table
 from healthreg.sources.tables import read_table
 
 
@@ -56,16 +56,13 @@ def population_code_repair(spark: SparkSession, root: str) -> DataFrame:
 def facility_history_scd2(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Merge every month that the stored history does not hold yet, older ones
     included, into the versioned facility history table
-    (``<out>/facility_history``) and return it."""
+    (``<out>/facility_history``) and return it. A facility's closed and new
+    versions appear together, in one step."""
     out = out or state_dir(spark, "facility_history", root)
     target = f"{out}/facility_history"
-    if path_exists(spark, target):
-        history = spark.read.schema(scd2.HISTORY_SCHEMA).parquet(target)
-    else:
-        history = spark.createDataFrame([], scd2.HISTORY_SCHEMA)
-    merged = stage(scd2.merge_months(history, read_table(spark, root, "facility_registry")), "facility_history")
-    merged.write.mode("overwrite").parquet(target)
-    return spark.read.schema(scd2.HISTORY_SCHEMA).parquet(target)
+    history = read_version(spark, target, scd2.HISTORY_SCHEMA)
+    replace_table(scd2.merge_months(history, read_table(spark, root, "facility_registry")), target)
+    return read_version(spark, target, scd2.HISTORY_SCHEMA)
 
 
 DEDUP_COLUMNS = (

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from healthreg.functions.periods import default_period
 from healthreg.operators import curate
 from healthreg.plans._params import resolve_as_of
-from healthreg.session import state_dir
+from healthreg.session import qualified, state_dir
 from healthreg.sinks.contracts import CURATED_ESTABELECIMENTOS, CURATED_SERVICOS, count_violating_rows
 from healthreg.sinks.files import path_exists, write_curated
 from healthreg.sinks.jdbc import refresh_jdbc
-from healthreg.sinks.tables import create_table, read_csv_rows, replace_contents, stage
+from healthreg.sinks.tables import create_table, load_checked, loaded_label, read_csv_rows, stage
 from healthreg.sources import archives as arch
 from healthreg.sources.delimited import read_delimited, with_line_breaks
 from healthreg.sources.tables import read_table
@@ -36,31 +36,24 @@ def pending_periods(spark: SparkSession, root: str) -> DataFrame:
     return arch.pending(read_table(spark, root, "snapshot_archives"), read_table(spark, root, "extraction_manifest"))
 
 
-def manifest_in(spark: SparkSession, root: str, out: str) -> DataFrame:
-    """The manifest a landing run starts from: the given extraction
-    manifest plus what earlier runs recorded under ``<out>/manifest``."""
-    given = read_table(spark, root, "extraction_manifest").select(*[c.split()[0] for c in arch.MANIFEST_SCHEMA.split(", ")])
-    if path_exists(spark, f"{out}/manifest"):
-        return given.unionByName(spark.read.schema(arch.MANIFEST_SCHEMA).parquet(f"{out}/manifest"))
-    return given
-
-
 def land_and_record(spark: SparkSession, archives: DataFrame, manifest: DataFrame, out: str) -> DataFrame:
-    """Land pending archives under ``<out>/members`` and persist the manifest
-    afterwards as ``<out>/manifest``; returns that manifest."""
-    kept, landed = arch.land(archives, manifest, f"{out}/members")
-    landed = stage(landed, "landed")  # members are written exactly once, here
-    after = stage(kept.unionByName(landed), "manifest")
-    after.write.mode("overwrite").parquet(f"{out}/manifest")
-    return after
+    """Land the archives that neither ``manifest`` nor an earlier run calls
+    complete under ``<out>/members``, and return the manifest afterwards.
+
+    ``<out>/journal`` gets an entry as soon as an archive has landed whole, so
+    after a stop the next run extracts only the rest."""
+    out = qualified(spark, out)
+    done = arch.complete_archives(archives, manifest).select("path").union(arch.read_journal(spark, f"{out}/journal").select("ARCHIVE_PATH"))
+    arch.land(archives.join(done.distinct(), "path", "left_anti"), f"{out}/members", f"{out}/journal")
+    return stage(arch.settled(archives, manifest, arch.read_journal(spark, f"{out}/journal")), "manifest")
 
 
 def snapshot_landing(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Extract every pending monthly archive into per-month folders, once,
     and return the manifest after the run. A rerun after a stop extracts
-    only what the manifest does not record as landed."""
+    only the archives that had not landed whole."""
     out = out or state_dir(spark, "landing", root)
-    return land_and_record(spark, read_table(spark, root, "snapshot_archives"), manifest_in(spark, root, out), out)
+    return land_and_record(spark, read_table(spark, root, "snapshot_archives"), read_table(spark, root, "extraction_manifest"), out)
 
 
 def snapshot_schema_check(spark: SparkSession, root: str) -> DataFrame:
@@ -69,6 +62,10 @@ def snapshot_schema_check(spark: SparkSession, root: str) -> DataFrame:
     return arch.member_shapes(read_table(spark, root, "snapshot_archives"), curate.REQUIRED_COLUMNS)
 
 
+# Serving tables of a refresh, by the argument that names them.
+SERVING_TABLES = {"services_table": "CURATED_SERVICOS", "workforce_table": "CURATED_ESTABELECIMENTOS"}
+
+
 class UnsoundArchives(ValueError):
     """A month's archives are corrupt or unsafe, or lack a table; nothing was curated."""
 
@@ -81,38 +78,49 @@ class RefreshRejected(RuntimeError):
         self.report = report
 
 
-def without_lost_members(spark: SparkSession, manifest: DataFrame, dest: str, period: str) -> DataFrame:
-    """The manifest without the archives of ``period`` whose members are not
-    all under ``dest``, so that these are landed again."""
-    recorded = manifest.where(F.col("PERIODO") == F.lit(period)).select("ARCHIVE_PATH", "MEMBER_NAME").distinct().collect()
-    lost = {r[0] for r in recorded if not path_exists(spark, arch.member_path(dest, r[0], period, r[1]))}
-    return manifest.where(~F.col("ARCHIVE_PATH").isin(sorted(lost)))
+def land_month(spark: SparkSession, archives: DataFrame, period: str, out: str) -> dict[str, list[str]]:
+    """Land one month's archives under ``<out>/members``, unless an earlier run
+    did and all their members are still there. Returns the paths of every raw
+    table's members; of those with equal bytes, as when a month is delivered
+    twice, only one."""
+    out = qualified(spark, out)
+    paths = sorted(r[0] for r in archives.select("path").collect())
+
+    def recorded():
+        landed = arch.read_journal(spark, f"{out}/journal").where(F.col("ARCHIVE_PATH").isin(paths))
+        return landed.orderBy("ARCHIVE_PATH").collect()
 
+    def path_of(entry) -> str:
+        return arch.member_path(f"{out}/members", entry.ARCHIVE_PATH, period, entry.MEMBER_NAME)
 
-def read_raw_month(spark: SparkSession, dest: str, period: str, archive_paths: list[str]) -> dict[str, DataFrame]:
-    """The seven raw tables of ``period``: each the union of its members over
-    the month's archives, read by header as ISO-8859-1 text. An archive may lack
-    a table that another one holds. A table without any member and a missing
-    required column raise before anything is curated; a record with too few or
-    too many fields fails the job that reads it."""
+    entries = recorded()
+    lost = {e.ARCHIVE_PATH for e in entries if not path_exists(spark, path_of(e))}
+    missing = [p for p in paths if p in lost or all(e.ARCHIVE_PATH != p for e in entries)]
+    if missing:
+        arch.land(archives.where(F.col("path").isin(missing)), f"{out}/members", f"{out}/journal")
+        entries = recorded()
     members = {}
     for table in curate.REQUIRED_COLUMNS:
-        paths = [arch.member_path(dest, path, period, f"{table}{period}.csv") for path in archive_paths]
-        members[table] = [path for path in paths if path_exists(spark, path)]
-        if not members[table]:
-            raise UnsoundArchives(f"no archive of {period} holds {table}")
+        by_content = {e.SHA256: path_of(e) for e in reversed(entries) if e.MEMBER_NAME == f"{table}{period}.csv"}
+        members[table] = sorted(by_content.values())
+    return members
+
+
+def read_raw_month(spark: SparkSession, members: dict[str, list[str]]) -> dict[str, DataFrame]:
+    """The seven raw tables of a month, each the union of its members, read by
+    header as ISO-8859-1 text. A table without any member and a missing required
+    column raise before anything is curated; a record with too few or too many
+    fields fails the job that reads it."""
+    lacking = [table for table in curate.REQUIRED_COLUMNS if not members[table]]
+    if lacking:
+        raise UnsoundArchives(f"no archive of the month holds {', '.join(lacking)}")
     broken = with_line_breaks(spark, [path for paths in members.values() for path in paths])
     tables = {}
     for table, required in curate.REQUIRED_COLUMNS.items():
-        multiline = f"{table}{period}.csv" in broken
-        frames = [
-            read_delimited(spark, path, sep=";", encoding="ISO-8859-1", required=required, multiline=multiline, strict=True)
-            for path in members[table]
-        ]
-        df = frames[0]
-        for other in frames[1:]:
-            df = df.unionByName(other, allowMissingColumns=True)
-        tables[table] = df
+        for path in members[table]:
+            multiline = path.rsplit("/", 1)[1] in broken
+            df = read_delimited(spark, path, sep=";", encoding="ISO-8859-1", required=required, multiline=multiline, strict=True)
+            tables[table] = tables[table].unionByName(df, allowMissingColumns=True) if table in tables else df
     return tables
 
 
@@ -141,8 +149,8 @@ def monthly_refresh(
     date), and ``as_of`` is the one ingestion date of the whole run. The
     month's archives are checked first: a corrupt or unsafe one fails the run
     before anything is written; other files named for the month are ignored.
-    Archives are landed once (a rerun skips what the manifest records and the
-    landing folder still holds), the curated tables are written as
+    Archives are landed once (a rerun skips those whose members the landing
+    folder still holds), members delivered twice count once, the curated tables are written as
     CSV replacing only this month's folders, and each serving table is
     replaced only when all its rows fit the schema; otherwise it keeps its
     rows and its report row says ``LOADED = false``.
@@ -160,9 +168,7 @@ def monthly_refresh(
         raise UnsoundArchives(f"archives of {period} cannot be used: {unsound}")
     paths = sorted(r.path for r in checks)
 
-    manifest = without_lost_members(spark, manifest_in(spark, root, out), f"{out}/members", period)
-    land_and_record(spark, month, manifest, out)
-    raw = read_raw_month(spark, f"{out}/members", period, paths)
+    raw = read_raw_month(spark, land_month(spark, month.where(F.col("path").isin(paths)), period, out))
 
     facilities = curate.facility_municipality(raw["tbEstabelecimento"], raw["tbMunicipio"], state)
     facilities = stage(facilities, "facilities")  # shared by both outputs; computed once
@@ -192,7 +198,7 @@ def monthly_refresh(
         if bad == 0:
             if catalog_tables:
                 create_table(spark, table, contract, f"{out}/tables/{table.lower()}")
-                replace_contents(spark, text, table, contract)
+                load_checked(spark, text, table, contract, label=period)
             if jdbc_url:
                 refresh_jdbc(text, jdbc_url, table, contract, jdbc_properties)
         report.append((contract.name, period, rows, bad, bad == 0))
@@ -211,18 +217,24 @@ def run_monthly_refresh(spark: SparkSession, root: str, **kwargs) -> DataFrame:
     return report
 
 
-def refresh_latest_month(spark: SparkSession, root: str, as_of: dt.date | str | None = None, out: str | None = None) -> DataFrame:
+def refresh_latest_month(
+    spark: SparkSession, root: str, as_of: dt.date | str | None = None, out: str | None = None, **kwargs
+) -> DataFrame:
     """Catch-up refresh of the newest month whose archives are all sound.
 
     Months are tried newest first by archive name; only the candidate
     month's archives are opened, and a month with an unsound archive is
-    skipped before anything is written for it.
+    skipped before anything is written for it. Months older than the one that a
+    serving table holds are not tried: they would replace newer rows.
     """
+    held = [loaded_label(spark, kwargs.get(name, table)) or "" for name, table in SERVING_TABLES.items()]
     listing = read_table(spark, root, "snapshot_archives")
     periods = sorted({r[0] for r in listing.select(arch.name_period_col()).distinct().collect() if r[0]}, reverse=True)
     for period in periods:
+        if period < max(held):
+            raise UnsoundArchives(f"no month from {max(held)} on, which the serving tables hold, has only sound archives")
         try:
-            return monthly_refresh(spark, root, period=period, as_of=as_of, out=out)
+            return monthly_refresh(spark, root, period=period, as_of=as_of, out=out, **kwargs)
         except UnsoundArchives:
             continue
     raise FileNotFoundError("no sound monthly archive in the landing listing")

@@ -92,16 +92,13 @@ def snapshot_csv_scan(spark: SparkSession, root: str, table: str = "tbEstabeleci
     """Land the newest month whose archives are sound (once) and read one of
     its raw tables by header, as ISO-8859-1 text."""
     out = out or state_dir(spark, "landing", root)
-    listing = read_table(spark, root, "snapshot_archives").where(arch.name_period_col().isNotNull())
-    status = arch.integrity(listing).groupBy("PERIODO").agg(
-        F.bool_and(F.col("STATUS") == "ok").alias("sound"), F.collect_list("path").alias("paths")
-    )
-    best = status.where("sound").orderBy(F.desc("PERIODO")).first()
-    if best is None:
-        raise FileNotFoundError("no sound monthly archive in the landing listing")
-    month = listing.where(F.col("path").isin(best.paths))
-    landing.land_and_record(spark, month, landing.manifest_in(spark, root, out), out)
-    return landing.read_raw_month(spark, f"{out}/members", best.PERIODO, sorted(best.paths))[table]
+    listing = read_table(spark, root, "snapshot_archives").withColumn("PERIODO", arch.name_period_col())
+    periods = sorted((r[0] for r in listing.select("PERIODO").distinct().collect() if r[0]), reverse=True)
+    for period in periods:  # most often the newest month is sound, and no other archive is opened
+        month = listing.where(F.col("PERIODO") == period).drop("PERIODO")
+        if arch.integrity(month).where("STATUS != 'ok'").isEmpty():
+            return landing.read_raw_month(spark, landing.land_month(spark, month, period, out))[table]
+    raise FileNotFoundError("no sound monthly archive in the landing listing")
 
 
 def curated_csv_sink(spark: SparkSession, root: str, period: str | None = None, as_of: dt.date | str | None = None, out: str | None = None) -> DataFrame:

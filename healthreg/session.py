@@ -52,7 +52,15 @@ def checkpoint_root(spark: SparkSession) -> str:
         )
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(base)
-    return base.rstrip("/")
+    return qualified(spark, base).rstrip("/")
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme. A path without one belongs to Spark's default
+    file system, which Python code in tasks cannot know."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(conf).makeQualified(p).toString()
 
 
 def state_dir(spark: SparkSession, job: str, root: str) -> str:

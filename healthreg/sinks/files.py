@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """(Hadoop file system, Hadoop path) of a path."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
@@ -32,7 +33,7 @@ def write_curated(df: DataFrame, root: str, name: str, period: str, single_file:
     out.write.mode("overwrite").option("header", True).option("escape", '"').csv(folder)
     if not single_file:
         return folder
-    fs, p = _fs(df.sparkSession, folder)
+    fs, p = file_system(df.sparkSession, folder)
     parts = [s.getPath() for s in fs.listStatus(p) if s.getPath().getName().startswith("part-")]
     if len(parts) != 1:
         raise RuntimeError(f"expected one part file in {folder}, found {len(parts)}")
@@ -44,7 +45,7 @@ def write_curated(df: DataFrame, root: str, name: str, period: str, single_file:
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its (Hadoop) file system."""
-    fs, p = _fs(spark, path)
+    fs, p = file_system(spark, path)
     return bool(fs.exists(p))
 
 

@@ -1,10 +1,9 @@
 """Typed serving tables in the Spark catalog.
 
 A table is declared from its contract (``CREATE TABLE ... USING parquet``)
-and replaced all or nothing: rows are validated, conformed and staged as a
-written table in shared storage first, and only then copied over the target
-with ``INSERT OVERWRITE``. A failure during validation or staging leaves the
-target's rows as they were.
+and replaced all or nothing: rows are validated, typed and written to a new
+folder, and only then does the catalog point the table there. A failure at any
+step leaves the target's rows as they were.
 """
 
 from __future__ import annotations
@@ -15,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from healthreg.session import checkpoint_root
+from healthreg.sinks import versions
 from healthreg.sinks.contracts import TableContract, bind, check_identifier, conform, count_violating_rows
 from healthreg.sources.delimited import NULL_MARKER
 
@@ -39,13 +39,38 @@ class SchemaViolation(ValueError):
 
 
 def create_table(spark: SparkSession, table: str, contract: TableContract, location: str | None = None) -> None:
-    """Declare ``table`` from ``contract`` unless it exists. With a
-    ``location`` the table's files live there (and survive the session)."""
+    """Declare ``table`` from ``contract`` unless it exists. The versions of its
+    rows live under ``location``, by default under the warehouse folder; a
+    session whose catalog does not know the table finds the newest one there."""
     check_identifier(table)
-    if location is not None and "'" in location:
-        raise ValueError(f"location may not contain a quote: {location!r}")
-    where = f" LOCATION '{location}'" if location else ""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({contract.ddl}) USING parquet{where}")
+    location = location or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{table.lower()}"
+    newest = next(iter(versions.current(spark, location).values()), None)
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {table} ({contract.ddl}) USING parquet "
+        f"LOCATION {_quoted(versions.version_folder(location, newest or 'none'))}"
+    )
+
+
+def _quoted(path: str) -> str:
+    if "'" in path:
+        raise ValueError(f"location may not contain a quote: {path!r}")
+    return f"'{path}'"
+
+
+def versions_of(spark: SparkSession, table: str) -> str:
+    """The folder that holds the versions of a catalog table's rows; a table
+    declared elsewhere gets one beside its own folder."""
+    check_identifier(table)
+    location = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first()["data_type"].rstrip("/")
+    parent, name = location.rsplit("/", 1)
+    return parent if name.startswith("VERSION=") else f"{location}.versions"
+
+
+def loaded_label(spark: SparkSession, table: str) -> str | None:
+    """What the rows of ``table`` were labelled with when they were loaded."""
+    if not spark.catalog.tableExists(table):
+        return None
+    return next(iter(versions.current(spark, versions_of(spark, table))), None)
 
 
 def describe(spark: SparkSession, table: str) -> list[tuple[int, str, str]]:
@@ -64,22 +89,28 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def load_checked(spark: SparkSession, rows: DataFrame, table: str, contract: TableContract, label: str = "") -> DataFrame:
+    """Replace all rows of ``table`` with ``rows``, which fit ``contract``: they
+    are written beside the current ones, and then the table is pointed to them."""
+    folder = versions.replace_table(conform(rows, contract), versions_of(spark, table), label)
+    spark.sql(f"ALTER TABLE {table} SET LOCATION {_quoted(folder)}")
+    spark.catalog.refreshTable(table)
+    return spark.table(table)
+
+
 def replace_contents(spark: SparkSession, text_rows: DataFrame, table: str, contract: TableContract) -> DataFrame:
     """Replace all rows of ``table`` with ``text_rows`` typed by ``contract``.
 
     ``text_rows`` is bound by position. Any violating row raises
     :class:`SchemaViolation` before the table is touched. The table's
-    definition is kept (``INSERT OVERWRITE``, not drop and create).
+    definition is kept.
     """
     check_identifier(table)
-    bound = bind(text_rows, contract)
-    staged_text = stage(bound, f"{contract.name.lower()}-text")
+    staged_text = stage(bind(text_rows, contract), f"{contract.name.lower()}-text")
     bad = count_violating_rows(staged_text, contract)
     if bad:
         raise SchemaViolation(table, bad)
-    typed = stage(conform(staged_text, contract), contract.name.lower())
-    typed.write.insertInto(table, overwrite=True)
-    return spark.table(table)
+    return load_checked(spark, staged_text, table, contract)
 
 
 def read_csv_rows(spark: SparkSession, path: str, contract: TableContract, sep: str = ",", encoding: str = "UTF-8") -> DataFrame:

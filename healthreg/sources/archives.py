@@ -14,15 +14,17 @@ import zipfile
 import zlib
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from healthreg.session import ship_package
+from healthreg.sinks.files import path_exists
 from healthreg.sinks.tables import stage
 from healthreg.sources import zipmembers as zm
 
 INTEGRITY_SCHEMA = "path string, PERIODO string, STATUS string, N_MEMBERS int"
 MANIFEST_SCHEMA = "PERIODO string, ARCHIVE_PATH string, MEMBER_NAME string, QT_LINHAS bigint, DT_CONCLUSAO timestamp"
+JOURNAL_SCHEMA = MANIFEST_SCHEMA + ", SHA256 string"
 SHAPE_SCHEMA = (
     "ARCHIVE_PATH string, MEMBER_NAME string, TABLE_NAME string, MISSING array<string>, "
     "EXTRA array<string>, RECORDS bigint, BAD_RECORDS bigint"
@@ -110,62 +112,75 @@ def pending(archives: DataFrame, manifest: DataFrame) -> DataFrame:
     return named.join(done, "path", "left_anti").select(name_period_col().alias("PERIODO"), F.col("path").alias("ARCHIVE_PATH"))
 
 
-def land(archives: DataFrame, manifest: DataFrame, dest: str) -> tuple[DataFrame, DataFrame]:
-    """Extract every archive that is not done into ``dest``.
+def read_journal(spark: SparkSession, journal: str) -> DataFrame:
+    """The members that landing runs recorded, one row each, with the digests
+    of their contents."""
+    if not path_exists(spark, journal):
+        return spark.createDataFrame([], JOURNAL_SCHEMA)
+    return spark.read.schema(JOURNAL_SCHEMA).json(journal)
+
+
+def settled(archives: DataFrame, manifest: DataFrame, landed: DataFrame) -> DataFrame:
+    """The manifest after a run: what was ``landed``, and the latest records of
+    archives that ``manifest`` calls complete or that are not in the listing."""
+    named = [field.split()[0] for field in MANIFEST_SCHEMA.split(", ")]
+    done = complete_archives(archives, manifest).select("path").union(landed.select("ARCHIVE_PATH")).distinct()
+    latest = latest_records(manifest.select(named).unionByName(landed.select(named)))
+    return latest.join(done, latest["ARCHIVE_PATH"] == done["path"], "left_semi").unionByName(
+        latest.join(archives.select("path"), latest["ARCHIVE_PATH"] == archives["path"], "left_anti").join(
+            done, latest["ARCHIVE_PATH"] == done["path"], "left_anti"
+        )
+    )
+
+
+def _entry(period: str, path: str, member: str, records: int, digest: str) -> dict:
+    now = dt.datetime.now(dt.timezone.utc).isoformat(timespec="microseconds")
+    return {"PERIODO": period, "ARCHIVE_PATH": path, "MEMBER_NAME": member, "QT_LINHAS": int(records), "DT_CONCLUSAO": now, "SHA256": digest}
+
 
-    Returns (kept, landed): the manifest rows kept for done archives (one per
-    member, the latest) and the rows of members landed now. A member lands
-    under ``dest/<batch folder>/<PERIODO>/<MEMBER_NAME>`` and gets its row
-    only once written completely. Archives that cannot be read, or hold a
-    member whose name would leave the destination, write nothing and get no
-    rows; files that are not ZIP archives are ignored. Input is never deleted.
+def land(archives: DataFrame, dest: str, journal: str) -> None:
+    """Extract every monthly archive of the listing into ``dest``.
+
+    A member lands under ``dest/<batch folder>/<PERIODO>/<MEMBER_NAME>``. Once
+    all members of an archive are in place, its file is added to ``journal``, so
+    a run that stops half way has recorded what it finished. Archives that
+    cannot be read, or hold a member whose name would leave the destination,
+    write nothing and are not recorded; files that are not ZIP archives are
+    ignored. Input is never deleted.
     """
-    known = archives.select("path")
-    done = complete_archives(archives, manifest).select("path")
-    latest = latest_records(manifest)
-    kept = latest.join(done, latest["ARCHIVE_PATH"] == done["path"], "left_semi").unionByName(
-        latest.join(known, latest["ARCHIVE_PATH"] == known["path"], "left_anti")
-    )
-    todo = (
-        with_content(archives).select("path", "content", name_period_col().alias("PERIODO"), batch_col().alias("BATCH"))
-        .where(F.col("PERIODO").isNotNull())
-        .join(done, "path", "left_anti")
-    )
+    named = with_content(archives).select("path", "content", name_period_col().alias("PERIODO"), batch_col().alias("BATCH"))
+    todo = named.where(F.col("PERIODO").isNotNull())
 
     def extract(batches):
         for pdf in batches:
-            rows = []
             for path, content, period, batch in zip(pdf["path"], pdf["content"], pdf["PERIODO"], pdf["BATCH"]):
                 status, _, _ = zm.inspect(content, period, path)
                 if status not in ("ok", "incomplete"):
                     continue
                 target = f"{dest.rstrip('/')}/{batch}" if batch else dest
-                for member, records in zm.land_members(content, period, target, path):
-                    rows.append((period, path, member, records, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)))
-            out = pd.DataFrame(rows, columns=["PERIODO", "ARCHIVE_PATH", "MEMBER_NAME", "QT_LINHAS", "DT_CONCLUSAO"])
-            out["QT_LINHAS"] = out["QT_LINHAS"].astype("int64")
-            out["DT_CONCLUSAO"] = pd.to_datetime(out["DT_CONCLUSAO"])
-            yield out
+                members = zm.land_members(content, period, target, path)
+                zm.record_archive(journal, path, [_entry(period, path, *member) for member in members])
+            yield pdf[["path"]]
 
-    if "content" not in archives.columns:
-        return kept, land_by_member(todo.drop("content"), dest)
-    landed = _by_archive(todo).mapInPandas(extract, MANIFEST_SCHEMA)
-    return kept, landed
+    if "content" in archives.columns:
+        _by_archive(todo).mapInPandas(extract, "path string").write.format("noop").mode("overwrite").save()
+    else:
+        land_by_member(todo.drop("content"), dest, journal)
 
 
-STAGED_SCHEMA = "path string, PERIODO string, BATCH string, MEMBER_NAME string, TMP string, QT_LINHAS bigint, OK boolean"
+STAGED_SCHEMA = "path string, PERIODO string, BATCH string, MEMBER_NAME string, TMP string, QT_LINHAS bigint, SHA256 string, OK boolean"
 
 
-def land_by_member(todo: DataFrame, dest: str) -> DataFrame:
+def land_by_member(todo: DataFrame, dest: str, journal: str) -> None:
     """Land archives read in place from storage, one member per task.
 
     1. Per archive: directory-level checks; unreadable or unsafe archives
        (and files that are not archives) drop out here.
     2. Per member: stream it to a temporary name; zipfile verifies its
        checksum as it reads.
-    3. Per member again: move it into place when every member of its archive
-       verified, otherwise remove the temporary file. Only members moved get
-       a manifest row, so an archive lands whole or not at all.
+    3. Per archive: move its members into place and record it when all of them
+       verified, otherwise remove the temporary files. So an archive lands whole
+       or not at all.
     """
     spark = todo.sparkSession
     ship_package(spark)
@@ -185,33 +200,25 @@ def land_by_member(todo: DataFrame, dest: str) -> DataFrame:
 
     def extract(batches):
         for pdf in batches:
-            rows = []
-            for path, period, batch, member in zip(pdf["path"], pdf["PERIODO"], pdf["BATCH"], pdf["MEMBER_NAME"]):
-                tmp, records, ok = zm.stage_member(path, member, period, target(batch))
-                rows.append((path, period, batch, member, tmp, records, ok))
-            out = pd.DataFrame(rows, columns=["path", "PERIODO", "BATCH", "MEMBER_NAME", "TMP", "QT_LINHAS", "OK"])
-            yield out.astype({"QT_LINHAS": "int64", "OK": "bool"})
+            rows = [
+                (path, period, batch, member, *zm.stage_member(path, member, period, target(batch)))
+                for path, period, batch, member in zip(pdf["path"], pdf["PERIODO"], pdf["BATCH"], pdf["MEMBER_NAME"])
+            ]
+            yield pd.DataFrame(rows, columns=[field.split()[0] for field in STAGED_SCHEMA.split(", ")]).astype({"QT_LINHAS": "int64", "OK": "bool"})
+
+    def commit(archive: pd.DataFrame) -> pd.DataFrame:
+        sound = bool(archive["OK"].all())
+        for row in archive.itertuples():
+            zm.commit_member(row.TMP, row.MEMBER_NAME, row.PERIODO, target(row.BATCH), sound)
+        if sound:
+            path = archive["path"].iloc[0]
+            entries = [_entry(row.PERIODO, path, row.MEMBER_NAME, row.QT_LINHAS, row.SHA256) for row in archive.itertuples()]
+            zm.record_archive(journal, path, entries)
+        return archive[["path"]]
 
     listed = todo.repartition(parts, "path").mapInPandas(members, "path string, PERIODO string, BATCH string, MEMBER_NAME string")
     staged = stage(listed.repartition(parts, "path", "MEMBER_NAME").mapInPandas(extract, STAGED_SCHEMA), "landing-members")
-    sound = staged.groupBy("path").agg(F.bool_and("OK").alias("SOUND"))
-    decided = staged.join(sound, "path")
-
-    def commit(batches):
-        for pdf in batches:
-            rows = []
-            for path, period, batch, member, tmp, records, keep in zip(
-                pdf["path"], pdf["PERIODO"], pdf["BATCH"], pdf["MEMBER_NAME"], pdf["TMP"], pdf["QT_LINHAS"], pdf["SOUND"]
-            ):
-                zm.commit_member(tmp, member, period, target(batch), bool(keep))
-                if keep:
-                    rows.append((period, path, member, int(records), dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)))
-            out = pd.DataFrame(rows, columns=["PERIODO", "ARCHIVE_PATH", "MEMBER_NAME", "QT_LINHAS", "DT_CONCLUSAO"])
-            out["QT_LINHAS"] = out["QT_LINHAS"].astype("int64")
-            out["DT_CONCLUSAO"] = pd.to_datetime(out["DT_CONCLUSAO"])
-            yield out
-
-    return decided.mapInPandas(commit, MANIFEST_SCHEMA)
+    staged.groupBy("path").applyInPandas(commit, "path string").write.format("noop").mode("overwrite").save()
 
 
 def member_path(dest: str, archive_path: str, period: str, member: str) -> str:

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from healthreg.sources.records import read_records
+
 # A marker that never occurs in text: used as the null token so that a quoted
 # empty field ("") reads as '' while an unquoted empty field reads as NULL.
 NULL_MARKER = "\u0000"
@@ -39,27 +41,20 @@ def read_delimited(
 
     ``required`` names columns the caller needs; a missing one raises a
     ``ValueError`` naming it. Extra or reordered columns are harmless because
-    columns are used by name. ``multiline`` allows quoted line breaks but
-    stops Spark from splitting a file across tasks, so it is opt-in. With
+    columns are used by name. ``multiline`` allows quoted line breaks; it reads
+    every file twice, so it is opt-in. With
     ``strict``, a record with too few or too many fields fails the read;
     otherwise missing fields are NULL.
     ``encoding`` must be a Java charset name such as ``ISO-8859-1``.
     """
-    reader = (
-        spark.read.option("header", True)
-        .option("sep", sep)
-        .option("encoding", encoding)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("inferSchema", False)
-        .option("multiLine", multiline)
-        .option("mode", "FAILFAST" if strict else "PERMISSIVE")
-        .option("columnPruning", not strict)
-    )
+    dialect = {"sep": sep, "quote": '"', "escape": '"', "mode": "FAILFAST" if strict else "PERMISSIVE"}
     if keep_empty_strings:
-        reader = reader.option("nullValue", NULL_MARKER)
+        dialect["nullValue"] = NULL_MARKER
     paths = [path] if isinstance(path, str) else list(path)
-    df = reader.csv(paths)
+    df = spark.read.options(**dialect, header=True, encoding=encoding, columnPruning=not strict).csv(paths)
+    if multiline:
+        schema = ", ".join(f"`{name}` string" for name in df.columns)
+        df = read_records(spark, paths, encoding).select(F.from_csv("record", schema, dialect).alias("row")).select("row.*")
     missing = [c for c in required if c not in df.columns]
     if missing:
         raise ValueError(f"{', '.join(paths)}: missing required column(s) {', '.join(missing)}")

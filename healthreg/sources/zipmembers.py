@@ -8,7 +8,9 @@ repartitioned by path so that different archives land on different tasks.
 from __future__ import annotations
 
 import csv
+import hashlib
 import io
+import json
 import re
 import uuid
 import zipfile
@@ -160,7 +162,8 @@ def land_members(content, period: str, dest: str, path: str | None = None):
 
     Each member is written under a temporary name and moved into place once
     complete, so a reader never sees half a member; a retried task simply
-    rewrites the same bytes. Yields (member name, records after header).
+    rewrites the same bytes. Yields (member name, records after the header,
+    SHA-256 of its bytes).
     """
     filesystem, base = open_destination(dest)
     folder = f"{base.rstrip('/')}/{period}"
@@ -174,16 +177,31 @@ def land_members(content, period: str, dest: str, path: str | None = None):
             if parent != folder:
                 filesystem.create_dir(parent, recursive=True)
             tmp = f"{parent}/.landing-{uuid.uuid4().hex}"
-            counter = RecordCounter()
             with z.open(info) as src, filesystem.open_output_stream(tmp) as out:
-                while True:
-                    chunk = src.read(CHUNK)
-                    if not chunk:
-                        break
-                    counter.feed(chunk)
-                    out.write(chunk)
+                records, digest = copy_member(src, out)
             filesystem.move(tmp, final)
-            yield info.filename, max(counter.total() - 1, 0)
+            yield info.filename, records, digest
+
+
+def copy_member(source, out) -> tuple[int, str]:
+    """Copy a member; returns its records after the header and its SHA-256."""
+    counter, digest = RecordCounter(), hashlib.sha256()
+    while chunk := source.read(CHUNK):
+        counter.feed(chunk)
+        digest.update(chunk)
+        out.write(chunk)
+    return max(counter.total() - 1, 0), digest.hexdigest()
+
+
+def record_archive(journal: str, archive_path: str, entries: list[dict]) -> None:
+    """Write the journal's file on one archive, once all its members are in
+    place: one JSON line for each. A retried task writes the same file again."""
+    filesystem, folder = open_destination(journal)
+    filesystem.create_dir(folder, recursive=True)
+    tmp = f"{folder}/.{uuid.uuid4().hex}"
+    with filesystem.open_output_stream(tmp) as out:
+        out.write("".join(json.dumps(entry) + "\n" for entry in entries).encode("utf-8"))
+    filesystem.move(tmp, f"{folder}/{hashlib.sha256(archive_path.encode('utf-8')).hexdigest()}.json")
 
 
 def list_members(path: str, period: str | None) -> tuple[str, list[str]]:
@@ -208,29 +226,22 @@ def list_members(path: str, period: str | None) -> tuple[str, list[str]]:
     return "readable", names
 
 
-def stage_member(path: str, member: str, period: str, dest: str) -> tuple[str, int, bool]:
-    """Stream one member to a temporary name beside its final place.
-    Returns (temporary path, records after the header, checksum ok)."""
+def stage_member(path: str, member: str, period: str, dest: str) -> tuple[str, int, str | None, bool]:
+    """Stream one member to a temporary name beside its final place. Returns
+    (temporary path, records after the header, SHA-256, checksum ok)."""
     filesystem, base = open_destination(dest)
     folder = f"{base.rstrip('/')}/{period}"
     final = f"{folder}/{member}"
     parent = final.rsplit("/", 1)[0]
     filesystem.create_dir(parent, recursive=True)
     tmp = f"{parent}/.landing-{uuid.uuid4().hex}"
-    counter = RecordCounter()
-    ok = True
     try:
         with open_archive(path, None) as source, zipfile.ZipFile(source) as z, z.open(member) as src:
             with filesystem.open_output_stream(tmp) as out:
-                while True:
-                    chunk = src.read(CHUNK)
-                    if not chunk:
-                        break
-                    counter.feed(chunk)
-                    out.write(chunk)
+                records, digest = copy_member(src, out)
     except (zipfile.BadZipFile, zlib.error, EOFError, OSError, RuntimeError):
-        ok = False
-    return tmp, max(counter.total() - 1, 0), ok
+        return tmp, 0, None, False
+    return tmp, records, digest, True
 
 
 def commit_member(tmp: str, member: str, period: str, dest: str, keep: bool) -> None:

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from healthreg.plans.landing import manifest_in, land_and_record
+from healthreg.plans.landing import land_and_record
 from healthreg.session import state_dir
-from healthreg.sources.archives import MANIFEST_SCHEMA
-from healthreg.sinks.files import path_exists
+from healthreg.sources.archives import MANIFEST_SCHEMA, read_journal, settled
+from healthreg.sources.tables import read_table
 from healthreg.streaming.common import run_batches, table_stream
 
 
@@ -19,13 +19,11 @@ def archive_arrival_stream(spark: SparkSession, root: str, out: str | None = Non
     out = out or state_dir(spark, "archive_arrival_stream", root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        land_and_record(s, batch, manifest_in(s, root, out), out)
+        land_and_record(batch.sparkSession, batch, read_table(batch.sparkSession, root, "extraction_manifest"), out)
 
     run_batches(table_stream(spark, root, "snapshot_archives", max_files), handle, f"{out}/_checkpoint")
-    if not path_exists(spark, f"{out}/manifest"):
-        return manifest_in(spark, root, out)
-    return spark.read.schema(MANIFEST_SCHEMA).parquet(f"{out}/manifest")
+    given = read_table(spark, root, "extraction_manifest")
+    return settled(read_table(spark, root, "snapshot_archives"), given, read_journal(spark, f"{out}/journal"))
 
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -40,7 +38,7 @@ def watch_landing_folder(
 ) -> DataFrame:
     """Watch a landing folder (batch subfolders included) and land each new
     archive once, member by member, straight from storage; returns the
-    manifest recorded under ``<out>/manifest``.
+    manifest afterwards.
 
     The stream lists files with the ``binaryFile`` source but never reads
     their bytes into rows (the content column is dropped before landing), so
@@ -54,11 +52,7 @@ def watch_landing_folder(
     seed = manifest if manifest is not None else spark.createDataFrame([], MANIFEST_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        done = s.read.schema(MANIFEST_SCHEMA).parquet(f"{out}/manifest") if path_exists(s, f"{out}/manifest") else seed
-        land_and_record(s, batch.drop("content"), done, out)
+        land_and_record(batch.sparkSession, batch.drop("content"), seed, out)
 
     run_batches(files, handle, f"{out}/_checkpoint")
-    if not path_exists(spark, f"{out}/manifest"):
-        return seed
-    return spark.read.schema(MANIFEST_SCHEMA).parquet(f"{out}/manifest")
+    return settled(spark.createDataFrame([], BINARY_FILE_SCHEMA), seed, read_journal(spark, f"{out}/journal"))

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from healthreg.plans import backfill, curation
+from healthreg.sinks.versions import replace_parts
 from tests.oracle import duck, spark_rows
 
 
@@ -18,7 +19,7 @@ def test_period_backfill_equals_month_by_month_and_resumes(spark, sf0001, scratc
     months = _months(sf0001)
     # a stopped run: only two months were done
     partial = backfill.curated_workforce_months(spark, sf0001, months[:2], 35, as_of)
-    backfill.write_months(partial, out + "/data", months[:2], backfill.WORKFORCE_HISTORY_SCHEMA)
+    replace_parts(partial, out + "/data", "PERIODO", months[:2])
     backfill._record(spark, out, months[:2], as_of)
     before = os.listdir(os.path.join(out, "data", f"PERIODO={months[0]}"))
     got = backfill.period_backfill(spark, sf0001, as_of=as_of, out=out)
@@ -34,6 +35,9 @@ def test_period_backfill_equals_month_by_month_and_resumes(spark, sf0001, scratc
     later = backfill.period_backfill(spark, sf0001, as_of=dt.date(2024, 5, 1), out=out)
     assert later.count() == total
     assert {r[0] for r in later.select("DATA_INGESTAO").distinct().collect()} == {dt.date(2024, 5, 1)}
+    # and so does the first date, whose rows are no longer there
+    back = backfill.period_backfill(spark, sf0001, as_of=as_of, out=out)
+    assert {r[0] for r in back.select("DATA_INGESTAO").distinct().collect()} == {as_of}
 
 
 def test_services_backfill(spark, sf0001, scratch):
@@ -47,7 +51,7 @@ def test_services_backfill(spark, sf0001, scratch):
 def test_upsert_month_replaces_only_that_month(spark, sf0001, scratch):
     d0, d1 = dt.date(2024, 1, 1), dt.date(2024, 2, 1)
     start = backfill.period_backfill(spark, sf0001, as_of=d0, out=scratch + "/b")
-    start.write.partitionBy("PERIODO").parquet(scratch + "/h")
+    replace_parts(start, scratch + "/h", "PERIODO", _months(sf0001))
     before = spark_rows(start)
     months = _months(sf0001)
     p = months[-1]
