@@ -8,11 +8,12 @@ a hot group over many tasks.
 
 from __future__ import annotations
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from healthreg.functions.codes import flag, hours, int_code, state_prefix, strip_ws
-from healthreg.functions.periods import month_index
+from healthreg.functions.periods import month_index, period_from_index
 
 HOURS_COLUMNS = ("QT_CARGA_HORARIA_AMBULATORIAL", "QT_CARGA_HORARIA_OUTROS", "QT_CARGA_HOR_HOSP_SUS")
 
@@ -276,3 +277,55 @@ def service_profile(services: DataFrame, classes: DataFrame) -> DataFrame:
         F.array_sort(F.collect_set(F.concat_ws("-", "CO_SERVICO", "CO_CLASSIFICACAO"))).alias("CLASS_KEYS"),
     )
     return agg.withColumn("N_CLASSES", F.size("CLASS_KEYS"))
+
+
+def headcount_revisions(assignments: DataFrame) -> DataFrame:
+    """Distinct professionals per state and month as known at the end of each
+    later month, with the change against the month before.
+
+    A professional is known from the first arrival of any of their rows on, so
+    each is counted once, in the month of that arrival, and the counts known later
+    are running sums; nothing is counted anew for each month."""
+    arrival = F.date_format("DT_CARGA", "yyyyMM")
+    last = assignments.agg(month_index(F.max(arrival))).first()[0]
+    rows = assignments.where(F.col("CO_UNIDADE").isNotNull() & F.col("CO_PROFISSIONAL_SUS").isNotNull())
+    first = rows.groupBy(state_prefix("CO_UNIDADE").alias("STATE"), "PERIODO", "CO_PROFISSIONAL_SUS").agg(F.min("DT_CARGA").alias("DT_CARGA"))
+    opening = month_index("PERIODO") + 1
+    known = first.groupBy("STATE", "PERIODO", F.greatest(month_index(arrival), opening).alias("_at")).agg(F.count(F.lit(1)).alias("_new"))
+    months = F.explode(F.when(opening <= F.lit(last), F.sequence(opening, F.lit(last))))
+    grid = known.select("STATE", "PERIODO").distinct().withColumn("_at", months)
+    earlier = Window.partitionBy("STATE", "PERIODO").orderBy("_at")
+    new = F.coalesce("_new", F.lit(0))
+    return grid.join(known, ["STATE", "PERIODO", "_at"], "left").select(
+        "STATE",
+        "PERIODO",
+        period_from_index("_at").alias("KNOWN_AT"),
+        F.sum(new).over(earlier).alias("PROFESSIONALS"),
+        F.when(F.row_number().over(earlier) > 1, new).alias("REVISION"),
+    )
+
+
+def service_bundles(services: DataFrame, least: int = 5, percent: int = 1) -> DataFrame:
+    """Sets of two or more services that at least ``least`` facilities, and
+    ``percent`` of those with any service, offer together.
+
+    The sets are found by FP-growth, which Spark distributes by service, so no
+    pair of facilities and no unsupported set is ever formed."""
+    offered = services.where(F.col("CO_UNIDADE").isNotNull() & F.col("CO_SERVICO").isNotNull())
+    baskets = offered.groupBy("CO_UNIDADE").agg(F.collect_set("CO_SERVICO").alias("items")).select("items").persist()
+    facilities = baskets.count()
+    support = max(least, -(-facilities * percent // 100))
+    # half a facility less, so that rounding cannot raise the least count
+    model = FPGrowth(itemsCol="items", minSupport=min(1.0, (support - 0.5) / max(1, facilities))).fit(baskets)
+    found = model.freqItemsets.where(F.col("freq") >= support).select(F.array_sort("items").alias("items"), "freq").persist()
+    baskets.unpersist()
+    share = F.col("freq") / F.lit(facilities)
+    single = found.where(F.size("items") == 1).select(F.col("items")[0].alias("item"), share.alias("share"))
+    bundles = found.where(F.size("items") > 1).select("items", "freq", F.explode("items").alias("item")).join(single, "item")
+    return bundles.groupBy("items", "freq").agg(F.product("share").alias("expected")).select(
+        F.array_join("items", "+").alias("SERVICES"),
+        F.size("items").alias("SIZE"),
+        F.col("freq").alias("FACILITIES"),
+        share.alias("SHARE"),
+        (share / F.col("expected")).alias("LIFT"),
+    )

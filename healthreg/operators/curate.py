@@ -9,7 +9,8 @@ curated tables keep the registry's bag semantics.
 Every function accepts ``keys``: extra columns (``PERIODO``) that scope the
 month-bound tables. With ``keys=()`` the inputs are one month's snapshot; with
 ``keys=("PERIODO",)`` the same plan curates many months in one job, joining
-on the month as well, instead of looping month by month on the driver.
+on the month as well, instead of looping month by month on the driver. Lookups
+that hold the keys, because every month brings its own, are joined on them too.
 """
 
 from __future__ import annotations
@@ -54,6 +55,10 @@ REQUIRED_COLUMNS = {
 }
 
 
+def _held(lookup: DataFrame, keys: Sequence[str]) -> list[str]:
+    return [key for key in keys if key in lookup.columns]
+
+
 def state_code(column: str = "CO_ESTADO_GESTOR"):
     """The managing state as an integer, NULL when the text is not one."""
     return int_code(column)
@@ -84,8 +89,9 @@ def facility_municipality(
     fac = facilities if state is None else in_state(facilities, state)
     extra = [state_code().alias("STATE")] if state is None else []
     fac = fac.select(*keys, *extra, "CO_UNIDADE", "NO_FANTASIA", "NO_BAIRRO", "CO_CEP", "CO_MUNICIPIO_GESTOR")
-    mun = municipalities.select("CO_MUNICIPIO", "NO_MUNICIPIO", "CO_SIGLA_ESTADO")
-    joined = fac.join(mun, fac["CO_MUNICIPIO_GESTOR"] == mun["CO_MUNICIPIO"], "inner")
+    fac = fac.withColumnRenamed("CO_MUNICIPIO_GESTOR", "CO_MUNICIPIO")
+    own = _held(municipalities, keys)
+    joined = fac.join(municipalities.select(*own, "CO_MUNICIPIO", "NO_MUNICIPIO", "CO_SIGLA_ESTADO"), [*own, "CO_MUNICIPIO"], "inner")
     out = [*keys, *(["STATE"] if state is None else []), *FACILITY_COLUMNS]
     return joined.select(*out)
 
@@ -110,11 +116,12 @@ def workforce(
     """
     keys = list(keys)
     a = assignments.select(*keys, "CO_UNIDADE", "CO_PROFISSIONAL_SUS", "CO_CBO", "TP_SUS_NAO_SUS")
-    occ = occupations.select("CO_CBO", "DS_ATIVIDADE_PROFISSIONAL")
+    own = _held(occupations, keys)
+    occ = occupations.select(*own, "CO_CBO", "DS_ATIVIDADE_PROFISSIONAL")
     prof = professionals.select(*keys, "CO_PROFISSIONAL_SUS", "NO_PROFISSIONAL")
     joined = (
         a.join(facilities, [*keys, "CO_UNIDADE"], "inner")
-        .join(occ, "CO_CBO", "inner")
+        .join(occ, [*own, "CO_CBO"], "inner")
         .join(prof, [*keys, "CO_PROFISSIONAL_SUS"], "inner")
     )
     return joined.select(*keys, *carry, *WORKFORCE_COLUMNS)
@@ -135,13 +142,15 @@ def services(
     """
     keys = list(keys)
     s = offered.select(*keys, "CO_UNIDADE", "CO_SERVICO", "CO_CLASSIFICACAO")
-    c = classes.select("CO_SERVICO_ESPECIALIZADO", "CO_CLASSIFICACAO_SERVICO", "DS_CLASSIFICACAO_SERVICO")
-    f = facilities.select(*keys, "CO_UNIDADE")
-    joined = s.join(f, [*keys, "CO_UNIDADE"], "inner").join(
-        c,
-        (s["CO_SERVICO"] == c["CO_SERVICO_ESPECIALIZADO"]) & (s["CO_CLASSIFICACAO"] == c["CO_CLASSIFICACAO_SERVICO"]),
-        "inner",
+    own = _held(classes, keys)
+    c = classes.select(
+        *own,
+        F.col("CO_SERVICO_ESPECIALIZADO").alias("CO_SERVICO"),
+        F.col("CO_CLASSIFICACAO_SERVICO").alias("CO_CLASSIFICACAO"),
+        "DS_CLASSIFICACAO_SERVICO",
     )
+    f = facilities.select(*keys, "CO_UNIDADE")
+    joined = s.join(f, [*keys, "CO_UNIDADE"], "inner").join(c, [*own, "CO_SERVICO", "CO_CLASSIFICACAO"], "inner")
     return joined.select(*keys, *SERVICES_COLUMNS)
 
 

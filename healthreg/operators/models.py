@@ -6,11 +6,13 @@ operations); nothing is collected to the driver but model coefficients.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizer, Normalizer, VectorAssembler
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from healthreg.functions.codes import flag
@@ -18,9 +20,12 @@ from healthreg.functions.names import name_key
 from healthreg.functions.periods import month_index, period_from_index
 from healthreg.operators import curate
 from healthreg.operators.graph import components
+from healthreg.operators.skew import aggregate_for_join
 
 # Families of columns whose observed flag rates feed the imputation model.
 ENCODED = ("CO_PROFISSIONAL_SUS", "CO_CBO", "CO_UNIDADE", "IND_VINCULO", "TP_UNIDADE")
+# Those of them that an assignment row holds itself.
+OWN_COLUMNS = ENCODED[:4]
 PRIOR_WEIGHT = 2.0
 
 
@@ -37,20 +42,20 @@ def flag_rows(assignments: DataFrame, facilities: DataFrame) -> DataFrame:
     return rows.withColumn("HOLDOUT", F.col("Y").isNotNull() & (F.pmod(micros, F.lit(10)) == 0))
 
 
-def flag_counts(train: DataFrame) -> dict[str, DataFrame]:
+def flag_counts(train: DataFrame, encoded: Sequence[str] = ENCODED) -> dict[str, DataFrame]:
     """Per encoded family: 'S' count and row count of each value, from the
     training rows. They are one row per value, so they are cached (and
     recomputed if an executor is lost) and shared by training and scoring."""
     return {
-        c: train.where(F.col(c).isNotNull()).groupBy(c).agg(F.sum("Y").alias("s_" + c), F.count(F.lit(1)).alias("n_" + c)).cache()
-        for c in ENCODED
+        c: aggregate_for_join(train.where(F.col(c).isNotNull()), c, F.sum("Y").alias("s_" + c), F.count(F.lit(1)).alias("n_" + c)).cache()
+        for c in encoded
     }
 
 
 def _encode(rows: DataFrame, counts: dict[str, DataFrame], prior: float, leave_one_out: bool) -> DataFrame:
     """Add one smoothed log-odds column per encoded family."""
     out = rows
-    for c in ENCODED:
+    for c in counts:
         out = out.join(counts[c], c, "left")
         s = F.coalesce(F.col("s_" + c), F.lit(0.0))
         n = F.coalesce(F.col("n_" + c), F.lit(0.0))
@@ -67,24 +72,49 @@ def _encode(rows: DataFrame, counts: dict[str, DataFrame], prior: float, leave_o
 def train_flag_model(rows: DataFrame) -> tuple[PipelineModel, dict[str, DataFrame], float]:
     """Fit the imputation model on known, non-hold-out rows. Returns the
     model, the per-family flag counts and the prior share of 'S'."""
-    train = rows.where(F.col("Y").isNotNull() & ~F.col("HOLDOUT")).select(*ENCODED, "Y", "PERIODO")
+    return fit_flag_model(rows.where(F.col("Y").isNotNull() & ~F.col("HOLDOUT")), ENCODED)
+
+
+def fit_flag_model(known: DataFrame, encoded: Sequence[str]) -> tuple[PipelineModel, dict[str, DataFrame], float]:
+    """Fit a model on rows with a known flag ``Y`` by the columns ``encoded``."""
+    train = known.select(*encoded, "Y")
     prior = train.agg(F.avg("Y")).first()[0]
-    counts = flag_counts(train)
+    counts = flag_counts(train, encoded)
     features = _encode(train, counts, prior, leave_one_out=True)
     pipe = Pipeline(stages=[
-        VectorAssembler(inputCols=["e_" + c for c in ENCODED], outputCol="features"),
+        VectorAssembler(inputCols=["e_" + c for c in encoded], outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="Y", maxIter=500, tol=1e-6, regParam=1e-4),
     ])
     return pipe.fit(features), counts, prior
 
 
+def save_flag_model(model: PipelineModel, counts: dict[str, DataFrame], prior: float, folder: str) -> None:
+    """Save all that scoring needs: the regression and what it encodes values by."""
+    model.save(f"{folder}/regression")
+    for c, df in counts.items():
+        df.write.parquet(f"{folder}/counts/{c}")
+    spark = next(iter(counts.values())).sparkSession
+    spark.createDataFrame([(prior, list(counts))], "PRIOR double, ENCODED array<string>").write.parquet(f"{folder}/encoding")
+
+
+def load_flag_model(spark: SparkSession, folder: str) -> tuple[PipelineModel, dict[str, DataFrame], float]:
+    """A saved flag model."""
+    prior, encoded = spark.read.parquet(f"{folder}/encoding").first()
+    return PipelineModel.load(f"{folder}/regression"), {c: spark.read.parquet(f"{folder}/counts/{c}") for c in encoded}, prior
+
+
+def predict_flags(rows: DataFrame, model: PipelineModel, counts: dict[str, DataFrame], prior: float) -> DataFrame:
+    """``rows`` with ``PREDICTED``, 'S' or 'N', which no other row and no flag
+    of theirs has a part in."""
+    scored = model.transform(_encode(rows, counts, prior, leave_one_out=False))
+    return scored.select(*rows.columns, F.when(F.col("prediction") >= 0.5, "S").otherwise("N").alias("PREDICTED"))
+
+
 def impute_flags(rows: DataFrame, model: PipelineModel, counts: dict[str, DataFrame], prior: float) -> DataFrame:
     """Predict 'S' or 'N' for rows with an unknown flag and hold-out rows."""
     targets = rows.where(F.col("Y").isNull() | F.col("HOLDOUT"))
-    scored = model.transform(_encode(targets, counts, prior, leave_one_out=False))
-    return scored.select(
-        "PERIODO", "CO_UNIDADE", "CO_PROFISSIONAL_SUS", "CO_CBO", "DT_CARGA", "HOLDOUT",
-        F.when(F.col("prediction") >= 0.5, F.lit("S")).otherwise(F.lit("N")).alias("PREDICTED"),
+    return predict_flags(targets, model, counts, prior).select(
+        "PERIODO", "CO_UNIDADE", "CO_PROFISSIONAL_SUS", "CO_CBO", "DT_CARGA", "HOLDOUT", "PREDICTED"
     )
 
 

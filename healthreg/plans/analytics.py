@@ -103,6 +103,18 @@ def facility_service_profile(spark: SparkSession, root: str) -> DataFrame:
     return an.service_profile(read_table(spark, root, "facility_services"), read_table(spark, root, "service_classes"))
 
 
+def headcount_revision_triangle(spark: SparkSession, root: str) -> DataFrame:
+    """How each month's professionals per state were revised as late rows kept
+    arriving: one row per month and month of knowledge."""
+    return an.headcount_revisions(_wa(spark, root))
+
+
+def service_bundles(spark: SparkSession, root: str, period: str | None = None) -> DataFrame:
+    """Sets of specialised services that the month's facilities commonly offer together."""
+    period = resolve_period(spark, root, "facility_services", period)
+    return an.service_bundles(read_month(spark, root, "facility_services", period))
+
+
 FLAG = "upper(" + STRIP.format(c="TP_SUS_NAO_SUS") + ")"
 
 
@@ -276,4 +288,15 @@ WHERE CO_UNIDADE IS NOT NULL
 GROUP BY CO_UNIDADE, PERIODO
 """
 
-
+HEADCOUNT_REVISION_TRIANGLE_SQL = """
+WITH r AS (SELECT substr(CO_UNIDADE, 1, 2) AS STATE, PERIODO, CO_PROFISSIONAL_SUS AS p, date_trunc('month', DT_CARGA) AS a
+           FROM work_assignments WHERE CO_UNIDADE IS NOT NULL AND CO_PROFISSIONAL_SUS IS NOT NULL),
+k AS (SELECT STATE, PERIODO, unnest(generate_series(
+        strptime(PERIODO || '01', '%Y%m%d') + INTERVAL 1 MONTH,
+        (SELECT date_trunc('month', max(DT_CARGA)) FROM work_assignments)::TIMESTAMP, INTERVAL 1 MONTH)) AS seen
+      FROM (SELECT DISTINCT STATE, PERIODO FROM r)),
+c AS (SELECT k.STATE, k.PERIODO, k.seen, count(DISTINCT r.p) AS n
+      FROM k LEFT JOIN r ON r.STATE = k.STATE AND r.PERIODO = k.PERIODO AND r.a <= k.seen GROUP BY ALL)
+SELECT STATE, PERIODO, strftime(seen, '%Y%m') AS KNOWN_AT, n AS PROFESSIONALS,
+       n - lag(n) OVER (PARTITION BY STATE, PERIODO ORDER BY seen) AS REVISION FROM c
+"""

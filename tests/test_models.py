@@ -28,7 +28,7 @@ def test_sus_imputation_beats_majority_on_holdout(spark, request, root_name, scr
     acc = joined.select(F.avg((F.col("PREDICTED") == F.col("FLAG")).cast("double"))).first()[0]
     assert len(scored) == len(flags)
     assert acc >= majority + 0.05, (acc, majority)
-    info = spark.read.parquet(scratch + "/model_info").first()
+    info = spark.read.parquet(scratch + "/models/*/info").first()
     assert info.FIRST_PERIOD <= info.LAST_PERIOD
 
 
