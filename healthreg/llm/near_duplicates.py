@@ -39,6 +39,9 @@ BANDS, ROWS = 32, 4
 # In a bucket of up to so many sets all pairs of different groups are compared.
 PAIRED_SETS = 8
 
+# A pair is left out at a shingle if the sets also share one of so many before it.
+EARLIER_SHINGLES = 16
+
 # Bits of a set's bitmap, a multiple of 64.
 PARITY_BITS = 512
 
@@ -167,18 +170,25 @@ def _hidden_pairs(buckets: DataFrame, sets: DataFrame, groups: DataFrame) -> Dat
     small = open_.where(F.col("size") <= PAIRED_SETS).select("key", "node", "least", "n")
     rare = _rare_shingles(open_.where(F.col("size") > PAIRED_SETS).select("node", "least", "n").distinct(), sets)
     parity = sets.select("node", "parity")
+    small = small.withColumn("earlier", F.array().cast("array<long>"))
     return _across_groups(small.join(parity, "node"), "key").union(_across_groups(rare.join(parity, "node"), "token")).distinct()
 
 
 def _across_groups(rows: DataFrame, key: str) -> DataFrame:
     """Pairs of different groups with the same key whose sizes and bitmaps
-    allow them to be similar."""
-    left = rows.select(key, F.col("node").alias("a"), F.col("least").alias("x"), F.col("n").alias("p"), F.col("parity").alias("v"))
-    right = rows.select(key, F.col("node").alias("b"), F.col("least").alias("y"), F.col("n").alias("q"), F.col("parity").alias("w"))
+    allow them to be similar. Copies share long runs of keys; where two sets have
+    one in common among their ``earlier`` ones, they have already met."""
+    left = rows.select(
+        key, F.col("node").alias("a"), F.col("least").alias("x"), F.col("n").alias("p"), F.col("parity").alias("v"), F.col("earlier").alias("s")
+    )
+    right = rows.select(
+        key, F.col("node").alias("b"), F.col("least").alias("y"), F.col("n").alias("q"), F.col("parity").alias("w"), F.col("earlier").alias("t")
+    )
     p, q = F.col("p"), F.col("q")
     differing = sum((F.bit_count(F.col("v")[i].bitwiseXOR(F.col("w")[i])) for i in range(PARITY_BITS // 64)), F.lit(0))
     fitting = (F.col("a") < F.col("b")) & (F.col("x") != F.col("y")) & _similar(F.least(p, q), p, q)
-    return left.join(right, key).where(fitting & _similar((p + q - differing) / 2, p, q)).select("a", "b")
+    possible = fitting & _similar((p + q - differing) / 2, p, q) & ~F.arrays_overlap("s", "t")
+    return left.join(right, key).where(possible).select("a", "b")
 
 
 def _rare_shingles(nodes: DataFrame, sets: DataFrame) -> DataFrame:
@@ -186,14 +196,18 @@ def _rare_shingles(nodes: DataFrame, sets: DataFrame) -> DataFrame:
 
     A set that is similar to another shares a shingle with it among its
     ``n - ceil(0.75 n) + 1`` rarest ones. Shingles of a single set, the rarest of
-    all, pair nothing but take up places.
+    all, pair nothing but take up places. ``earlier`` holds the shingles just
+    before each, in the order that all sets have in common.
     """
     tokens = nodes.join(sets, "node").select("node", "least", "n", F.explode("shingles").alias("token"))
     common = aggregate_for_join(tokens, "token", F.count(F.lit(1)).alias("f")).where("f > 1")
     ordered = tokens.join(common, "token").groupBy("node", "least", "n").agg(F.sort_array(F.collect_list(F.struct("f", "token"))).alias("t"))
     places = F.col("n") - F.ceil(F.col("n") * SIMILAR / 100) + 1 - (F.col("n") - F.size("t"))
-    rare = ordered.where(places > 0).select("node", "least", "n", F.explode(F.slice("t", F.lit(1), places.cast("int"))).alias("t"))
-    return rare.select("t.token", "node", "least", "n")
+    rare = ordered.where(places > 0).select("node", "least", "n", F.slice("t.token", F.lit(1), places.cast("int")).alias("t"))
+    first = F.greatest(F.lit(0), F.col("i") - EARLIER_SHINGLES)
+    return rare.select("node", "least", "n", "t", F.posexplode("t").alias("i", "token")).select(
+        "token", "node", "least", "n", F.slice("t", first + 1, F.col("i") - first).alias("earlier")
+    )
 
 
 def group_near_duplicates(docs: DataFrame) -> DataFrame:
