@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from healthreg.llm.skew import aggregate_for_join
+from healthreg.session import checkpoint_root
 from healthreg.sources.tables import read_table
 
 WINDOW = 3
@@ -80,40 +81,42 @@ def lines_of(text: str | Column) -> Column:
 
 
 def _windows(docs: DataFrame) -> DataFrame:
-    """Every window of three lines, known by the 64-bit hash ``key``."""
+    """Every window of three lines, known by the 64-bit hash ``key``. Texts are
+    taken apart once; what is read again are the hashes."""
     hashes = F.transform(lines_of("text"), lambda line: F.xxhash64(F.btrim(line, F.lit(" \t\r\n"))))
 
     def keys(h: Column) -> Column:
         windows = F.transform(F.sequence(F.lit(0), F.size(h) - WINDOW), lambda i: F.xxhash64(*(F.get(h, i + k) for k in range(WINDOW))))
         return F.when(F.size(h) >= WINDOW, windows)
 
-    return docs.select("doc_id", F.hash("text").alias("version"), F.posexplode(_bound(hashes, keys)).alias("line", "key"))
+    hashed = docs.select("doc_id", F.hash("text").alias("version"), _bound(hashes, keys).alias("keys")).where("keys is not null")
+    return hashed.checkpoint().select("doc_id", "version", F.posexplode("keys").alias("line", "key"))
 
 
 def _later(windows: Column) -> Column:
-    """Sorted lines of the windows to remove from one text: those that an
-    earlier document holds, and those that stand further up in the text."""
-    ordered = F.sort_array(windows)
+    """The lines to remove from one text: those of windows that an earlier
+    document holds, and of windows that stand further up in the text, but for
+    lines that these have in common."""
 
     def lines(w: Column) -> Column:
-        again = F.filter(w, lambda x, i: ~x["own"] | (F.get(w, i - 1)["key"] == x["key"]))
-        return F.sort_array(F.transform(again, lambda x: x["line"]))
+        def covered(x: Column, i: Column) -> Column:
+            before, last = F.get(w, i - 1), x["line"] + WINDOW - 1
+            again = F.when(before["key"] == x["key"], F.sequence(F.greatest(x["line"], before["line"] + WINDOW), last))
+            return F.coalesce(F.when(~x["own"], F.sequence(x["line"], last)), again, F.array().cast("array<int>"))
 
-    return _bound(ordered, lines)
+        return F.array_distinct(F.flatten(F.transform(w, covered)))
 
+    return _bound(F.sort_array(windows), lines)
 
-def _without(text: Column, starts: Column) -> Column:
-    """The text without the lines covered by windows at the sorted ``starts``."""
 
-    def uncovered(lines: Column) -> Column:
-        def between(i: Column) -> Column:
-            begin = F.when(i == 0, 0).otherwise(F.get(starts, i - 1) + WINDOW)
-            end = F.coalesce(F.get(starts, i), F.size(lines))
-            return F.slice(lines, begin + 1, F.greatest(end - begin, F.lit(0)))
+def _without(text: Column, removed: Column) -> Column:
+    """The text without the lines ``removed``."""
 
-        return F.array_join(F.flatten(F.transform(F.sequence(F.lit(0), F.size(starts)), between)), "")
+    def left(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
+        return F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "")
 
-    return _bound(lines_of(text), uncovered)
+    return _bound(lines_of(text), left)
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -124,8 +127,9 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     they are; a text that is all repetition becomes empty. Rows that share a
     ``doc_id`` are one document delivered again and are not compared with each
     other; nor are rows without one, which come last. All columns are kept, and
-    ``n_removed`` counts the removed windows.
+    ``n_removed`` counts the removed lines.
     """
+    checkpoint_root(docs.sparkSession)
     windows = _windows(docs)
     repeated = aggregate_for_join(windows, "key", F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     found = windows.join(repeated.select("key", "first"), "key").select(
@@ -134,14 +138,14 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
         F.struct("key", "line", F.coalesce(F.col("doc_id") == F.col("first"), F.col("first").isNull()).alias("own")).alias("w"),
     )
     # a set, as rows of one document delivered again bring the same windows
-    covered = found.groupBy("_doc", "_version").agg(_later(F.collect_set("w")).alias("starts")).where(F.size("starts") > 0)
+    covered = found.groupBy("_doc", "_version").agg(_later(F.collect_set("w")).alias("removed")).where(F.size("removed") > 0)
     rows = docs.select(F.struct("*").alias("row"))
     joined = rows.join(
         covered, F.col("row.doc_id").eqNullSafe(F.col("_doc")) & F.hash("row.text").eqNullSafe(F.col("_version")), "left"
     )
-    text = F.when(F.col("starts").isNull(), F.col("row.text")).otherwise(_without(F.col("row.text"), F.col("starts")))
+    text = F.when(F.col("removed").isNull(), F.col("row.text")).otherwise(_without(F.col("row.text"), F.col("removed")))
     kept = [text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns if c != "n_removed"]
-    return joined.select(*kept, F.coalesce(F.size("starts"), F.lit(0)).alias("n_removed"))
+    return joined.select(*kept, F.coalesce(F.size("removed"), F.lit(0)).alias("n_removed"))
 
 
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:

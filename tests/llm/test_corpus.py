@@ -83,6 +83,15 @@ def test_documents_delivered_again_keep_their_text(spark):
     assert sorted(((r.doc_id, r.text) for r in got), key=str) == sorted(want, key=str)
 
 
+def test_text_that_repeats_itself_keeps_its_first_occurrence(spark):
+    equal, turns = "Just the same line.\n", "One line.\nAnother line.\n"
+    rows = [(30, 4 * equal), (31, 3 * turns), (32, 2 * "First.\nSecond.\nThird.\n"), (33, 9 * equal + "End.")]
+    got = by_id(repeated_lines.remove_repeated_lines(documents(spark, rows[:3])))
+    assert got[30].text == 3 * equal and got[30].n_removed == 1
+    assert got[31].text == turns + "One line.\n" and got[32].text == "First.\nSecond.\nThird.\n"
+    assert by_id(repeated_lines.remove_repeated_lines(documents(spark, rows[3:])))[33].text == 3 * equal + "End."
+
+
 def test_passages_within_long_lines_are_found_at_any_offset(spark):
     rng = random.Random(6)
     words = lambda n: " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
