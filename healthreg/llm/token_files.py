@@ -202,7 +202,8 @@ def write_token_files(docs: DataFrame, out: str, tokenizer: str | None = None, e
     """Encode ``docs`` in ascending ``doc_id`` order into files under ``out``.
 
     ``end_id`` follows every document. NULL and empty texts have only that id;
-    NULL ids come first, and rows of one id are ordered by text. Returns the
+    NULL ids come first, and rows of one id are ordered by a hash of their text, as
+    Spark's driver samples the keys that files are cut by. Returns the
     written list of files, in the order of ``part``. A task writes its file
     under a name of its own and only listed files count, so repeated attempts
     do no harm.
@@ -212,7 +213,8 @@ def write_token_files(docs: DataFrame, out: str, tokenizer: str | None = None, e
     with open(tokenizer or default_tokenizer(), encoding="utf-8") as f:
         definition = f.read()
     bits = max(end_id, Tokenizer.from_str(definition).get_vocab_size() - 1).bit_length()
-    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id", "text").sortWithinPartitions("doc_id", "text")
+    keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("hash"))
+    ordered = keyed.repartitionByRange("doc_id", "hash").sortWithinPartitions("doc_id", "hash")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks use the cores already
