@@ -24,8 +24,8 @@ from healthreg.sources.tables import read_table
 
 # Labelled rows that the model is fitted on, at most; more are sampled by hash.
 TRAINING_ROWS = 50_000
-# Terms in the lexicon, at most, and how many of all words may get in by chance.
-LEXICON_TERMS = 5_000
+# How many of all words may get into the lexicon by chance. Each of its terms has
+# evidence in the training rows, so these bound its size.
 CHANCE_TERMS = 10
 # A term with fewer letters must be written exactly.
 FUZZY_LETTERS = 5
@@ -204,9 +204,7 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Model:
     # A word without a link to toxicity exceeds this with probability
     # CHANCE_TERMS / words, or one in a thousand when there are few words.
     evidence = 2 * math.log(max(1000.0, stats.count() / CHANCE_TERMS))
-    terms = (
-        stats.where((F.col("t") > n * share) & (ratio >= evidence)).orderBy(ratio.desc(), "word").limit(LEXICON_TERMS).collect()
-    )
+    terms = stats.where((F.col("t") > n * share) & (ratio >= evidence)).orderBy("word").collect()
     severity = {r["word"]: math.log((r["t"] + 0.5) / (toxic + 1) * (clean + 1) / (r["c"] + 0.5)) for r in terms}
 
     def start():
