@@ -41,7 +41,7 @@ TO_TERMS = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b > 127 els
 # Different terms that a task counts before it hands them on.
 COUNTED_TERMS = 500_000
 # Shares of one block of terms, over all sources of a language.
-BLOCK_SHARES = 4_000_000
+BLOCK_SHARES = 250_000
 
 GROUP = ["lang", "source"]
 
@@ -115,7 +115,9 @@ def distances(kept: DataFrame, groups: DataFrame) -> DataFrame:
         found = {"lang": rows["lang"].iloc[0], "a": names[first], "b": names[second]}
         return pd.DataFrame(found | {"value": np.concatenate(apart) if apart else np.zeros(0, np.int64)})
 
-    parts = shares.unionByName(absent).groupBy("lang", "block").applyInPandas(measure, "lang string, a string, b string, value long")
+    # dealt by block too, or all blocks of a language would stay in one task
+    dealt = shares.unionByName(absent).repartition("lang", "block")
+    parts = dealt.groupBy("lang", "block").applyInPandas(measure, "lang string, a string, b string, value long")
     both = F.explode(F.array(F.struct(F.col("a").alias("source"), F.col("b").alias("item")), F.struct(F.col("b").alias("source"), F.col("a").alias("item"))))
     halves = parts.select("lang", F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "value")
     return halves.groupBy("lang", "a", "b").agg(F.sum("value").alias("value")).select("lang", both.alias("pair"), "value").select(
