@@ -89,7 +89,7 @@ def _windows(docs: DataFrame) -> DataFrame:
         windows = F.transform(F.sequence(F.lit(0), F.size(h) - WINDOW), lambda i: F.xxhash64(*(F.get(h, i + k) for k in range(WINDOW))))
         return F.when(F.size(h) >= WINDOW, windows)
 
-    hashed = docs.select("doc_id", F.hash("text").alias("version"), _bound(hashes, keys).alias("keys")).where("keys is not null")
+    hashed = docs.select("doc_id", F.hash("text").alias("version"), _bound(hashes, keys).alias("keys"))
     return hashed.checkpoint().select("doc_id", "version", F.posexplode("keys").alias("line", "key"))
 
 
