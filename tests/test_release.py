@@ -1,4 +1,3 @@
-import datetime as dt
 import itertools
 from collections import Counter, defaultdict
 
