@@ -1,4 +1,5 @@
-"""Months put together from all archives delivered for them."""
+"""Months put together from all archives delivered for them, and archives taken
+apart by state."""
 
 from __future__ import annotations
 
@@ -9,10 +10,11 @@ from pyspark.sql import functions as F
 
 from healthreg.operators import curate
 from healthreg.plans._params import resolve_as_of
-from healthreg.session import state_dir
+from healthreg.session import qualified, state_dir
 from healthreg.sinks.tables import stage
 from healthreg.sinks.versions import replace_table
-from healthreg.sources import deliveries
+from healthreg.sources import deliveries, splitting
+from healthreg.sources.archives import integrity
 from healthreg.sources.tables import read_table
 
 KEYS = ("PERIODO",)
@@ -57,3 +59,20 @@ def delivery_consolidation(
     replace_table(incomplete, f"{out}/incomplete")
     replace_table(curate.stamped(services, as_of), f"{out}/curated_services")
     return curate.stamped(workforce, as_of)
+
+
+def state_archive_split(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write each sound monthly archive anew for every managing state, with the
+    records that the state's curation reads, under ``<out>/archives``. Returns
+    one row per member written.
+
+    Files that are no sound monthly archives are left out and listed in the
+    versioned table ``<out>/left_out``.
+    """
+    out = qualified(spark, out or state_dir(spark, "state_archives", root))
+    archives = read_table(spark, root, "snapshot_archives")
+    status = stage(integrity(archives), "integrity")
+    replace_table(status.where("STATUS != 'ok'"), f"{out}/left_out")
+    sound = archives.join(status.where("STATUS = 'ok'").select("path").distinct(), "path", "left_semi")
+    records = stage(splitting.archive_records(sound), "archive-records")
+    return stage(splitting.write_archives(splitting.records_by_state(records), f"{out}/archives"), "state-archives")
