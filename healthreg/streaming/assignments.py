@@ -12,6 +12,7 @@ from healthreg.operators import curate
 from healthreg.operators.quality import month_close
 from healthreg.session import state_dir
 from healthreg.sinks.files import path_exists
+from healthreg.sinks.versions import replace_table
 from healthreg.sources.tables import read_table
 from healthreg.streaming.common import read_log, run_available, run_batches, table_stream, write_log
 
@@ -20,6 +21,8 @@ RECORD_COLUMNS = (
     "QT_CARGA_HORARIA_AMBULATORIAL", "QT_CARGA_HORARIA_OUTROS", "QT_CARGA_HOR_HOSP_SUS", "DT_ATUALIZACAO",
 )
 
+ARRIVAL_COUNTS_SCHEMA = "WINDOW_START timestamp_ntz, PERIODO string, ROWS long, PROFESSIONALS long"
+
 CURATED_STREAM_SCHEMA = T.StructType(
     [T.StructField(c, T.StringType()) for c in curate.WORKFORCE_COLUMNS] + [T.StructField("PERIODO", T.StringType())]
 )
@@ -63,23 +66,34 @@ def assignment_dedup_stream(spark: SparkSession, root: str, out: str | None = No
     """Pass each assignment record on once, at its first arrival; later
     copies (exact repeats or re-sends) are dropped. Returns the sink.
 
-    A micro-batch keeps the earliest arrival of each record it holds and
-    drops records already emitted by earlier batches of the same month (a
-    record includes its month, so only that month's output is read).
+    Micro-batches keep the earliest arrival of each record that they hold
+    (``<out>/arrived``). Records go to the sink after all files at hand have been
+    read, so the order of the files within a run does not matter. What the sink
+    holds is never changed: a copy that reaches a later run is dropped, also if
+    it carries an earlier arrival.
     """
     out = out or state_dir(spark, "assignment_dedup_stream", root)
-    data = f"{out}/data"
+    data, arrived = f"{out}/data", f"{out}/arrived"
     schema = read_table(spark, root, "work_assignments").schema
     ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        firsts = batch.groupBy(*RECORD_COLUMNS).agg(F.min("DT_CARGA").alias("DT_CARGA"))
-        months = [r[0] for r in firsts.select("PERIODO").distinct().collect()]
-        seen = read_log(batch.sparkSession, data, ddl, before=batch_id).where(F.col("PERIODO").isin(months))
-        fresh = firsts.join(seen, _null_safe(firsts, seen, RECORD_COLUMNS), "left_anti")
-        write_log(fresh.select(*schema.names), data, batch_id, partition=("PERIODO",))
+    def first_arrivals(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*RECORD_COLUMNS).agg(F.min("DT_CARGA").alias("DT_CARGA")).select(*schema.names)
 
-    run_batches(table_stream(spark, root, "work_assignments", max_files), handle, f"{out}/_checkpoint")
+    run_batches(
+        table_stream(spark, root, "work_assignments", max_files),
+        lambda batch, batch_id: write_log(first_arrivals(batch), arrived, batch_id, partition=("PERIODO",)),
+        f"{out}/_checkpoint",
+    )
+    # A month's part of the sink is named for the newest batch that it covers.
+    covered = read_log(spark, data, ddl).groupBy("PERIODO").agg(F.max("BATCH_ID").alias("COVERED"))
+    waiting = read_log(spark, arrived, ddl).join(covered, "PERIODO", "left").where("COVERED is null or BATCH_ID > COVERED")
+    months = {month: newest for month, newest in waiting.groupBy("PERIODO").agg(F.max("BATCH_ID")).collect()}
+    if months:
+        firsts = first_arrivals(waiting)
+        seen = read_log(spark, data, ddl).where(F.col("PERIODO").isin(list(months)))
+        fresh = firsts.join(seen, _null_safe(firsts, seen, RECORD_COLUMNS), "left_anti")
+        write_log(fresh, data, max(months.values()), partition=("PERIODO",))
     return read_log(spark, data, ddl).select(*schema.names)
 
 
@@ -126,8 +140,11 @@ def facility_headcount_stream(spark: SparkSession, root: str, out: str | None =
 
 def arrival_counts_stream(spark: SparkSession, root: str, out: str | None = None, max_files: int | None = None) -> DataFrame:
     """Daily arrival counts per snapshot month: rows and distinct
-    professionals per calendar day of DT_CARGA, updated when later rows
-    fall into a day already reported."""
+    professionals per calendar day of DT_CARGA.
+
+    Days that are over, because a later one has arrivals, are published in the
+    versioned table ``<out>/closed_days``, and again whenever rows fall into them
+    later. The returned counts include the day that is still open."""
     out = out or state_dir(spark, "arrival_counts_stream", root)
     stream = table_stream(spark, root, "work_assignments", max_files).withColumn(
         "WINDOW_START", F.date_trunc("day", F.col("DT_CARGA")).cast("timestamp_ntz")
@@ -138,9 +155,12 @@ def arrival_counts_stream(spark: SparkSession, root: str, out: str | None = None
         f"{out}/_checkpoint",
     )
     if not path_exists(spark, f"{out}/result"):
-        return spark.createDataFrame([], "WINDOW_START timestamp_ntz, PERIODO string, ROWS long, PROFESSIONALS long")
+        return spark.createDataFrame([], ARRIVAL_COUNTS_SCHEMA)
     res = spark.read.schema("WINDOW_START timestamp_ntz, ROWS long, MEMBERS long, PERIODO string").parquet(f"{out}/result")
-    return res.select("WINDOW_START", "PERIODO", "ROWS", F.col("MEMBERS").alias("PROFESSIONALS"))
+    counts = res.select("WINDOW_START", "PERIODO", "ROWS", F.col("MEMBERS").alias("PROFESSIONALS"))
+    open_day = counts.agg(F.max("WINDOW_START")).first()[0]
+    replace_table(counts.where(F.col("WINDOW_START") < F.lit(open_day).cast("timestamp_ntz")), f"{out}/closed_days")
+    return counts
 
 
 def month_close_stream(

@@ -5,6 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from healthreg.plans import backfill, history, landing
+from healthreg.sinks.versions import read_version
 from healthreg.streaming import archives as SA
 from healthreg.streaming import assignments as S
 from tests.oracle import assert_same_bag
@@ -118,3 +119,42 @@ def test_month_close_counts_files_in_any_order(spark, scratch):
     assert sorted(map(tuple, second.collect())) == [("202401", 2, 2), ("202402", 2, 0)]
     emitted = spark.read.parquet(f"{scratch}/out/closed").select("PERIODO", "ON_TIME_ROWS")
     assert [tuple(r) for r in emitted.collect()] == [("202401", 2)]
+
+
+def _publish_arrivals(spark, scratch, name, rows):
+    part = f"{scratch}/{name}"
+    frame = spark.createDataFrame(rows, "PERIODO string, CO_PROFISSIONAL_SUS string, T string")
+    others = [F.lit(None).cast("string").alias(c) for c in S.RECORD_COLUMNS if c not in frame.columns]
+    frame.select("PERIODO", "CO_PROFISSIONAL_SUS", *others, F.to_timestamp_ntz("T").alias("DT_CARGA")).coalesce(1).write.parquet(part)
+    _publish(scratch, [part])
+
+
+def test_records_keep_their_first_arrival_in_any_order_of_files(spark, scratch):
+    # made-up arrivals: the first file holds the later copies
+    _publish_arrivals(spark, scratch, "1", [("202401", "a", "2024-02-09 00:00:00"), ("202401", "b", "2024-02-09 00:00:00")])
+    _publish_arrivals(spark, scratch, "2", [("202401", "a", "2024-02-01 00:00:00"), ("202402", "a", "2024-03-01 00:00:00")])
+
+    def run():
+        sink = S.assignment_dedup_stream(spark, scratch, f"{scratch}/out", 1)
+        return sorted((r.PERIODO, r.CO_PROFISSIONAL_SUS, str(r.DT_CARGA)[:10]) for r in sink.collect())
+
+    first = [("202401", "a", "2024-02-01"), ("202401", "b", "2024-02-09"), ("202402", "a", "2024-03-01")]
+    assert run() == first
+    _publish_arrivals(spark, scratch, "3", [("202401", "b", "2024-02-10 00:00:00"), ("202402", "c", "2024-03-02 00:00:00")])
+    assert run() == first + [("202402", "c", "2024-03-02")]
+    assert run() == first + [("202402", "c", "2024-03-02")]
+
+
+def test_only_days_that_are_over_are_published(spark, scratch):
+    # made-up arrivals: the second file adds a row to a day already published
+    schema = spark.createDataFrame([], S.ARRIVAL_COUNTS_SCHEMA).schema
+
+    def run():
+        counts = S.arrival_counts_stream(spark, scratch, f"{scratch}/out", 1)
+        published = read_version(spark, f"{scratch}/out/closed_days", schema)
+        return [sorted((r.WINDOW_START.day, r.ROWS, r.PROFESSIONALS) for r in df.collect()) for df in (counts, published)]
+
+    _publish_arrivals(spark, scratch, "1", [("202401", "a", "2024-02-01 23:59:59"), ("202401", "a", "2024-02-02 00:00:00")])
+    assert run() == [[(1, 1, 1), (2, 1, 1)], [(1, 1, 1)]]
+    _publish_arrivals(spark, scratch, "2", [("202401", "b", "2024-02-01 12:00:00"), ("202401", None, "2024-02-03 00:00:00")])
+    assert run() == [[(1, 2, 2), (2, 1, 1), (3, 1, 0)], [(1, 2, 2), (2, 1, 1)]]
