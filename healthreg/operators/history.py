@@ -9,10 +9,13 @@ one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from healthreg.functions.periods import month_index, period_from_index
+from healthreg.operators.skew import gathered, partitions_for
 
 TRACKED = ("NO_FANTASIA", "NO_BAIRRO", "CO_CEP", "CO_ESTADO_GESTOR", "CO_MUNICIPIO_GESTOR", "TP_UNIDADE")
 
@@ -163,8 +166,17 @@ def transfers(assignments: DataFrame) -> DataFrame:
     )
 
 
-def dedup_records(assignments: DataFrame) -> DataFrame:
+def dedup_records(assignments: DataFrame, marks: Sequence[str] = ()) -> DataFrame:
     """One row per distinct assignment record (all columns but the arrival
-    time equal, NULL equal to NULL), with its earliest arrival."""
-    keys = [c for c in assignments.columns if c != "DT_CARGA"]
-    return assignments.groupBy(*keys).agg(F.min("DT_CARGA").alias("DT_CARGA")).select(*assignments.columns)
+    time equal, NULL equal to NULL), with its earliest arrival. ``marks`` are
+    boolean columns outside the record, true if they are on any of its rows.
+
+    Rows are shuffled once, by month and a part of the month, so a write
+    partitioned by month gets a few files for each and needs no further shuffle."""
+    keys = [c for c in assignments.columns if c not in ("DT_CARGA", *marks)]
+    parts = max(1, partitions_for(assignments) // 4)
+    rows = assignments.withColumn("_part", F.pmod(F.xxhash64(*keys), F.lit(parts)))
+    firsts = gathered(rows, "PERIODO", "_part").groupBy(*keys, "_part").agg(
+        F.min("DT_CARGA").alias("DT_CARGA"), *[F.max(m).alias(m) for m in marks]
+    )
+    return firsts.select(*assignments.columns)

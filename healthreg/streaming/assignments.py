@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from healthreg.operators import curate
+from healthreg.operators.history import dedup_records
 from healthreg.operators.quality import month_close
 from healthreg.session import state_dir
 from healthreg.sinks.files import path_exists
@@ -54,46 +55,34 @@ def assignment_stream_curate(
     return spark.read.schema(CURATED_STREAM_SCHEMA).parquet(f"{out}/data").select("PERIODO", *curate.WORKFORCE_COLUMNS)
 
 
-def _null_safe(left: DataFrame, right: DataFrame, cols: Sequence[str]):
-    cond = None
-    for c in cols:
-        e = left[c].eqNullSafe(right[c])
-        cond = e if cond is None else cond & e
-    return cond
-
-
 def assignment_dedup_stream(spark: SparkSession, root: str, out: str | None = None, max_files: int | None = None) -> DataFrame:
     """Pass each assignment record on once, at its first arrival; later
     copies (exact repeats or re-sends) are dropped. Returns the sink.
 
-    Micro-batches keep the earliest arrival of each record that they hold
-    (``<out>/arrived``). Records go to the sink after all files at hand have been
-    read, so the order of the files within a run does not matter. What the sink
-    holds is never changed: a copy that reaches a later run is dropped, also if
-    it carries an earlier arrival.
+    Micro-batches are kept as they arrive (``<out>/received``). Records go to the
+    sink after all files at hand have been read, so the order of the files within
+    a run does not matter. What the sink holds is never changed: a copy that
+    reaches a later run is dropped, also if it carries an earlier arrival.
     """
     out = out or state_dir(spark, "assignment_dedup_stream", root)
-    data, arrived = f"{out}/data", f"{out}/arrived"
+    data, received = f"{out}/data", f"{out}/received"
     schema = read_table(spark, root, "work_assignments").schema
     ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
-
-    def first_arrivals(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*RECORD_COLUMNS).agg(F.min("DT_CARGA").alias("DT_CARGA")).select(*schema.names)
-
     run_batches(
         table_stream(spark, root, "work_assignments", max_files),
-        lambda batch, batch_id: write_log(first_arrivals(batch), arrived, batch_id, partition=("PERIODO",)),
+        lambda batch, batch_id: batch.write.mode("overwrite").parquet(f"{received}/BATCH_ID={batch_id}"),
         f"{out}/_checkpoint",
     )
     # A month's part of the sink is named for the newest batch that it covers.
     covered = read_log(spark, data, ddl).groupBy("PERIODO").agg(F.max("BATCH_ID").alias("COVERED"))
-    waiting = read_log(spark, arrived, ddl).join(covered, "PERIODO", "left").where("COVERED is null or BATCH_ID > COVERED")
+    waiting = read_log(spark, received, ddl).join(F.broadcast(covered), "PERIODO", "left").where("COVERED is null or BATCH_ID > COVERED")
     months = {month: newest for month, newest in waiting.groupBy("PERIODO").agg(F.max("BATCH_ID")).collect()}
     if months:
-        firsts = first_arrivals(waiting)
-        seen = read_log(spark, data, ddl).where(F.col("PERIODO").isin(list(months)))
-        fresh = firsts.join(seen, _null_safe(firsts, seen, RECORD_COLUMNS), "left_anti")
-        write_log(fresh, data, max(months.values()), partition=("PERIODO",))
+        columns = (*RECORD_COLUMNS, "DT_CARGA")
+        fresh = waiting.select(*columns, F.lit(False).alias("SEEN"))
+        seen = read_log(spark, data, ddl).where(F.col("PERIODO").isin(list(months))).select(*columns, F.lit(True).alias("SEEN"))
+        records = dedup_records(fresh.unionByName(seen), marks=["SEEN"])
+        write_log(records.where("not SEEN").drop("SEEN"), data, max(months.values()), partition=("PERIODO",))
     return read_log(spark, data, ddl).select(*schema.names)
 
 
