@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from healthreg.sinks.files import clustered_for_write, file_system
+from healthreg.sinks.files import file_system
 
 VERSIONS = "_versions"
 
@@ -71,9 +71,10 @@ def replace_table(df: DataFrame, table: str, label: str = "") -> str:
 
 def replace_parts(df: DataFrame, table: str, column: str, values: list[str]) -> None:
     """Replace the parts ``values`` of ``table``, told apart by ``column``, and
-    keep the others. A value without rows in ``df`` leaves an empty part."""
+    keep the others. A value without rows in ``df`` leaves an empty part. Rows
+    are written by the tasks that made them, so a part gets a file from each."""
     spark, version = df.sparkSession, uuid.uuid4().hex
-    rows = clustered_for_write(df.where(F.col(column).isin(values)), [column]).withColumn("VERSION", F.lit(version))
+    rows = df.where(F.col(column).isin(values)).withColumn("VERSION", F.lit(version))
     rows.write.mode("append").partitionBy(column, "VERSION").parquet(table)
     written = {v: version if file_exists(spark, table, column, v, version) else None for v in values}
     publish(spark, table, current(spark, table) | written)

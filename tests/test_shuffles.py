@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from healthreg.operators import history, skew
+from healthreg.sinks import versions
 from healthreg.sources.tables import read_table
 from healthreg.streaming import assignments as stream
 
@@ -33,3 +34,10 @@ def test_first_arrivals_are_searched_in_as_many_tasks_as_the_files_need(spark, s
     tasks = {path.rsplit("/part-", 1)[1][:5] for path in rows.inputFiles()}
     assert len(tasks) > int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert rows.agg(F.count("*")).first()[0] == history.dedup_records(read_table(spark, sf0001, "work_assignments")).count()
+
+
+def test_parts_are_written_without_a_shuffle(spark, scratch, monkeypatch):
+    rows = spark.createDataFrame([("a", "202401"), ("b", "202402")], "v string, PERIODO string")
+    monkeypatch.setattr(type(rows), "repartitionByRange", None)
+    versions.replace_parts(rows, scratch, "PERIODO", ["202401", "202402"])
+    assert versions.read_version(spark, scratch, rows.schema, "PERIODO").count() == 2
