@@ -96,6 +96,14 @@ def facility_municipality(
     return joined.select(*out)
 
 
+def at_places_of(assignments: DataFrame, facilities: DataFrame) -> DataFrame:
+    """The assignments whose facility code begins like that of any of the given
+    facilities. A code begins with its municipality's six digits, so there are
+    few beginnings, and assignments elsewhere are left out before any shuffle."""
+    places = facilities.select(F.substring("CO_UNIDADE", 1, 6).alias("_place")).distinct()
+    return assignments.withColumn("_place", F.substring("CO_UNIDADE", 1, 6)).join(F.broadcast(places), "_place", "left_semi").drop("_place")
+
+
 def workforce(
     assignments: DataFrame,
     facilities: DataFrame,
@@ -107,11 +115,10 @@ def workforce(
     """Work assignments at the given (already curated) facilities, with the
     occupation description and the professional's name.
 
-    ``facilities`` is the output of :func:`facility_municipality`. The
-    facility join goes first because it is the selective one; the occupation
-    lookup is small and fixed; the professional listing is as large as the
-    workforce and is joined last, shuffled on the professional code, which
-    spreads evenly even when one facility holds a large share of the rows.
+    ``facilities`` is the output of :func:`facility_municipality`. Its texts and
+    the occupation's make rows several times wider, so they are joined last:
+    only codes and names are shuffled. Where the facilities are those of one state, pass assignments
+    through :func:`at_places_of` first.
     ``carry`` names extra facility columns (such as ``STATE``) to keep.
     """
     keys = list(keys)
@@ -120,9 +127,9 @@ def workforce(
     occ = occupations.select(*own, "CO_CBO", "DS_ATIVIDADE_PROFISSIONAL")
     prof = professionals.select(*keys, "CO_PROFISSIONAL_SUS", "NO_PROFISSIONAL")
     joined = (
-        a.join(facilities, [*keys, "CO_UNIDADE"], "inner")
+        a.join(prof, [*keys, "CO_PROFISSIONAL_SUS"], "inner")
+        .join(facilities, [*keys, "CO_UNIDADE"], "inner")
         .join(occ, [*own, "CO_CBO"], "inner")
-        .join(prof, [*keys, "CO_PROFISSIONAL_SUS"], "inner")
     )
     return joined.select(*keys, *carry, *WORKFORCE_COLUMNS)
 

@@ -79,7 +79,8 @@ def curated_workforce_months(spark: SparkSession, root: str, months: list[str],
         return read_table(spark, root, name).where(F.col("PERIODO").isin(months))
 
     fac = curate.facility_municipality(monthly("facility_registry"), read_table(spark, root, "municipality_registry"), state, keys)
-    wf = curate.workforce(monthly("work_assignments"), fac, read_table(spark, root, "occupation_codes"), monthly("professional_registry"), keys)
+    assignments = curate.at_places_of(monthly("work_assignments"), fac)
+    wf = curate.workforce(assignments, fac, read_table(spark, root, "occupation_codes"), monthly("professional_registry"), keys)
     return curate.stamped(wf, as_of)
 
 

@@ -44,7 +44,7 @@ def assignment_stream_curate(
     keys = ("PERIODO",)
     fac = curate.facility_municipality(read_table(spark, root, "facility_registry"), read_table(spark, root, "municipality_registry"), state, keys)
     curated = curate.workforce(
-        table_stream(spark, root, "work_assignments", max_files),
+        curate.at_places_of(table_stream(spark, root, "work_assignments", max_files), fac),
         fac,
         read_table(spark, root, "occupation_codes"),
         read_table(spark, root, "professional_registry"),

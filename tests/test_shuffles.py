@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from healthreg.operators import history, skew
+from healthreg.operators import curate, history, skew
 from healthreg.sinks import versions
 from healthreg.sources.tables import read_table
 from healthreg.streaming import assignments as stream
@@ -41,3 +41,9 @@ def test_parts_are_written_without_a_shuffle(spark, scratch, monkeypatch):
     monkeypatch.setattr(type(rows), "repartitionByRange", None)
     versions.replace_parts(rows, scratch, "PERIODO", ["202401", "202402"])
     assert versions.read_version(spark, scratch, rows.schema, "PERIODO").count() == 2
+
+
+def test_assignments_elsewhere_are_left_out_before_the_joins(spark):
+    rows = spark.createDataFrame([("3500011",), ("3500012",), ("3300011",), (None,)], "CO_UNIDADE string")
+    kept = curate.at_places_of(rows, rows.where("CO_UNIDADE = '3500011'"))
+    assert sorted(r[0] for r in kept.collect()) == ["3500011", "3500012"]
