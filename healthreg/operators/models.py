@@ -44,10 +44,10 @@ def flag_rows(assignments: DataFrame, facilities: DataFrame) -> DataFrame:
 
 def flag_counts(train: DataFrame, encoded: Sequence[str] = ENCODED) -> dict[str, DataFrame]:
     """Per encoded family: 'S' count and row count of each value, from the
-    training rows. They are one row per value, so they are cached (and
+    training rows, each standing for ``N`` equal ones. They are one row per value, so they are cached (and
     recomputed if an executor is lost) and shared by training and scoring."""
     return {
-        c: aggregate_for_join(train.where(F.col(c).isNotNull()), c, F.sum("Y").alias("s_" + c), F.count(F.lit(1)).alias("n_" + c)).cache()
+        c: aggregate_for_join(train.where(F.col(c).isNotNull()), c, F.sum(F.col("Y") * F.col("N")).alias("s_" + c), F.sum("N").alias("n_" + c)).cache()
         for c in encoded
     }
 
@@ -76,16 +76,24 @@ def train_flag_model(rows: DataFrame) -> tuple[PipelineModel, dict[str, DataFram
 
 
 def fit_flag_model(known: DataFrame, encoded: Sequence[str]) -> tuple[PipelineModel, dict[str, DataFrame], float]:
-    """Fit a model on rows with a known flag ``Y`` by the columns ``encoded``."""
-    train = known.select(*encoded, "Y")
-    prior = train.agg(F.avg("Y")).first()[0]
+    """Fit a model on rows with a known flag ``Y`` by the columns ``encoded``.
+
+    Most assignments are listed again every month. Rows that are equal in these
+    columns have the same features, so they are trained on once, with their
+    number as weight."""
+    train = known.groupBy(*encoded, "Y").agg(F.count(F.lit(1)).alias("N")).cache()
+    prior = train.agg(F.sum(F.col("Y") * F.col("N")) / F.sum("N")).first()[0]
     counts = flag_counts(train, encoded)
     features = _encode(train, counts, prior, leave_one_out=True)
     pipe = Pipeline(stages=[
         VectorAssembler(inputCols=["e_" + c for c in encoded], outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="Y", maxIter=500, tol=1e-6, regParam=1e-4),
+        LogisticRegression(featuresCol="features", labelCol="Y", weightCol="N", maxIter=500, tol=1e-6, regParam=1e-4),
     ])
-    return pipe.fit(features), counts, prior
+    model = pipe.fit(features)
+    for df in counts.values():
+        df.count()  # kept from here on, without the training rows
+    train.unpersist()
+    return model, counts, prior
 
 
 def save_flag_model(model: PipelineModel, counts: dict[str, DataFrame], prior: float, folder: str) -> None:

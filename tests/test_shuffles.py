@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from healthreg.operators import curate, history, skew
+from healthreg.operators import curate, history, models, skew
 from healthreg.sinks import versions
 from healthreg.sources.tables import read_table
 from healthreg.streaming import assignments as stream
@@ -47,3 +47,12 @@ def test_assignments_elsewhere_are_left_out_before_the_joins(spark):
     rows = spark.createDataFrame([("3500011",), ("3500012",), ("3300011",), (None,)], "CO_UNIDADE string")
     kept = curate.at_places_of(rows, rows.where("CO_UNIDADE = '3500011'"))
     assert sorted(r[0] for r in kept.collect()) == ["3500011", "3500012"]
+
+
+def test_flag_model_learns_equal_rows_once(spark, monkeypatch):
+    rows = spark.createDataFrame([("a", 1.0), ("b", 0.0), ("b", 1.0)] * 50, "CO_CBO string, Y double")
+    trained, count = [], models.flag_counts
+    monkeypatch.setattr(models, "flag_counts", lambda train, encoded: trained.append(train.count()) or count(train, encoded))
+    _, counts, prior = models.fit_flag_model(rows, ["CO_CBO"])
+    assert trained == [3] and abs(prior - 2 / 3) < 1e-9
+    assert {tuple(r) for r in counts["CO_CBO"].collect()} == {("a", 50.0, 50), ("b", 50.0, 100)}
