@@ -24,7 +24,10 @@ def sus_flag_imputation(spark: SparkSession, root: str, out: str | None = None)
     rows. Each run saves its model in a new folder under ``<out>/models``,
     with the month range it was trained on (``info`` in there)."""
     out = out or state_dir(spark, "sus_flag_model", root)
-    rows = stage(models.flag_rows(read_table(spark, root, "work_assignments"), read_table(spark, root, "facility_registry")), "flag_rows")
+    assignments = read_table(spark, root, "work_assignments").select(
+        "PERIODO", "CO_UNIDADE", "CO_PROFISSIONAL_SUS", "CO_CBO", "IND_VINCULO", "TP_SUS_NAO_SUS", "DT_CARGA"
+    )
+    rows = stage(models.flag_rows(assignments, read_table(spark, root, "facility_registry")), "flag_rows")
     model, counts, prior = models.train_flag_model(rows)
     folder = f"{out}/models/{uuid.uuid4().hex}"
     models.save_flag_model(model, counts, prior, folder)
