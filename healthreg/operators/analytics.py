@@ -141,21 +141,35 @@ def top_occupations(assignments: DataFrame, occupations: DataFrame, k: int = 20)
 
 def rollup(assignments: DataFrame, facilities: DataFrame) -> DataFrame:
     """Assignments and distinct professionals of one month at facility,
-    municipality, state and national level (``LEVEL`` 3 to 0)."""
+    municipality, state and national level (``LEVEL`` 3 to 0).
+
+    In the order of their facility codes, a professional's facilities of one
+    municipality or state lie together. Each professional is counted at the
+    first one, so only sums are rolled up and no row is repeated per level."""
     listed = facilities.select("CO_UNIDADE").distinct()
-    rows = assignments.join(listed, "CO_UNIDADE", "left_semi").select(
-        state_prefix("CO_UNIDADE").alias("STATE"),
-        F.substring("CO_UNIDADE", 1, 6).alias("MUNICIPALITY"),
-        "CO_UNIDADE",
-        "CO_PROFISSIONAL_SUS",
-    )
-    agg = rows.rollup("STATE", "MUNICIPALITY", "CO_UNIDADE").agg(
-        F.count(F.lit(1)).alias("ASSIGNMENTS"),
-        F.count_distinct("CO_PROFISSIONAL_SUS").alias("PROFESSIONALS"),
-        F.grouping_id().alias("gid"),
+    pairs = assignments.join(listed, "CO_UNIDADE", "left_semi").groupBy("CO_UNIDADE", "CO_PROFISSIONAL_SUS").agg(F.count(F.lit(1)).alias("n"))
+    state, municipality = state_prefix("CO_UNIDADE"), F.substring("CO_UNIDADE", 1, 6)
+    # rows without a professional are only counted: none needs those of other facilities
+    alone = F.when(F.col("CO_PROFISSIONAL_SUS").isNull(), F.col("CO_UNIDADE"))
+    before = F.lag("CO_UNIDADE").over(Window.partitionBy("CO_PROFISSIONAL_SUS", alone).orderBy("CO_UNIDADE"))
+    person = F.col("CO_PROFISSIONAL_SUS").isNotNull()
+    seen = pairs.withColumn("before", before)
+    units = seen.groupBy("CO_UNIDADE").agg(
+        F.sum("n").alias("n"),
+        F.count_if(person).alias("p3"),
+        F.count_if(person & ~F.substring("before", 1, 6).eqNullSafe(municipality)).alias("p2"),
+        F.count_if(person & ~state_prefix("before").eqNullSafe(state)).alias("p1"),
+        F.count_if(person & F.col("before").isNull()).alias("p0"),
     )
+    agg = units.select(state.alias("STATE"), municipality.alias("MUNICIPALITY"), "CO_UNIDADE", "n", "p3", "p2", "p1", "p0").rollup(
+        "STATE", "MUNICIPALITY", "CO_UNIDADE"
+    ).agg(F.sum("n").alias("n"), *[F.sum(p).alias(p) for p in ("p3", "p2", "p1", "p0")], F.grouping_id().alias("gid"))
     level = F.when(F.col("gid") == 0, 3).when(F.col("gid") == 1, 2).when(F.col("gid") == 3, 1).otherwise(0)
-    return agg.select(level.cast("int").alias("LEVEL"), "STATE", "MUNICIPALITY", "CO_UNIDADE", "ASSIGNMENTS", "PROFESSIONALS")
+    people = F.when(level == 3, F.col("p3")).when(level == 2, F.col("p2")).when(level == 1, F.col("p1")).otherwise(F.col("p0"))
+    return agg.select(
+        level.cast("int").alias("LEVEL"), "STATE", "MUNICIPALITY", "CO_UNIDADE",
+        F.coalesce("n", F.lit(0)).alias("ASSIGNMENTS"), F.coalesce(people, F.lit(0)).alias("PROFESSIONALS"),
+    )
 
 
 def state_summary(facilities: DataFrame, assignments: DataFrame) -> DataFrame:

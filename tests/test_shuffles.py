@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from healthreg.operators import curate, history, models, skew
+from healthreg.operators import analytics, curate, history, models, skew
 from healthreg.sinks import versions
 from healthreg.sources.tables import read_table
 from healthreg.streaming import assignments as stream
@@ -56,3 +56,15 @@ def test_flag_model_learns_equal_rows_once(spark, monkeypatch):
     _, counts, prior = models.fit_flag_model(rows, ["CO_CBO"])
     assert trained == [3] and abs(prior - 2 / 3) < 1e-9
     assert {tuple(r) for r in counts["CO_CBO"].collect()} == {("a", 50.0, 50), ("b", 50.0, 100)}
+
+
+def test_rollup_does_not_repeat_rows_per_level(spark):
+    people = [("350001A", "p"), ("350001B", "p"), ("350002A", "p"), ("330001A", "p"), ("350001A", None), ("350001A", "q"), ("999999Z", "q")]
+    rows = spark.createDataFrame(people, "CO_UNIDADE string, CO_PROFISSIONAL_SUS string")
+    out = analytics.rollup(rows, rows.where("CO_UNIDADE <> '999999Z'"))
+    assert "distinct" not in plan(out)
+    counts = {(r.LEVEL, r.CO_UNIDADE or r.MUNICIPALITY or r.STATE): (r.ASSIGNMENTS, r.PROFESSIONALS) for r in out.collect()}
+    assert counts == {
+        (3, "350001A"): (3, 2), (3, "350001B"): (1, 1), (3, "350002A"): (1, 1), (3, "330001A"): (1, 1),
+        (2, "350001"): (4, 2), (2, "350002"): (1, 1), (2, "330001"): (1, 1), (1, "35"): (5, 2), (1, "33"): (1, 1), (0, None): (6, 2),
+    }
