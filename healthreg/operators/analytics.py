@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from healthreg.functions.codes import flag, hours, int_code, state_prefix, strip_ws
 from healthreg.functions.periods import month_index, period_from_index
+from healthreg.operators.skew import gathered
 
 HOURS_COLUMNS = ("QT_CARGA_HORARIA_AMBULATORIAL", "QT_CARGA_HORARIA_OUTROS", "QT_CARGA_HOR_HOSP_SUS")
 
@@ -21,12 +22,18 @@ HOURS_COLUMNS = ("QT_CARGA_HORARIA_AMBULATORIAL", "QT_CARGA_HORARIA_OUTROS", "QT
 def facility_headcount(assignments: DataFrame) -> DataFrame:
     """Per facility and month: distinct assignment rows, professionals,
     occupations and public-system rows. Exact repeated rows count once."""
-    rows = assignments.where(F.col("CO_UNIDADE").isNotNull()).distinct()
-    return rows.groupBy("CO_UNIDADE", "PERIODO").agg(
-        F.count(F.lit(1)).alias("ASSIGNMENTS"),
-        F.count_distinct("CO_PROFISSIONAL_SUS").alias("PROFESSIONALS"),
-        F.count_distinct("CO_CBO").alias("OCCUPATIONS"),
-        F.count_if(flag("TP_SUS_NAO_SUS") == "S").alias("SUS_ASSIGNMENTS"),
+    person = ("CO_UNIDADE", "PERIODO", "CO_PROFISSIONAL_SUS")
+    rows = gathered(assignments.where(F.col("CO_UNIDADE").isNotNull()), *person).distinct()
+    jobs = rows.groupBy(*person, "CO_CBO").agg(F.count(F.lit(1)).alias("N"), F.count_if(flag("TP_SUS_NAO_SUS") == "S").alias("S"))
+    # a professional counts with the first of the jobs, which are few and in place
+    first = F.row_number().over(Window.partitionBy(*person).orderBy("CO_CBO")) == 1
+    counted = jobs.withColumn("P", (first & F.col("CO_PROFISSIONAL_SUS").isNotNull()).cast("long"))
+    occupations = counted.groupBy("CO_UNIDADE", "PERIODO", "CO_CBO").agg(F.sum("N").alias("N"), F.sum("P").alias("P"), F.sum("S").alias("S"))
+    return occupations.groupBy("CO_UNIDADE", "PERIODO").agg(
+        F.sum("N").alias("ASSIGNMENTS"),
+        F.sum("P").alias("PROFESSIONALS"),
+        F.count("CO_CBO").alias("OCCUPATIONS"),
+        F.sum("S").alias("SUS_ASSIGNMENTS"),
     )
 
 

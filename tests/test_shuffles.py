@@ -68,3 +68,7 @@ def test_rollup_does_not_repeat_rows_per_level(spark):
         (3, "350001A"): (3, 2), (3, "350001B"): (1, 1), (3, "350002A"): (1, 1), (3, "330001A"): (1, 1),
         (2, "350001"): (4, 2), (2, "350002"): (1, 1), (2, "330001"): (1, 1), (1, "35"): (5, 2), (1, "33"): (1, 1), (0, None): (6, 2),
     }
+
+
+def test_headcount_does_not_repeat_rows_per_distinct_count(spark, sf0001):
+    assert "Expand" not in plan(analytics.facility_headcount(read_table(spark, sf0001, "work_assignments")))
