@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from healthreg.functions.names import name_key
+from healthreg.operators.skew import gathered
 
 
 def canonical_names(professionals: DataFrame) -> DataFrame:
     """One row per professional code: the normal form used in most listing
     rows (ties: smallest), the raw spellings seen and the months listed."""
-    p = professionals.where(F.col("CO_PROFISSIONAL_SUS").isNotNull())
+    listed = professionals.where(F.col("CO_PROFISSIONAL_SUS").isNotNull()).select("CO_PROFISSIONAL_SUS", "NO_PROFISSIONAL", "PERIODO")
+    p = gathered(listed, "CO_PROFISSIONAL_SUS")
     stats = p.groupBy("CO_PROFISSIONAL_SUS").agg(
         F.count_distinct("NO_PROFISSIONAL").cast("int").alias("N_SPELLINGS"),
         F.count_distinct("PERIODO").cast("int").alias("N_MONTHS"),

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from healthreg.operators import analytics, curate, history, models, skew
+from healthreg.operators import analytics, curate, history, models, names, skew
 from healthreg.sinks import versions
 from healthreg.sources.tables import read_table
 from healthreg.streaming import assignments as stream
@@ -72,3 +72,9 @@ def test_rollup_does_not_repeat_rows_per_level(spark):
 
 def test_headcount_does_not_repeat_rows_per_distinct_count(spark, sf0001):
     assert "Expand" not in plan(analytics.facility_headcount(read_table(spark, sf0001, "work_assignments")))
+
+
+def test_names_are_grouped_by_as_many_tasks_as_the_files_need(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(skew, "GROUPED_BYTES", 1000)
+    rows = read_table(spark, sf0001, "professional_registry")
+    assert "REPARTITION_BY_NUM" in plan(names.canonical_names(rows))
