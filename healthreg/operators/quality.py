@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from healthreg.functions.codes import int_code, strip_ws
 from healthreg.functions.periods import month_index
+from healthreg.operators.skew import gathered
 
 
 def state_code_audit(facilities: DataFrame, state: int = 35) -> DataFrame:
@@ -62,12 +63,12 @@ def duplicate_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, distinct rows and repeated rows per table and month.
 
     Distinct rows compare every column, NULL equal to NULL. Each table is
-    grouped by all its columns (with map-side combining) and then by month.
+    grouped by all its columns and then by month.
     Tables without ``PERIODO`` report one row with a NULL month.
     """
     parts = []
     for name, df in tables.items():
-        groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
+        groups = gathered(df, *df.columns).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
         month = F.col("PERIODO") if "PERIODO" in df.columns else F.lit(None).cast("string")
         parts.append(
             groups.groupBy(month.alias("PERIODO")).agg(

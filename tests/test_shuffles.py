@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from healthreg.operators import analytics, curate, history, models, names, skew
+from healthreg.operators import analytics, curate, history, models, names, quality, skew
 from healthreg.sinks import versions
 from healthreg.sources.tables import read_table
 from healthreg.streaming import assignments as stream
@@ -78,3 +78,9 @@ def test_names_are_grouped_by_as_many_tasks_as_the_files_need(spark, sf0001, mon
     monkeypatch.setattr(skew, "GROUPED_BYTES", 1000)
     rows = read_table(spark, sf0001, "professional_registry")
     assert "REPARTITION_BY_NUM" in plan(names.canonical_names(rows))
+
+
+def test_repeated_rows_are_grouped_by_as_many_tasks_as_the_files_need(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(skew, "GROUPED_BYTES", 1000)
+    rows = read_table(spark, sf0001, "work_assignments")
+    assert "REPARTITION_BY_NUM" in plan(quality.duplicate_rows({"work_assignments": rows}))
