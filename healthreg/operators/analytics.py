@@ -68,7 +68,7 @@ def weekly_hours(assignments: DataFrame) -> DataFrame:
 def weekly_capacity(assignments: DataFrame) -> DataFrame:
     """Per facility and month: contracted weekly hours split by the
     public-system flag. Exact repeated rows count once."""
-    rows = assignments.where(F.col("CO_UNIDADE").isNotNull()).distinct()
+    rows = gathered(assignments.where(F.col("CO_UNIDADE").isNotNull()), *assignments.columns).distinct()
     total = hours(HOURS_COLUMNS[0]) + hours(HOURS_COLUMNS[1]) + hours(HOURS_COLUMNS[2])
     f = flag("TP_SUS_NAO_SUS")
     agg = rows.select("CO_UNIDADE", "PERIODO", f.alias("f"), total.alias("h")).groupBy("CO_UNIDADE", "PERIODO").agg(

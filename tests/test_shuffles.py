@@ -84,3 +84,9 @@ def test_repeated_rows_are_grouped_by_as_many_tasks_as_the_files_need(spark, sf0
     monkeypatch.setattr(skew, "GROUPED_BYTES", 1000)
     rows = read_table(spark, sf0001, "work_assignments")
     assert "REPARTITION_BY_NUM" in plan(quality.duplicate_rows({"work_assignments": rows}))
+
+
+def test_capacity_is_grouped_by_as_many_tasks_as_the_files_need(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(skew, "GROUPED_BYTES", 1000)
+    rows = read_table(spark, sf0001, "work_assignments")
+    assert "REPARTITION_BY_NUM" in plan(analytics.weekly_capacity(rows))
