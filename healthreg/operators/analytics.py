@@ -197,10 +197,10 @@ def state_summary(facilities: DataFrame, assignments: DataFrame) -> DataFrame:
         F.sum("s").alias("s"),
         F.sum("sn").alias("sn"),
     )
-    people = assignments.where(F.col("CO_PROFISSIONAL_SUS").isNotNull()).select("PERIODO", "CO_UNIDADE", "CO_PROFISSIONAL_SUS").distinct()
-    prof = fs.join(people, ["PERIODO", "CO_UNIDADE"]).groupBy("STATE", "PERIODO").agg(
-        F.count_distinct("CO_PROFISSIONAL_SUS").alias("PROFESSIONALS")
-    )
+    people = assignments.where(F.col("CO_PROFISSIONAL_SUS").isNotNull()).select("PERIODO", "CO_UNIDADE", "CO_PROFISSIONAL_SUS")
+    staff = fs.join(gathered(people, "PERIODO", "CO_UNIDADE").distinct(), ["PERIODO", "CO_UNIDADE"])
+    person = ("STATE", "PERIODO", "CO_PROFISSIONAL_SUS")
+    prof = gathered(staff.select(*person), *person).distinct().groupBy("STATE", "PERIODO").agg(F.count(F.lit(1)).alias("PROFESSIONALS"))
     out = base.join(prof, ["STATE", "PERIODO"], "left")
     return out.select(
         "STATE",

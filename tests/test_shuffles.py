@@ -90,3 +90,12 @@ def test_capacity_is_grouped_by_as_many_tasks_as_the_files_need(spark, sf0001, m
     monkeypatch.setattr(skew, "GROUPED_BYTES", 1000)
     rows = read_table(spark, sf0001, "work_assignments")
     assert "REPARTITION_BY_NUM" in plan(analytics.weekly_capacity(rows))
+
+
+def test_staff_of_states_is_grouped_by_as_many_tasks_as_the_files_need(spark, sf0001, monkeypatch):
+    facilities, assignments = (read_table(spark, sf0001, t) for t in ("facility_registry", "work_assignments"))
+    whole = sorted(map(str, analytics.state_summary(facilities, assignments).collect()))
+    monkeypatch.setattr(skew, "GROUPED_BYTES", 1000)
+    spread = analytics.state_summary(facilities, assignments)
+    assert plan(spread).count("REPARTITION_BY_NUM") >= 2
+    assert sorted(map(str, spread.collect())) == whole
