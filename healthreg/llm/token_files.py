@@ -18,18 +18,22 @@ from the blocks that hold it.
 from __future__ import annotations
 
 import os
+import re
+import string
 import struct
 import uuid
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import CharDelimiterSplit
 
 from healthreg.session import ship_package, state_dir
 from healthreg.sources.tables import read_table
@@ -39,10 +43,21 @@ MAGIC = b"TOKBITS1"
 HEADER = struct.Struct("<8s6Q")
 BLOCK_IDS = 4096
 END_ID = 2
-# Texts turned into ids, and documents read back, at once.
+# Documents read back at once.
 SLICE_ROWS = 256
-# Words whose ids a task remembers; it starts anew when they are reached.
-CACHED_WORDS = 300_000
+# Bytes of the texts turned into ids at once; a longer text is taken alone.
+SLICE_BYTES = 16 << 20
+# Distinct words given to the tokenizer at once.
+JOINED_WORDS = 10_000
+ASCII_SPACE = np.array([i < 128 and chr(i).isspace() for i in range(256)])
+ASCII_LETTER = np.array([i < 128 and chr(i).isalpha() for i in range(256)])
+ASCII_PUNCTUATION = np.array([chr(i) in string.punctuation for i in range(256)])
+# Other white space before a space or line break, in UTF-8.
+WIDE_SPACE = re.compile(b"(?:" + b"|".join(chr(i).encode() for i in range(128, 0x3001) if chr(i).isspace()) + b")[ \n]")
+PLAIN_WORD = "^ [A-Za-z]+$"
+SPACED_WORD = r"^[ \n](?s:.*)[^\pZ\pC]$"
+# A space in a byte-level vocabulary.
+SPACE = "Ġ"
 
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
@@ -129,65 +144,85 @@ class Writer:
 
 
 class TextEncoder:
-    """Encodes texts with a byte-level tokenizer, word by word.
+    """Encodes texts with a byte-level tokenizer, each distinct word of them once.
 
-    The tokenizer never joins text across a single space or line break between
-    other characters; a space belongs to the word after it. So a text's ids are
-    those of its words, and each new word is given to the tokenizer once. Texts
-    with longer white space or with one of the tokenizer's added tokens, such as
-    an end mark, are encoded whole.
+    The tokenizer never joins a character to white space after it, nor a letter to
+    punctuation after it. So texts are cut there, a word keeping the white space
+    before it, and the ids of a text are those of its words. A text with one of the
+    tokenizer's added tokens, such as an end mark, counts as one word.
     """
 
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer = tokenizer
+        # for words of a space and letters, which need no further splitting
+        self.model = Tokenizer(tokenizer.model)
+        self.model.pre_tokenizer = CharDelimiterSplit(" ")
         self.added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-        self.line_break = self._ids(["\n"])[0]
-        space = tokenizer.encode(" ", add_special_tokens=False).tokens[0]
         vocabulary = tokenizer.get_vocab()
-        # whether an id's text starts with a space
-        self.after_space = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.after_space[[i for token, i in vocabulary.items() if token.startswith(space)]] = True
-        # ids by word, for words at the start of a line and after a space
-        self.first: dict[str, bytes] = {}
-        self.spaced: dict[str, bytes] = {}
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, np.uint32).tobytes() for e in encoded]
-
-    def _spaced_ids(self, words: list[str]) -> list[bytes]:
-        """Ids of every word with a space before it, from one text of them all."""
-        ids = np.frombuffer(self._ids(["".join([" " + w for w in words])])[0], np.uint32)
-        starts = np.flatnonzero(self.after_space[ids])
-        if len(starts) != len(words):
-            return self._ids([" " + w for w in words])
-        data, ends = ids.tobytes(), [*(4 * starts).tolist(), 4 * len(ids)]
-        return [data[a:b] for a, b in pairwise(ends)]
-
-    def _learn(self, known: dict[str, bytes], words: set[str], encode: Callable[[list[str]], list[bytes]]) -> None:
-        if len(known) + len(words) > CACHED_WORDS:
-            known.clear()
-        new = [w for w in words if w not in known]
-        known.update(zip(new, encode(new)))
+        # bytes of every id; the vocabulary writes a byte as one character
+        self.sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.sizes[list(vocabulary.values())] = list(map(len, vocabulary))
+
+    def _words(self, texts: list[str]) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """The words of all texts, and how many come before each text and the end."""
+        encoded = [text.encode() for text in texts]
+        bounds = np.cumsum([0, *map(len, encoded)])
+        data = b"".join(encoded)
+        chars = np.frombuffer(data, np.uint8)
+        starts = (chars == ord(" ")) | (chars == ord("\n"))
+        starts[1:] &= ~ASCII_SPACE[chars[:-1]]
+        starts[1:] |= ASCII_LETTER[chars[:-1]] & ASCII_PUNCTUATION[chars[1:]]
+        for match in WIDE_SPACE.finditer(data):
+            starts[match.end() - 1] = False
+        for i, text in enumerate(texts):
+            if any(token in text for token in self.added):
+                starts[bounds[i] : bounds[i + 1]] = False
+        starts[bounds[:-1][np.diff(bounds) > 0]] = True
+        offsets = np.append(np.flatnonzero(starts), len(data))
+        words = pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data))
+        return words.dictionary_encode(), np.searchsorted(offsets, bounds)
+
+    def _kinds(self, words: pa.Array) -> np.ndarray:
+        """0: a space and letters; 1: other words that can follow one another
+        without changing their ids; 2: words to encode one by one."""
+        plain, spaced = (pc.match_substring_regex(words, p).to_numpy(zero_copy_only=False) for p in (PLAIN_WORD, SPACED_WORD))
+        kinds = np.where(plain, 0, np.where(spaced, 1, 2))
+        for token in self.added:
+            kinds[pc.match_substring(words, token).to_numpy(zero_copy_only=False)] = 2
+        return kinds
+
+    def _word_ids(self, words: pa.Array, kind: int) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of words of one kind, and how many each word has."""
+        texts = words.to_pylist()
+        if kind < 2:
+            text = "".join(texts)
+            one = self.tokenizer.encode_batch_fast([text], add_special_tokens=False) if kind else self.model.encode_batch_fast([text.replace(" ", " " + SPACE)])
+            ids = np.array(one[0].ids, np.uint32)
+            ends, word_ends = np.cumsum(self.sizes[ids]), np.cumsum(pc.binary_length(words).to_numpy())
+            last = np.searchsorted(ends, word_ends)
+            if ends[-1] == word_ends[-1] and (ends[last] == word_ends).all():
+                return ids, np.diff(last, prepend=-1)
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.array(list(chain.from_iterable(found)), np.uint32), np.array(list(map(len, found)))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of every text."""
-        lines = [[line.split(" ") for line in text.split("\n")] for text in texts]
-        first = {line[0] for text in lines for line in text}
-        spaced = set(chain.from_iterable(line[1:] for text in lines for line in text))
-        odd = {w for w in first | spaced if not w or w[0].isspace() or w[-1].isspace()}
-        self._learn(self.first, first - odd, self._ids)
-        self._learn(self.spaced, spaced - odd, self._spaced_ids)
-        result = []
-        for text, split in zip(texts, lines):
-            if any(token in text for token in self.added) or odd and any(not odd.isdisjoint(line) for line in split):
-                found = self._ids([text])[0]
-            else:
-                found = self.line_break.join(
-                    [self.first[line[0]] + b"".join(map(self.spaced.__getitem__, line[1:])) for line in split]
-                )
-            result.append(np.frombuffer(found, np.uint32))
-        return result
+        words, bounds = self._words(texts)
+        kinds = self._kinds(words.dictionary)
+        order = np.argsort(kinds, kind="stable")
+        distinct, ends = words.dictionary.take(pa.array(order)), np.cumsum([0, *np.bincount(kinds, minlength=3)])
+        ids, counts = [np.zeros(0, np.uint32)], [np.zeros(1, np.int64)]
+        for kind, (first, end) in enumerate(pairwise(ends.tolist())):
+            for a in range(first, end, JOINED_WORDS):
+                found = self._word_ids(distinct[a : min(a + JOINED_WORDS, end)], kind)
+                ids.append(found[0])
+                counts.append(found[1])
+        known = pa.LargeListArray.from_arrays(np.cumsum(np.concatenate(counts)), np.concatenate(ids))
+        place = np.empty(len(order), np.int64)
+        place[order] = np.arange(len(order))
+        found = known.take(pa.array(place[words.indices.to_numpy()]))
+        values, ends = found.values.to_numpy(), found.offsets.to_numpy()[bounds]
+        return [values[a:b] for a, b in pairwise(ends)]
 
 
 def default_tokenizer() -> str:
@@ -221,8 +256,10 @@ def write_token_files(docs: DataFrame, out: str, tokenizer: str | None = None, e
         encoder, writer = TextEncoder(Tokenizer.from_str(definition)), Writer(bits)
         end = np.array([end_id], np.uint32)
         for batch in batches:
-            for offset in range(0, batch.num_rows, SLICE_ROWS):
-                rows = batch.slice(offset, SLICE_ROWS)
+            sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy()
+            cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES)) + 1
+            for a, b in pairwise([0, *cuts.tolist(), batch.num_rows]):
+                rows = batch.slice(a, b - a)
                 encoded = encoder.encode([t or "" for t in rows.column("text").to_pylist()])
                 writer.add(rows.column("doc_id").to_pylist(), [np.concatenate([ids, end]) for ids in encoded])
         if writer.doc_ids:

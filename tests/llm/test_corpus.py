@@ -231,6 +231,40 @@ def test_token_files_give_back_all_ids(spark, scratch):
         start += n
 
 
+class CountingTokenizer:
+    """Passes texts on to a tokenizer and counts their characters."""
+
+    def __init__(self, tokenizer):
+        self.tokenizer, self.characters = tokenizer, 0
+
+    def __getattr__(self, name):
+        return getattr(self.tokenizer, name)
+
+    def encode_batch_fast(self, texts, **options):
+        self.characters += sum(map(len, texts))
+        return self.tokenizer.encode_batch_fast(texts, **options)
+
+
+def test_repeated_words_are_tokenized_once():
+    rng = random.Random(6)
+    tokenizer = CountingTokenizer(Tokenizer.from_file(token_files.default_tokenizer()))
+    texts = [text(rng, 50) + ".\n\n\tNext,  été " + text(rng, 50) for _ in range(100)]
+    got = token_files.TextEncoder(tokenizer).encode(texts)
+    assert [ids.tolist() for ids in got] == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    assert tokenizer.characters < len("".join(texts)) / 10
+
+
+def test_words_of_odd_texts_give_the_ids_of_the_whole_text():
+    rng = random.Random(8)
+    tokenizer = Tokenizer.from_file(token_files.default_tokenizer())
+    # made-up parts: kinds of white space, contractions, and an end mark, whole and broken
+    parts = ["a", "Bc", "é", "1", ".", ",", "-", "'s", "'t", " ", " ", "  ", "\n", "\n\n", "\t", "\r\n", "\x0b", "\x1c", "\x85", "\xa0",
+             "\u2003", "\u200b", "\u3000", "漢", "😀", "<|endoftext|>", "<|end", "oftext|>"]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(25))) for _ in range(5_000)]
+    got = token_files.TextEncoder(tokenizer).encode(texts)
+    assert [ids.tolist() for ids in got] == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 @pytest.mark.parametrize("bits", [1, 7, 16, 17, 31])
 def test_packed_ids_unpack(bits):
     ids = np.random.default_rng(bits).integers(0, 2**bits, 999).astype(np.uint32)
