@@ -8,13 +8,19 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from healthreg.functions.codes import int_code, strip_ws
 from healthreg.functions.periods import month_index
 from healthreg.operators.skew import gathered
 
+# Distinct values that one task counts.
+COUNTED_VALUES = 1_000_000
+# From more partitions than these on, Spark sorts the rows of a whole file split
+# in memory before it writes them to a shuffle.
+UNSORTED_PARTITIONS = 200
+
 
 def state_code_audit(facilities: DataFrame, state: int = 35) -> DataFrame:
     """Every raw managing-state value, its row count and how the numeric
@@ -85,32 +91,54 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table, month and text column: rows, NULLs, blanks, distinct
     values and longest value (in characters).
 
-    Columns are unpivoted into (column, value) pairs and counted per value,
-    so one pass serves every column without a distinct-aggregate expansion.
+    Columns are unpivoted into (column, value) pairs and counted per value, then
+    one row per column is made from those counts. Columns with few values are
+    combined before the shuffle. Names and codes that hardly repeat within a
+    month would only fill the memory of a task there, so their pairs are first
+    dealt out by value, to as many tasks as there are values to count.
     """
     parts = []
     for name, df in tables.items():
-        text = [c for c, t in df.dtypes if t == "string" and c != "PERIODO"]
-        month = F.col("PERIODO") if "PERIODO" in df.columns else F.lit(None).cast("string")
-        long = df.select(month.alias("PERIODO"), *text).unpivot("PERIODO", text, "COLUMN_NAME", "V")
-        # value counts first (combined map-side, so repeated values collapse
-        # before the shuffle), then one row per column from those counts
-        values = long.groupBy("PERIODO", "COLUMN_NAME", "V").agg(F.count(F.lit(1)).alias("n"))
-        parts.append(
-            values.groupBy("PERIODO", "COLUMN_NAME").agg(
-                F.sum("n").alias("ROWS"),
-                F.coalesce(F.sum(F.when(F.col("V").isNull(), F.col("n"))), F.lit(0)).alias("NULLS"),
-                F.coalesce(F.sum(F.when(F.col("V").isNotNull() & (strip_ws("V") == ""), F.col("n"))), F.lit(0)).alias("BLANKS"),
-                F.count("V").alias("DISTINCT_VALUES"),
-                F.max(F.length("V")).alias("MAX_LENGTH"),
-            ).select(F.lit(name).alias("TABLE_NAME"), "PERIODO", "COLUMN_NAME", "ROWS", "NULLS", "BLANKS", "DISTINCT_VALUES", "MAX_LENGTH")
-        )
+        sizes = _distinct_values(df, [c for c, t in df.dtypes if t == "string" and c != "PERIODO"])
+        few, many, held = [], [], 0
+        for column in sorted(sizes, key=sizes.get):
+            held += sizes[column]
+            (few if held <= COUNTED_VALUES else many).append(column)
+        if few:
+            parts.append(_profile(name, _pairs(df, few)))
+        if many:
+            tasks = min(-(-sum(map(sizes.get, many)) // COUNTED_VALUES), UNSORTED_PARTITIONS)
+            parts.append(_profile(name, _pairs(df, many).repartition(tasks, "PERIODO", "COLUMN_NAME", "V")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
 
 
+def _month(df: DataFrame) -> Column:
+    return (F.col("PERIODO") if "PERIODO" in df.columns else F.lit(None).cast("string")).alias("PERIODO")
+
+
+def _distinct_values(df: DataFrame, columns: list[str]) -> dict[str, int]:
+    """About how many distinct values each column has, summed over the months."""
+    return df.agg(*[F.approx_count_distinct(F.struct(_month(df), c)).alias(c) for c in columns]).first().asDict()
+
+
+def _pairs(df: DataFrame, columns: list[str]) -> DataFrame:
+    return df.select(_month(df), *columns).unpivot("PERIODO", columns, "COLUMN_NAME", "V")
+
+
+def _profile(name: str, pairs: DataFrame) -> DataFrame:
+    values = pairs.groupBy("PERIODO", "COLUMN_NAME", "V").agg(F.count(F.lit(1)).alias("n"))
+    return values.groupBy("PERIODO", "COLUMN_NAME").agg(
+        F.sum("n").alias("ROWS"),
+        F.coalesce(F.sum(F.when(F.col("V").isNull(), F.col("n"))), F.lit(0)).alias("NULLS"),
+        F.coalesce(F.sum(F.when(F.col("V").isNotNull() & (strip_ws("V") == ""), F.col("n"))), F.lit(0)).alias("BLANKS"),
+        F.count("V").alias("DISTINCT_VALUES"),
+        F.max(F.length("V")).alias("MAX_LENGTH"),
+    ).select(F.lit(name).alias("TABLE_NAME"), "PERIODO", "COLUMN_NAME", "ROWS", "NULLS", "BLANKS", "DISTINCT_VALUES", "MAX_LENGTH")
+
+
 def volume(tables: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
     """Rows and distinct entity keys per table and month, with the change in
     rows from the calendar month before (NULL when that month is empty)."""

@@ -99,3 +99,12 @@ def test_staff_of_states_is_grouped_by_as_many_tasks_as_the_files_need(spark, sf
     spread = analytics.state_summary(facilities, assignments)
     assert plan(spread).count("REPARTITION_BY_NUM") >= 2
     assert sorted(map(str, spread.collect())) == whole
+
+
+def test_nearly_distinct_values_are_dealt_out_before_they_are_counted(spark, sf0001, monkeypatch):
+    tables = {"professional_registry": read_table(spark, sf0001, "professional_registry")}
+    whole = quality.column_profile(tables)
+    monkeypatch.setattr(quality, "COUNTED_VALUES", 1000)
+    spread = quality.column_profile(tables)
+    assert "REPARTITION_BY_NUM" in plan(spread)
+    assert sorted(map(str, spread.collect())) == sorted(map(str, whole.collect()))
