@@ -17,7 +17,6 @@ import math
 from array import array
 from itertools import chain, count
 from operator import itemgetter
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -31,14 +30,10 @@ from healthreg.sources.tables import read_table
 CACHED_WORDS = 500_000
 
 
-class Best(NamedTuple):
-    """Best path of a word, and what the second best path loses against it."""
-
-    score: float
-    ids: tuple[int, ...]
-    loss: float
-
-
+# Best path of a word: its score, its ids, and what the second best path loses
+# against it. Python's garbage collector soon leaves out plain tuples of numbers,
+# but would visit every remembered object of a class again and again.
+Best = tuple[float, tuple[int, ...], float]
 SCORE, IDS, LOSS = map(itemgetter, range(3))
 
 
@@ -56,21 +51,28 @@ def best_path(vocabulary: Vocabulary, word: str) -> Best:
     best, second = [0.0] + [-math.inf] * (size - 1), [-math.inf] * size
     taken: list = [None] * size
     covered = 0
-    for end, (length, score, piece) in vocabulary.automaton.iter(word):
-        end += 1
-        while covered < end - 1:  # characters that no piece of their own covers
+    for last, arc in vocabulary.automaton.iter(word):
+        while covered < last:  # characters that no piece of their own covers
             covered += 1
-            _take(covered, 1, vocabulary.unknown_score, -1, best, second, taken)
-        _take(end, length, score, piece, best, second, taken)
+            _take_unknown(covered, vocabulary.unknown_score, best, second, taken)
+        end = last + 1
+        length, score, _ = arc
+        total = best[end - length] + score
+        if total > best[end]:
+            second[end] = best[end]
+            best[end] = total
+            taken[end] = arc
+        elif total > second[end]:
+            second[end] = total
         if length == 1:
             covered = end
     while covered < len(word):
         covered += 1
-        _take(covered, 1, vocabulary.unknown_score, -1, best, second, taken)
+        _take_unknown(covered, vocabulary.unknown_score, best, second, taken)
     ids: list[int] = []
     loss, end = math.inf, len(word)
     while end:
-        length, piece = taken[end]
+        length, _, piece = taken[end]
         if best[end] - second[end] < loss:
             loss = best[end] - second[end]
         if piece >= 0:
@@ -78,15 +80,16 @@ def best_path(vocabulary: Vocabulary, word: str) -> Best:
         else:
             ids.extend(reversed(vocabulary.unknown_ids(word[end - 1])))
         end -= length
-    return Best(best[-1], tuple(reversed(ids)), loss)
+    ids.reverse()
+    return best[-1], tuple(ids), loss
 
 
-def _take(end: int, length: int, score: float, piece: int, best: list, second: list, taken: list) -> None:
-    total = best[end - length] + score
+def _take_unknown(end: int, score: float, best: list, second: list, taken: list) -> None:
+    total = best[end - 1] + score
     if total > best[end]:
         second[end] = best[end]
         best[end] = total
-        taken[end] = length, piece
+        taken[end] = 1, score, -1
     elif total > second[end]:
         second[end] = total
 
@@ -167,7 +170,7 @@ class Encoder:
         combined = [(0.0, ())]
         for k in near:
             options = [(0.0, ())]
-            options += [(paths[k].score - s, ((k, other),)) for s, other in self._n_best(words[k], n) if other != paths[k].ids]
+            options += [(paths[k][0] - s, ((k, other),)) for s, other in self._n_best(words[k], n) if other != paths[k][1]]
             combined = heapq.nsmallest(n, ((a + b, x + y) for a, x in combined for b, y in options))
         starts, offset, last = {}, 0, 0
         for k in near:
@@ -179,7 +182,7 @@ class Encoder:
             for k, other in changes:
                 changed += ids[last : starts[k]]
                 changed.extend(other)
-                last = starts[k] + len(paths[k].ids)
+                last = starts[k] + len(paths[k][1])
             changed += ids[last:]
             others.append((score - loss, changed))
         return others

@@ -4,6 +4,7 @@ All texts, vectors and labels here are made up for the tests.
 """
 
 import datetime as dt
+import gc
 import itertools
 import random
 import re
@@ -153,6 +154,15 @@ def test_segmentations_equal_all_paths():
         assert all(vocabulary.decode(ids) == t for _, ids in found)
 
 
+def test_remembered_paths_are_left_out_of_garbage_collection():
+    vocabulary = Vocabulary(read_model())
+    encoder = segmentation.Encoder(vocabulary)
+    encoder.encode(*vocabulary.normalize(["hello there, été 😀"]))
+    gc.collect()
+    gc.collect()
+    assert encoder.known and not any(map(gc.is_tracked, encoder.known.values()))
+
+
 def test_piece_counts_and_encoding_agree(spark):
     df = documents(spark, ODD)
     encoded = by_id(segmentation.encode_documents(df))
